@@ -22,14 +22,18 @@ def _by_bin():
 
 
 def densify(stats: DataFrame, step: int = BIN_SECONDS) -> DataFrame:
-    """Every bin between each pool's own first and last bin, empty bins included."""
-    grid = stats.groupBy("gpu_type").agg(
-        F.min("bin_start").alias("first"), F.max("bin_start").alias("last")
-    ).select(
+    """Every bin between each pool's own first and last bin; empty bins have NULL measures."""
+    nxt = F.lead("bin_start").over(_by_bin())
+    last_covered = F.coalesce(nxt - F.lit(step), F.col("bin_start"))
+    spread = stats.select(
+        "*", F.explode(F.sequence("bin_start", last_covered, F.lit(step).cast("bigint"))).alias("_bin")
+    )
+    present = F.col("_bin") == F.col("bin_start")
+    return spread.select(
         "gpu_type",
-        F.explode(F.sequence("first", "last", F.lit(step).cast("bigint"))).alias("bin_start"),
+        F.col("_bin").alias("bin_start"),
+        *(F.when(present, F.col(c)).alias(c) for c in stats.columns if c not in ("gpu_type", "bin_start")),
     )
-    return grid.join(stats, ["gpu_type", "bin_start"], "left")
 
 
 def pool_dense_panel(stats: DataFrame, step: int = BIN_SECONDS) -> DataFrame:
@@ -38,17 +42,33 @@ def pool_dense_panel(stats: DataFrame, step: int = BIN_SECONDS) -> DataFrame:
     Each column takes the nearest earlier non-null value of the same pool;
     ``queue_trend`` is the change of ``queue_mean`` from the previous bin
     (0 in a pool's first bin).
+
+    The fill runs over the sparse bins that hold events; each filled row is
+    then repeated over the empty bins up to the pool's next event bin, which
+    is what a forward fill of the dense grid would put there. This needs no
+    grid join, and the dense rows keep the pool partitioning for the
+    lead/lag window that follows.
     """
-    dense = densify(stats, step)
     upto = _by_bin().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = dense.select(
+    filled = stats.select(
         "gpu_type",
         "bin_start",
         *(F.coalesce(F.last(c, ignorenulls=True).over(upto), F.lit(0.0)).alias(c) for c in PANEL_MEASURES),
     )
-    return filled.withColumn(
-        "queue_trend",
-        F.coalesce(F.col("queue_mean") - F.lag("queue_mean").over(_by_bin()), F.lit(0.0)),
+    with_trend = filled.select(
+        "*",
+        F.coalesce(F.col("queue_mean") - F.lag("queue_mean").over(_by_bin()), F.lit(0.0)).alias("queue_trend"),
+        F.coalesce(F.lead("bin_start").over(_by_bin()) - F.lit(step), F.col("bin_start")).alias("_last"),
+    )
+    spread = with_trend.select(
+        "*", F.explode(F.sequence("bin_start", "_last", F.lit(step).cast("bigint"))).alias("_bin")
+    )
+    # Empty bins repeat the previous values, so their queue trend is 0.
+    return spread.select(
+        "gpu_type",
+        F.col("_bin").alias("bin_start"),
+        *PANEL_MEASURES,
+        F.when(F.col("_bin") == F.col("bin_start"), F.col("queue_trend")).otherwise(F.lit(0.0)).alias("queue_trend"),
     )
 
 

@@ -32,7 +32,7 @@ FEATURE_COLUMNS = [
 class FeaturePipeline:
     """Lazy stages of one feature build over a set of trace tables."""
 
-    def __init__(self, tables: TraceTables, tz: str = CLUSTER_TZ, materialize: bool = False):
+    def __init__(self, tables: TraceTables, tz: str = CLUSTER_TZ, materialize: bool = True):
         self.tables = tables
         self.tz = tz
         # When set, the labelled panel is checkpointed to the shared checkpoint
@@ -118,7 +118,7 @@ class FeaturePipeline:
         )
 
 
-def pipeline(spark: SparkSession, root: str, materialize: bool = False) -> FeaturePipeline:
+def pipeline(spark: SparkSession, root: str, materialize: bool = True) -> FeaturePipeline:
     return FeaturePipeline(read_trace(spark, root), materialize=materialize)
 
 
