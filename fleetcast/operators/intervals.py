@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from fleetcast.functions.columns import nan_to_null, pool_or_default
 from fleetcast.sqltext import nn
 
-_NULL_DOUBLE = F.lit(None).cast("double")
+
+
+def _null_double():
+    return F.lit(None).cast("double")
 
 
 def task_submit_times(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -97,8 +100,8 @@ def usage_events(workers: DataFrame) -> DataFrame:
     return workers.select(
         "gpu_type",
         F.inline(F.array(
-            _event(F.col("start_time"), "start", u, p, _NULL_DOUBLE),
-            _event(F.col("end_time"), "end", -u, -p, _NULL_DOUBLE),
+            _event(F.col("start_time"), "start", u, p, _null_double()),
+            _event(F.col("end_time"), "end", -u, -p, _null_double()),
         )),
     ).withColumn("source", F.lit("usage"))
 
@@ -109,8 +112,8 @@ def queue_events(queue: DataFrame) -> DataFrame:
     return queue.select(
         "gpu_type",
         F.inline(F.array(
-            _event(F.col("submit_time"), "start", _NULL_DOUBLE, _NULL_DOUBLE, d),
-            _event(F.col("start_time"), "end", _NULL_DOUBLE, _NULL_DOUBLE, -d),
+            _event(F.col("submit_time"), "start", _null_double(), _null_double(), d),
+            _event(F.col("start_time"), "end", _null_double(), _null_double(), -d),
         )),
     ).withColumn("source", F.lit("queue"))
 
