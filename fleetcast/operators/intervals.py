@@ -22,7 +22,6 @@ from fleetcast.functions.columns import nan_to_null, pool_or_default
 from fleetcast.sqltext import nn
 
 
-
 def _null_double():
     return F.lit(None).cast("double")
 
