@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.calendar import CLUSTER_TZ, day_of_week, hour_cos, hour_sin
 from fleetcast.operators import intervals, levels, panel, steady_state
-from fleetcast.session import checkpoint_root
+from fleetcast.operators.feature_checks import FEATURE_KEYS_SQL, FEATURE_TABLE_CHECKS_SQL
+from fleetcast.operators.feature_checks import feature_table_checks as check_features
+from fleetcast.session import checkpoint_root, scratch_path
+from fleetcast.sources import feature_files
 from fleetcast.sources.trace_tables import TraceTables, read_trace
 from fleetcast.sqltext import with_ctes
 
@@ -191,6 +194,39 @@ def feature_table_build(spark: SparkSession, root: str) -> DataFrame:
     return pipeline(spark, root).features
 
 
+def feature_table_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Violations per law of the feature table (0 for a correct build)."""
+    return check_features(pipeline(spark, root).features)
+
+
+def write_feature_table(features: DataFrame, out: str) -> dict[str, str]:
+    """Write both forms under ``out`` (``csv`` and ``parquet``), replacing earlier output."""
+    paths = {"csv": f"{out.rstrip('/')}/csv", "parquet": f"{out.rstrip('/')}/parquet"}
+    feature_files.write_features_csv(features, paths["csv"])
+    feature_files.write_features_parquet(features, paths["parquet"])
+    return paths
+
+
+def feature_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table written as CSV and Parquet under the checkpoint root and read back from CSV."""
+    paths = write_feature_table(pipeline(spark, root).features, scratch_path(spark, "features"))
+    return feature_files.read_features_csv(spark, paths["csv"])
+
+
+def build_feature_table(spark: SparkSession, root: str, out: str) -> dict:
+    """The feature build as a job: write both forms under ``out`` and report what was built.
+
+    Logs the capacity, the first steady time and the row count, and warns
+    when the load never reaches the warm-up threshold.
+    """
+    p = pipeline(spark, root)
+    paths = write_feature_table(p.features, out)
+    bounds = p.bounds.collect()[0]
+    rows = feature_files.read_features_parquet(spark, paths["parquet"]).count()
+    steady_state.report_bounds(bounds, rows)
+    return {"paths": paths, "bounds": bounds.asDict(), "rows": rows}
+
+
 # Reference statements (DuckDB dialect), composed from the stage CTEs.
 
 _CTES = intervals.EVENT_CTES + levels.LEVEL_CTES + panel.PANEL_CTES + steady_state.STEADY_CTES
@@ -229,4 +265,6 @@ REFERENCE_SQL = {
     "cluster_load_series": stage_sql("cluster_load_series"),
     "steady_state_bounds": stage_sql("steady_state_bounds"),
     "feature_table_build": stage_sql("feature_table"),
+    "feature_table_roundtrip": stage_sql("feature_table"),
+    "feature_table_checks": with_ctes(FEATURE_CTES + [("feature_keys", FEATURE_KEYS_SQL)], FEATURE_TABLE_CHECKS_SQL),
 }
