@@ -51,13 +51,16 @@ def _event_order():
     ]
 
 
-def tie_groups(events: DataFrame, bin_seconds: int = BIN_SECONDS) -> DataFrame:
+def tie_groups(events: DataFrame, bin_seconds: int = BIN_SECONDS, weight: str | None = None) -> DataFrame:
     """Identical events counted, with the local prefix sums before each group.
 
     Columns: gpu_type, bin_start, time, kind_rank, cu, cp, cq, k, and
     pre_n, pre_u, pre_p, pre_q (events and deltas earlier in the same bin).
+    With ``weight``, each event row stands for that many identical events.
     """
+    count = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
     fixed = events.select(
+        *([F.col(weight)] if weight else []),
         "gpu_type",
         "time",
         (F.floor(F.col("time") / bin_seconds) * bin_seconds).cast("bigint").alias("bin_start"),
@@ -67,7 +70,7 @@ def tie_groups(events: DataFrame, bin_seconds: int = BIN_SECONDS) -> DataFrame:
     # One shuffle on (pool, bin) serves both the grouping and the window.
     groups = fixed.repartition("gpu_type", "bin_start").groupBy(
         "gpu_type", "bin_start", "time", "kind_rank", "cu", "cp", "cq"
-    ).agg(F.count(F.lit(1)).alias("k"))
+    ).agg(count.alias("k"))
     before = (
         Window.partitionBy("gpu_type", "bin_start")
         .orderBy(*_event_order())
@@ -120,7 +123,17 @@ def pool_bin_stats(events: DataFrame, bin_seconds: int = BIN_SECONDS) -> DataFra
     Means are over events, not over seconds, and ignore the level carried
     in from earlier bins; each is NULL when the bin has no such level.
     """
-    stats = _with_offsets(bin_summaries(tie_groups(events, bin_seconds)))
+    return stats_from_summaries(bin_summaries(tie_groups(events, bin_seconds)))
+
+
+def stats_from_summaries(summaries: DataFrame) -> DataFrame:
+    """Bin statistics from per-bin summaries: each bin's offset is the sum of earlier net deltas.
+
+    Summaries hold one row per pool and bin, so this step is small however
+    many events they summarise; incremental jobs keep the summaries and
+    rerun only this step when a late event shifts later bins.
+    """
+    stats = _with_offsets(summaries)
     return stats.select(
         "gpu_type",
         "bin_start",
