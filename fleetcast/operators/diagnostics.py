@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcast.functions.columns import local_wall_clock
+
 DAY = 86400
 GRID_POINTS = 200
 
@@ -203,6 +205,23 @@ def saturation_profile(saturation: DataFrame, inventory: DataFrame) -> DataFrame
     )
 
 
+def utilisation_series(features: DataFrame) -> DataFrame:
+    """Mean GPU use per pool and half hour, the series behind the use-over-time view."""
+    return features.groupBy("gpu_type", "datetime").agg(F.avg("util_mean").alias("util_mean"))
+
+
+def weekly_peak_profile(features: DataFrame, tz: str = "Asia/Shanghai") -> DataFrame:
+    """Per pool, local weekday and half hour of the day: half hours seen, mean and highest peak use."""
+    local = local_wall_clock(F.unix_seconds("datetime"), tz)
+    slot = (F.hour(local) * 2 + F.floor(F.minute(local) / 30)).cast("int")
+    return features.groupBy("gpu_type", F.weekday(local).cast("int").alias("day_of_week"),
+                            slot.alias("half_hour")).agg(
+        F.count(F.lit(1)).alias("bins"),
+        F.avg("util_max").alias("mean_peak"),
+        F.max("util_max").alias("max_peak"),
+    )
+
+
 def approx_percentiles(values: DataFrame, column: str, accuracy: int = 10000,
                        with_max: bool = False) -> DataFrame:
     """Per pool: exact count (and maximum), and p50, p90, p99 within a rank error of n / accuracy."""
@@ -327,3 +346,16 @@ LEFT JOIN (SELECT gpu_type, count(*) AS week_bins, count(*) FILTER (WHERE wastin
                   sum(waste_gpus) AS week_waste_gpus
            FROM first_week_reservation_waste GROUP BY gpu_type) w USING (gpu_type)
 """
+
+POOL_UTILISATION_SERIES_SQL = """
+SELECT gpu_type, datetime, avg(util_mean) AS util_mean FROM feature_table GROUP BY gpu_type, datetime
+"""
+
+WEEKLY_PEAK_PROFILE_SQL = """
+SELECT gpu_type, CAST(isodow(lt) - 1 AS INTEGER) AS day_of_week,
+       CAST(hour(lt) * 2 + floor(minute(lt) / 30) AS INTEGER) AS half_hour,
+       CAST(count(*) AS BIGINT) AS bins, avg(util_max) AS mean_peak, max(util_max) AS max_peak
+FROM (SELECT *, TIMESTAMP '1970-01-01 08:00:00' + to_seconds(CAST(epoch(datetime) AS BIGINT)) AS lt
+      FROM feature_table) f
+GROUP BY 1, 2, 3
+"""

@@ -84,6 +84,16 @@ def saturation_report(spark: SparkSession, root: str, out: str) -> dict[str, str
     return paths
 
 
+def pool_utilisation_series(spark: SparkSession, root: str) -> DataFrame:
+    """Mean GPU use per pool and half hour of the feature table."""
+    return diagnostics.utilisation_series(pipeline(spark, root).features)
+
+
+def weekly_peak_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and highest peak use per pool by local weekday and half hour of the day."""
+    return diagnostics.weekly_peak_profile(pipeline(spark, root).features)
+
+
 def approx_worker_util_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50, p90, p99 of per-worker GPU utilisation per pool."""
     return diagnostics.approx_percentiles(pipeline(spark, root).workers, "util")
@@ -104,6 +114,8 @@ SATURATION_CTES = FEATURE_CTES + [
     ("peak_autocorrelation", diagnostics.PEAK_AUTOCORRELATION_SQL),
     ("queue_trend_density", diagnostics.QUEUE_TREND_DENSITY_SQL),
     ("saturation_density", diagnostics.SATURATION_DENSITY_SQL),
+    ("pool_utilisation_series", diagnostics.POOL_UTILISATION_SERIES_SQL),
+    ("weekly_peak_profile", diagnostics.WEEKLY_PEAK_PROFILE_SQL),
 ]
 
 
@@ -121,4 +133,6 @@ REFERENCE_SQL = {
     "saturation_box_stats": _stage("saturation_box_stats"),
     "saturation_threshold_counts": _stage("saturation_threshold_counts"),
     "saturation_profile": _stage("saturation_profile"),
+    "pool_utilisation_series": _stage("pool_utilisation_series"),
+    "weekly_peak_profile": _stage("weekly_peak_profile"),
 }
