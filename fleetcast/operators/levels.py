@@ -3,21 +3,24 @@
 The running level of a pool is the prefix sum of its signed deltas in event
 order. Ordering every event of a pool in one window would send a whole
 pool, possibly a third of the trace, through one task. Instead the scan is
-done in two levels:
+done in levels, each a window over bounded partitions:
 
 1. Identical events (same pool, time, kind and deltas) are interchangeable,
    so they are first counted into *tie groups*: partial aggregation folds
    any pile-up of identical events before it is shuffled.
-2. Inside each ``(pool, bin)`` a window over the tie groups gives the local
-   prefix before each group; a group of ``k`` events with delta ``d`` after
-   local prefix ``P`` holds levels ``P + d, ..., P + k d``, whose sum and
-   maximum have closed forms.
-3. Per bin: event count, net delta and the count, sum and maximum of local
-   levels. The window over a pool's bins (one row per half hour, bounded
-   by the time span rather than by the data) then gives each bin's offset,
-   the sum of all earlier net deltas.
-
-Mean = (count x offset + local sum) / count and max = offset + local max.
+2. Inside each ``(pool, second)`` a window over the tie groups gives the
+   local prefix before each group; a group of ``k`` events with delta ``d``
+   after local prefix ``P`` holds levels ``P + d, ..., P + k d``, whose sum
+   and maximum have closed forms. Per second: event count, net delta and
+   the count, sum and maximum of local levels.
+3. A window over the seconds of each half hour (at most 1,800 rows)
+   composes those into half-hour summaries, and a window over a pool's
+   half hours (one row per half hour of the time span, whatever the data
+   volume) gives each half hour's offset, the sum of all earlier net deltas.
+
+Composing shifts a part's levels by its offset: the sum gains count x
+offset and the maximum gains offset. So mean = (count x offset + local
+sum) / count and max = offset + local max.
 Deltas are whole hundredths of a percent (bigint), so sums are exact, do
 not depend on partitioning, and closed intervals return to exactly zero;
 each result is divided once when converted to GPUs.
@@ -44,19 +47,20 @@ _MEASURES = ("u", "p", "q")
 _DELTA = {"u": "d_util", "p": "d_plan", "q": "d_queue"}
 
 
-def _event_order():
+def _order_within_second():
     return [
-        F.col("time"), F.col("kind_rank"),
+        F.col("kind_rank"),
         F.col("cu").asc_nulls_last(), F.col("cp").asc_nulls_last(), F.col("cq").asc_nulls_last(),
     ]
 
 
 def tie_groups(events: DataFrame, bin_seconds: int = BIN_SECONDS, weight: str | None = None) -> DataFrame:
-    """Identical events counted, with the local prefix sums before each group.
+    """Identical events counted, with the prefix sums before each group within its second.
 
     Columns: gpu_type, bin_start, time, kind_rank, cu, cp, cq, k, and
-    pre_n, pre_u, pre_p, pre_q (events and deltas earlier in the same bin).
-    With ``weight``, each event row stands for that many identical events.
+    pre_n, pre_u, pre_p, pre_q (events and deltas earlier in the same
+    pool and second). With ``weight``, each event row stands for that many
+    identical events.
     """
     count = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
     fixed = events.select(
@@ -67,13 +71,13 @@ def tie_groups(events: DataFrame, bin_seconds: int = BIN_SECONDS, weight: str |
         F.when(F.col("kind") == "end", 0).otherwise(1).alias("kind_rank"),
         *(cents(_DELTA[m]).alias(f"c{m}") for m in _MEASURES),
     )
-    # One shuffle on (pool, bin) serves both the grouping and the window.
-    groups = fixed.repartition("gpu_type", "bin_start").groupBy(
+    # One shuffle on (pool, second) serves both the grouping and the window.
+    groups = fixed.repartition("gpu_type", "time").groupBy(
         "gpu_type", "bin_start", "time", "kind_rank", "cu", "cp", "cq"
     ).agg(count.alias("k"))
     before = (
-        Window.partitionBy("gpu_type", "bin_start")
-        .orderBy(*_event_order())
+        Window.partitionBy("gpu_type", "time")
+        .orderBy(*_order_within_second())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     k = F.col("k")
@@ -85,8 +89,8 @@ def tie_groups(events: DataFrame, bin_seconds: int = BIN_SECONDS, weight: str |
     )
 
 
-def bin_summaries(groups: DataFrame) -> DataFrame:
-    """Per (pool, bin): events, net deltas, and count/sum/max of local levels."""
+def _second_summaries(groups: DataFrame) -> DataFrame:
+    """Per (pool, second): events, net deltas, and count/sum/max of levels local to the second."""
     k = F.col("k")
     aggs = [F.sum(k).alias("n_events")]
     for m in _MEASURES:
@@ -100,11 +104,12 @@ def bin_summaries(groups: DataFrame) -> DataFrame:
             F.sum(F.when(present, level_sum)).alias(f"lsum_{m}"),
             F.max(F.when(present, pre + F.greatest(k * d, d))).alias(f"lmax_{m}"),
         ]
-    return groups.groupBy("gpu_type", "bin_start").agg(*aggs)
+    return groups.groupBy("gpu_type", "bin_start", "time").agg(*aggs)
 
 
-def _with_offsets(summaries: DataFrame) -> DataFrame:
-    earlier = Window.partitionBy("gpu_type").orderBy("bin_start").rowsBetween(Window.unboundedPreceding, -1)
+def _with_offsets(summaries: DataFrame, within: list[str], order: str) -> DataFrame:
+    """Adds off_n and off_<m>: sums of the earlier rows' events and net deltas within ``within``."""
+    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return summaries.select(
         "*",
         F.coalesce(F.sum("n_events").over(earlier), F.lit(0)).alias("off_n"),
@@ -112,6 +117,34 @@ def _with_offsets(summaries: DataFrame) -> DataFrame:
     )
 
 
+def _compose(finer: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Summaries of consecutive parts (ordered by ``order``) combined into summaries per ``keys``.
+
+    A part's levels shift by the net deltas of the parts before it, so the
+    sum gains ``count x offset`` and the maximum gains ``offset``.
+    """
+    shifted = _with_offsets(finer, keys, order)
+    aggs = [F.sum("n_events").alias("n_events")]
+    for m in _MEASURES:
+        cnt, off = F.col(f"cnt_{m}"), F.col(f"off_{m}")
+        aggs += [
+            F.sum(f"net_{m}").alias(f"net_{m}"),
+            F.sum(cnt).alias(f"cnt_{m}"),
+            F.sum(cnt * off + F.col(f"lsum_{m}")).alias(f"lsum_{m}"),
+            F.max(off + F.col(f"lmax_{m}")).alias(f"lmax_{m}"),
+        ]
+    return shifted.groupBy(*keys).agg(*aggs)
+
+
+def bin_summaries(groups: DataFrame) -> DataFrame:
+    """Per (pool, bin): events, net deltas, and count/sum/max of local levels.
+
+    Built from per-second summaries by a window over the seconds of each
+    bin (at most one row per second of the half hour).
+    """
+    return _compose(_second_summaries(groups), ["gpu_type", "bin_start"], "time")
+
+
 def _mean(m: str):
     cnt, off, lsum = F.col(f"cnt_{m}"), F.col(f"off_{m}"), F.col(f"lsum_{m}")
     return F.when(cnt > 0, (cnt * off + lsum).cast("double") / (cnt.cast("double") * F.lit(_PER_GPU)))
@@ -133,7 +166,7 @@ def stats_from_summaries(summaries: DataFrame) -> DataFrame:
     many events they summarise; incremental jobs keep the summaries and
     rerun only this step when a late event shifts later bins.
     """
-    stats = _with_offsets(summaries)
+    stats = _with_offsets(summaries, ["gpu_type"], "bin_start")
     return stats.select(
         "gpu_type",
         "bin_start",
@@ -145,28 +178,57 @@ def stats_from_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
-def pool_running_levels(events: DataFrame, bin_seconds: int = BIN_SECONDS) -> DataFrame:
+# Tie groups larger than this are expanded in chunks spread over tasks.
+EXPAND_CHUNK = 100_000
+
+
+def _expand(groups: DataFrame, chunk: int) -> DataFrame:
+    """One row per event of each tie group, with ``i`` = 1..k.
+
+    Ordinary groups are exploded where they are; a group of more than
+    ``chunk`` identical events is first cut into chunks, which are
+    redistributed so that no task expands a huge group alone.
+    """
+    k = F.col("k")
+    small = groups.where(k <= chunk).select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), k)).alias("i"))
+    pieces = groups.where(k > chunk).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((k - 1) / chunk).cast("bigint"))).alias("_c")
+    )
+    spread = pieces.repartition("gpu_type", "time", "_c")
+    first = F.col("_c") * chunk + 1
+    large = spread.select(
+        "*", F.explode(F.sequence(first, F.least(first + (chunk - 1), k))).alias("i")
+    ).drop("_c")
+    return small.unionByName(large)
+
+
+def pool_running_levels(events: DataFrame, bin_seconds: int = BIN_SECONDS, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """GPUs used, reserved and queued right after each event, per pool.
 
     ``seq`` is the 1-based position of the event in its pool's order.
     """
     groups = tie_groups(events, bin_seconds)
-    offsets = _with_offsets(bin_summaries(groups)).select(
-        "gpu_type", "bin_start", "off_n", *(f"off_{m}" for m in _MEASURES)
+    seconds = _second_summaries(groups)
+    bins = _with_offsets(_compose(seconds, ["gpu_type", "bin_start"], "time"), ["gpu_type"], "bin_start").select(
+        "gpu_type", "bin_start", *(F.col(f"off_{m}").alias(f"bin_{m}") for m in ("n", *_MEASURES))
     )
-    exploded = groups.join(offsets, ["gpu_type", "bin_start"]).select(
-        "*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("k"))).alias("i")
+    # Offset of each second: earlier seconds of its bin plus earlier bins.
+    within = _with_offsets(seconds, ["gpu_type", "bin_start"], "time")
+    offsets = within.join(bins, ["gpu_type", "bin_start"]).select(
+        "gpu_type", "bin_start", "time",
+        *((F.col(f"off_{m}") + F.col(f"bin_{m}")).alias(f"abs_{m}") for m in ("n", *_MEASURES)),
     )
+    expanded = _expand(groups.join(offsets, ["gpu_type", "bin_start", "time"]), chunk)
     i = F.col("i")
 
     def level(m: str):
         d = F.col(f"c{m}")
-        total = F.col(f"off_{m}") + F.col(f"pre_{m}") + i * d
+        total = F.col(f"abs_{m}") + F.col(f"pre_{m}") + i * d
         return F.when(d.isNotNull(), total.cast("double") / F.lit(_PER_GPU))
 
-    return exploded.select(
+    return expanded.select(
         "gpu_type",
-        (F.col("off_n") + F.col("pre_n") + i).cast("bigint").alias("seq"),
+        (F.col("abs_n") + F.col("pre_n") + i).cast("bigint").alias("seq"),
         "time",
         level("u").alias("gpu_util"),
         level("p").alias("gpu_plan"),

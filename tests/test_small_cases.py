@@ -107,6 +107,26 @@ def test_identical_events_share_a_tie_group(spark):
     assert stats.util_mean == pytest.approx((0.5 + 1 + 1.5 + 2 + 2.5 + 3 + 2.5 + 2 + 1.5 + 1 + 0.5 + 0) / 12)
     seqs = sorted(r.seq for r in levels.pool_running_levels(ev).collect())
     assert seqs == list(range(1, 13))
+    # Large tie groups are expanded in chunks; the result does not change.
+    plain = sorted((r.seq, r.gpu_util, r.gpu_plan) for r in levels.pool_running_levels(ev).collect())
+    chunked = sorted((r.seq, r.gpu_util, r.gpu_plan) for r in levels.pool_running_levels(ev, chunk=4).collect())
+    assert chunked == plain
+
+
+def test_events_spread_over_many_seconds_of_one_bin(spark):
+    # A burst of distinct events within one half hour; levels must run across its seconds.
+    rows = [("V100", float(s), "usage", "start", 10.0 + s, 100.0, None) for s in range(0, 1800, 7)]
+    rows += [("V100", float(s) + 1800, "usage", "end", -(10.0 + s), -100.0, None) for s in range(0, 1800, 7)]
+    ev = _events(spark, rows)
+    lv = sorted((r.seq, r.gpu_util) for r in levels.pool_running_levels(ev).collect())
+    running, expected = 0, []
+    for s in range(0, 1800, 7):
+        running += (1000 + 100 * s)
+        expected.append(running / 10000)
+    assert [u for _, u in lv[: len(expected)]] == pytest.approx(expected)
+    (first,) = [r for r in levels.pool_bin_stats(ev).collect() if r.bin_start == 0]
+    assert first.util_max == pytest.approx(expected[-1])
+    assert first.util_mean == pytest.approx(sum(expected) / len(expected))
 
 
 def test_lead_and_lag_are_exact_shifts(spark):
