@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.session import checkpoint_root, scratch_path
+from fleetcast.streaming.store import latest_attempt, new_attempt
 from fleetcast.sources import archives as arc
 from fleetcast.sources.trace_tables import LANDED_NAMES, TABLE_COLUMNS
 
@@ -71,19 +72,22 @@ def landing_report(unpacked_rows: DataFrame) -> DataFrame:
     )
 
 
-def _landed(spark: SparkSession, path: str) -> bool:
-    """True when a completed write (its _SUCCESS marker) exists at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def read_landed(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A table written by ``land_archives`` under ``out`` (its latest completed attempt)."""
+    path = latest_attempt(spark, f"{out}/{name}")
+    if path is None:
+        raise FileNotFoundError(f"{out}/{name} has not been landed")
+    return spark.read.parquet(path)
 
 
 def land_archives(spark: SparkSession, archives: DataFrame, out: str) -> tuple[DataFrame, dict[str, str]]:
     """Land every archive under ``out``: five typed tables, ``rejected_lines`` and ``landing_report``.
 
-    Returns the report (read back from what was written) and the outcome per table:
-    ``landed``, ``already_landed`` or ``failed: <error>``.
+    Each table is written into a new attempt folder; a table with a
+    completed attempt counts as landed and is skipped, and nothing already
+    written is removed (read tables back with ``read_landed``). Returns the
+    report and the outcome per table: ``landed``, ``already_landed`` or
+    ``failed: <error>``.
     """
     checkpoint_root(spark)
     rows = arc.unpack_archives(archives).checkpoint(eager=True)
@@ -91,20 +95,21 @@ def land_archives(spark: SparkSession, archives: DataFrame, out: str) -> tuple[D
     outcome = {}
     for table in RAW_TABLES:
         target = f"{out}/{LANDED_NAMES[table]}"
-        if _landed(spark, target):
+        if latest_attempt(spark, target) is not None:
             outcome[table] = "already_landed"
             continue
         try:
-            parsed_table(lines, table).write.mode("overwrite").parquet(target)
+            parsed_table(lines, table).write.mode("errorifexists").parquet(f"{target}/{new_attempt()}")
             outcome[table] = "landed"
         except Exception as err:  # one table's failure must not stop the others
             log.error("landing %s failed: %s", table, err)
             outcome[table] = f"failed: {type(err).__name__}"
-    all_rejected(lines).write.mode("overwrite").parquet(f"{out}/rejected_lines")
-    landing_report(rows).write.mode("overwrite").parquet(f"{out}/landing_report")
-    for path in landing_report(rows).where(F.col("status") == "unreadable").select("path").toLocalIterator():
+    all_rejected(lines).write.mode("errorifexists").parquet(f"{out}/rejected_lines/{new_attempt()}")
+    landing_report(rows).write.mode("errorifexists").parquet(f"{out}/landing_report/{new_attempt()}")
+    report = read_landed(spark, out, "landing_report")
+    for path in report.where(F.col("status") == "unreadable").select("path").toLocalIterator():
         log.warning("unreadable archive: %s", path["path"])
-    return spark.read.parquet(f"{out}/landing_report"), outcome
+    return report, outcome
 
 
 # Query functions.

@@ -13,6 +13,7 @@ from fleetcast.operators import diagnostics, steady_state
 from fleetcast.operators.steady_state import CAPACITY_INVENTORY_SQL
 from fleetcast.plans.features import FEATURE_CTES, pipeline
 from fleetcast.sqltext import with_ctes
+from fleetcast.streaming.store import new_attempt
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -69,7 +70,10 @@ def saturation_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def saturation_report(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    """Write the profile and both density tables as Parquet under ``out``, replacing earlier output."""
+    """Write the profile and both density tables as Parquet under ``out``; returns their folders.
+
+    Each run writes new attempt folders, so earlier reports are kept.
+    """
     p, inventory = _inputs(spark, root)
     sat = diagnostics.pool_saturation_panel(p.features, inventory)
     tables = {
@@ -79,8 +83,8 @@ def saturation_report(spark: SparkSession, root: str, out: str) -> dict[str, str
     }
     paths = {}
     for name, df in tables.items():
-        paths[name] = f"{out.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
+        paths[name] = f"{out.rstrip('/')}/{name}/{new_attempt()}"
+        df.write.mode("errorifexists").parquet(paths[name])
     return paths
 
 

@@ -75,8 +75,7 @@ class IncrementalBinStats:
         self.summaries.write(kept.unionByName(fresh.select(*SUMMARY_SCHEMA.fieldNames())), batch_id)
 
     def _batch_events(self, batch_id: int) -> DataFrame:
-        path = f"{self.events.root}/batch={batch_id}"
-        return self.spark.read.schema(EVENT_SCHEMA).parquet(path)
+        return self.events.read_batch(batch_id)
 
     def stats(self) -> DataFrame:
         """Current statistics per pool and bin holding events."""

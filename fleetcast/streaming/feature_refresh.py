@@ -80,12 +80,7 @@ def start_feature_refresh(spark: SparkSession, folders: dict[str, str], state: s
 
 
 def current_table_of(changes: BatchStore, before: int | None = None) -> DataFrame:
-    ids = [b for b in changes.batches() if before is None or b < before]
-    if not ids:
-        return changes.spark.createDataFrame([], FEATURE_SCHEMA)
-    df = changes.spark.read.schema(T.StructType([*CHANGE_SCHEMA.fields, T.StructField("batch", T.LongType())])) \
-        .option("basePath", changes.root).parquet(*[f"{changes.root}/batch={b}" for b in ids])
-    return current_table(df)
+    return current_table(changes.read(before=before, with_batch=True))
 
 
 def stored_feature_table(spark: SparkSession, state: str) -> DataFrame:

@@ -11,13 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetcast.operators.intervals import gpu_worker_intervals, usage_events
 from fleetcast.streaming.bin_state import IncrementalBinStats
 from fleetcast.streaming.sources import read_trace_stream
+from fleetcast.streaming.store import LatestSnapshot
 
 USAGE_COLUMNS = ["gpu_type", "bin_start", "util_mean", "util_max", "plan_mean"]
+RESULT_SCHEMA = T.StructType([
+    T.StructField("gpu_type", T.StringType()), T.StructField("bin_start", T.LongType()),
+    *(T.StructField(c, T.DoubleType()) for c in USAGE_COLUMNS[2:]),
+])
 
 
 def start_pool_levels(spark: SparkSession, instances_dir: str, sensors_dir: str, tasks: DataFrame, state: str,
@@ -27,10 +33,11 @@ def start_pool_levels(spark: SparkSession, instances_dir: str, sensors_dir: str,
     sensors = read_trace_stream(spark, sensors_dir, "sensor_table", max_files_per_trigger)
     events = usage_events(gpu_worker_intervals(instances, sensors, tasks))
     engine = IncrementalBinStats(spark, state)
+    results = LatestSnapshot(spark, f"{state}/results", RESULT_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         engine.apply(batch, batch_id)
-        engine.stats().select(*USAGE_COLUMNS).write.mode("overwrite").parquet(f"{state}/results")
+        results.write(engine.stats().select(*USAGE_COLUMNS), batch_id)
 
     writer = events.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

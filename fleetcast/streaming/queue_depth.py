@@ -25,12 +25,16 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetcast.functions.columns import pool_or_default
 from fleetcast.streaming.bin_state import IncrementalBinStats
 from fleetcast.streaming.sources import read_trace_stream
-from fleetcast.streaming.store import BatchStore
+from fleetcast.streaming.store import BatchStore, LatestSnapshot
 
 TASK_SCHEMA = T.StructType([
     T.StructField("job_name", T.StringType()), T.StructField("gpu_type", T.StringType()),
     T.StructField("demand", T.DoubleType()), T.StructField("start_time", T.DoubleType()),
 ])
+RESULT_SCHEMA = T.StructType([
+    T.StructField("gpu_type", T.StringType()), T.StructField("bin_start", T.LongType()),
+    T.StructField("queue_mean", T.DoubleType()), T.StructField("n_queue_events", T.LongType()),
+])
 JOB_SCHEMA = T.StructType([T.StructField("job_name", T.StringType()), T.StructField("submit_time", T.DoubleType())])
 
 
@@ -79,26 +83,23 @@ def start_queue_depth(spark: SparkSession, tasks_dir: str, jobs_dir: str, state:
     task_store = BatchStore(spark, f"{state}/tasks", TASK_SCHEMA)
     job_store = BatchStore(spark, f"{state}/jobs", JOB_SCHEMA)
     engine = IncrementalBinStats(spark, f"{state}/bins")
+    results = LatestSnapshot(spark, f"{state}/results", RESULT_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         task_store.write(batch.where(F.col("src") == "task"), batch_id)
         job_store.write(batch.where(F.col("src") == "job"), batch_id)
-        fresh_tasks = _batch(task_store, batch_id)
-        fresh_jobs = _batch(job_store, batch_id)
+        fresh_tasks = task_store.read_batch(batch_id)
+        fresh_jobs = job_store.read_batch(batch_id)
         delta = queue_event_delta(fresh_tasks, fresh_jobs, task_store.read(before=batch_id),
                                   job_store.read(before=batch_id))
         engine.apply(delta, batch_id)
-        current_queue_depth_from(engine).write.mode("overwrite").parquet(f"{state}/results")
+        results.write(current_queue_depth_from(engine), batch_id)
 
     writer = both.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _batch(store: BatchStore, batch_id: int) -> DataFrame:
-    return store.spark.read.schema(store.schema).parquet(f"{store.root}/batch={batch_id}")
-
-
 def current_queue_depth_from(engine: IncrementalBinStats) -> DataFrame:
     return engine.stats().select("gpu_type", "bin_start", "queue_mean", F.col("n_events").alias("n_queue_events"))
 

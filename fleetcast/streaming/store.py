@@ -1,14 +1,17 @@
 """Parquet stores written one micro-batch at a time.
 
-Each batch writes its own folder ``batch=<id>`` with overwrite, so a batch
-replayed after a failure replaces its own output and nothing is counted
-twice; readers take the completed batches up to the one being processed.
-Together with a stream's checkpoint this gives exactly-once results on
-plain Parquet.
+Each batch writes a new attempt folder ``batch=<id>/attempt=<stamp>``;
+readers take, per batch id, the latest attempt that completed. A batch
+replayed after a failure therefore supersedes its earlier attempt instead
+of adding to it, and nothing is deleted. Together with a stream's
+checkpoint this gives exactly-once results on plain Parquet.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,20 @@ from pyspark.sql import types as T
 from fleetcast.session import list_children, path_exists
 
 
+def new_attempt() -> str:
+    """A folder name that sorts after every earlier attempt."""
+    return f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The newest completed attempt folder under ``folder``, or None."""
+    names = sorted(n for n in list_children(spark, folder) if n.startswith("attempt="))
+    for name in reversed(names):
+        if path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    return None
+
+
 class BatchStore:
     """An append-only table made of per-batch folders."""
 
@@ -25,29 +42,52 @@ class BatchStore:
         self.schema = schema
         self.partition_by = partition_by or []
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        """Write one attempt of a batch; returns its folder."""
+        path = f"{self.root}/batch={batch_id}/{new_attempt()}"
+        writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.root}/batch={batch_id}")
+        writer.parquet(path)
+        return path
 
-    def batches(self) -> list[int]:
-        """Ids of the completed batch folders, ascending."""
-        ids = []
+    def completed(self) -> dict[int, str]:
+        """Batch id to the folder of its latest completed attempt."""
+        found = {}
         for name in list_children(self.spark, self.root):
-            if name.startswith("batch=") and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
+            if name.startswith("batch="):
+                attempt = latest_attempt(self.spark, f"{self.root}/{name}")
+                if attempt:
+                    found[int(name.split("=", 1)[1])] = attempt
+        return dict(sorted(found.items()))
+
+    def batches(self) -> list[int]:
+        """Ids of the completed batches, ascending."""
+        return list(self.completed())
 
-    def read(self, upto: int | None = None, before: int | None = None) -> DataFrame:
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Rows of one batch's latest completed attempt."""
+        return self._read({batch_id: self.completed()[batch_id]})
+
+    def read(self, upto: int | None = None, before: int | None = None, with_batch: bool = False) -> DataFrame:
         """Rows of completed batches with id <= ``upto`` (or < ``before``)."""
-        ids = [b for b in self.batches()
-               if (upto is None or b <= upto) and (before is None or b < before)]
-        if not ids:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/batch={b}" for b in ids]
-        df = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
-        return df.select(*self.schema.fieldNames())
+        chosen = {b: p for b, p in self.completed().items()
+                  if (upto is None or b <= upto) and (before is None or b < before)}
+        return self._read(chosen, with_batch)
+
+    def _read(self, chosen: dict[int, str], with_batch: bool = False) -> DataFrame:
+        fields = self.schema.fieldNames()
+        if not chosen:
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.withColumn("batch", F.lit(None).cast("bigint")) if with_batch else empty
+        parts = []
+        for batch_id, path in chosen.items():
+            df = self.spark.read.schema(self.schema).option("basePath", path).parquet(path).select(*fields)
+            parts.append(df.withColumn("batch", F.lit(batch_id).cast("bigint")) if with_batch else df)
+        out = parts[0]
+        for df in parts[1:]:
+            out = out.unionByName(df)
+        return out
 
 
 class LatestSnapshot:
@@ -63,7 +103,7 @@ class LatestSnapshot:
         ids = [b for b in self.store.batches() if before is None or b < before]
         if not ids:
             return self.store.spark.createDataFrame([], self.store.schema)
-        return self.store.spark.read.schema(self.store.schema).parquet(f"{self.store.root}/batch={ids[-1]}")
+        return self.store.read_batch(ids[-1])
 
 
 def day_of(time_col: str) -> F.Column:

@@ -121,9 +121,9 @@ def test_landing_job_lands_each_table_once(spark):
     report, outcome = landing.land_archives(spark, df, out)
     assert outcome["job_table"] == "landed"
     assert report.where(F.col("status") == "unreadable").count() == 2
-    first = spark.read.parquet(f"{out}/trace_jobs").count()
+    first = landing.read_landed(spark, out, "trace_jobs").count()
     _, again = landing.land_archives(spark, df, out)
     assert again["job_table"] == "already_landed"
-    assert spark.read.parquet(f"{out}/trace_jobs").count() == first
-    rejected = spark.read.parquet(f"{out}/rejected_lines")
+    assert landing.read_landed(spark, out, "trace_jobs").count() == first
+    rejected = landing.read_landed(spark, out, "rejected_lines")
     assert {r.reason for r in rejected.collect()} == {"field_count", "bad_number"}

@@ -91,7 +91,7 @@ def test_archive_ingest_once_per_path(spark):
                                                 max_files_per_trigger=2))
     got = archive_ingest.ingest_report(spark, f"{base}/out")
     assert_same_rows(got, landing.archive_landing(spark, root).toPandas())
-    jobs = spark.read.parquet(f"{base}/out/trace_jobs").count()
+    jobs = archive_ingest.stores(spark, f"{base}/out")["job_table"].read().count()
     assert jobs == landing.parse_job_lines(spark, root).count()
 
 
