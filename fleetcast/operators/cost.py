@@ -73,6 +73,19 @@ def row_counts(split: DataFrame) -> DataFrame:
     )
 
 
+def select_pool(df: DataFrame, pool: str) -> DataFrame:
+    """Rows of one pool; raises ``ValueError`` when the pool has none."""
+    rows = df.where(F.col("gpu_type") == pool)
+    if rows.isEmpty():
+        raise ValueError(f"no rows for pool {pool}")
+    return rows
+
+
+def pools(df: DataFrame) -> DataFrame:
+    """The distinct pools of a table, in name order (the first is the default pool)."""
+    return df.select("gpu_type").distinct().orderBy("gpu_type")
+
+
 def priced(df: DataFrame, prices: DataFrame) -> DataFrame:
     """Rows of priced pools, with their unit price (the price list is a handful of rows)."""
     return df.join(F.broadcast(prices), "gpu_type", "inner")
@@ -108,7 +121,7 @@ def forecast_cost(scored: DataFrame, prices: DataFrame, q: float = QUANTILE,
         F.sum(shortage(a, f)).alias("_shortage"),
     )
     ok = F.col("_missing") == 0
-    out = F.broadcast(prices).join(per_pool, "gpu_type", "left")
+    out = prices.join(per_pool, "gpu_type", "left")
     waste_sum = F.when(ok, F.col("_waste"))
     short_sum = F.when(ok, F.col("_shortage"))
     return out.select(

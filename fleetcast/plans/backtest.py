@@ -169,14 +169,15 @@ def quantile_backtest(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("split") == "train", 1)).alias("n_train")
     )
     scored = _model_test_rows(spark, root)
-    models = F.broadcast(spark.createDataFrame([("linear",), ("boosted",)], "model string"))
     per_model = scored.groupBy("gpu_type", "model").agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count(F.when(F.col("actual").isNull() | F.col("forecast").isNull(), 1)).alias("_missing"),
         F.sum(cost_waste()).alias("_waste"),
         F.sum(cost_shortage()).alias("_shortage"),
     )
-    trained = counts.where(F.col("n_train") > 0).join(models, how="cross")
+    trained = counts.where(F.col("n_train") > 0).select(
+        "*", F.explode(F.array(F.lit("linear"), F.lit("boosted"))).alias("model")
+    )
     ok_rows = trained.join(per_model, ["gpu_type", "model"], "left").join(F.broadcast(prices), "gpu_type")
     ok = F.col("_missing") == 0
     waste = F.when(ok, F.col("_waste"))
@@ -188,7 +189,7 @@ def quantile_backtest(spark: SparkSession, root: str) -> DataFrame:
         waste.alias("waste"), short.alias("shortage"),
         (F.col("price") * (waste + F.lit(cost.shortage_penalty()) * short)).alias("cost"),
     )
-    skipped = F.broadcast(prices).join(counts, "gpu_type", "left").where(
+    skipped = prices.join(counts, "gpu_type", "left").where(
         F.col("n_train").isNull() | (F.col("n_train") == 0)
     ).select(
         "gpu_type", F.lit(None).cast("string").alias("model"),

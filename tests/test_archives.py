@@ -127,3 +127,26 @@ def test_landing_job_lands_each_table_once(spark):
     assert landing.read_landed(spark, out, "trace_jobs").count() == first
     rejected = landing.read_landed(spark, out, "rejected_lines")
     assert {r.reason for r in rejected.collect()} == {"field_count", "bad_number"}
+
+
+def test_plain_csv_files_use_the_same_rules(spark, tmp_path):
+    from fleetcast.sources.csv_files import read_trace_csv, rejected_csv_lines
+
+    # Made-up job lines: null tokens, a quoted comma, a short line and text in a number.
+    (tmp_path / "jobs.csv").write_bytes(
+        b'j1,i1,u1,Terminated,NA,2.5\r\n"j,2",i2,,Failed,NaN,\r\nj3,i3\r\nj4,i4,u4,Waiting,#REF!,1\r\n'
+    )
+    rows = sorted(tuple(r) for r in read_trace_csv(spark, str(tmp_path / "jobs.csv"), "job_table").collect())
+    assert rows == [("j,2", "i2", None, "Failed", None, None), ("j1", "i1", "u1", "Terminated", None, 2.5)]
+    reasons = sorted(r.reason for r in rejected_csv_lines(spark, str(tmp_path / "jobs.csv"), "job_table").collect())
+    assert reasons == ["bad_number", "field_count"]
+
+
+def test_select_pool_rejects_an_empty_pool(spark):
+    from fleetcast.operators.cost import pools, select_pool
+
+    df = spark.createDataFrame([("V100", 1.0), ("T4", 2.0)], "gpu_type string, x double")
+    assert select_pool(df, "T4").count() == 1
+    assert [r.gpu_type for r in pools(df).collect()] == ["T4", "V100"]
+    with pytest.raises(ValueError):
+        select_pool(df, "P100")
