@@ -119,3 +119,43 @@ def _features():
     from fleetcast.operators.cost import FEATURES
 
     return FEATURES
+
+
+def dual_lower_bound(design, y, beta, q=Q):
+    """A feasible point of the dual (X'd = 0, q - 1 <= d <= q) gives a lower bound y'd on the minimum.
+
+    Signs come from the fit's residuals; the p smallest residuals form the
+    basis whose duals are solved for. If they are in range, the bound is valid.
+    """
+    r = y - design @ beta
+    p = design.shape[1]
+    basis = np.argsort(np.abs(r))[:p]
+    d = np.where(r > 0, q, q - 1.0)
+    d[basis] = 0.0
+    sol = np.linalg.lstsq(design[basis].T, -design.T @ d, rcond=None)[0]
+    if not (np.all(sol >= q - 1 - 1e-9) and np.all(sol <= q + 1e-9)
+            and np.allclose(design[basis].T @ sol, -design.T @ d, atol=1e-6)):
+        return -np.inf
+    d[basis] = sol
+    return float(y @ d)
+
+
+def test_linear_fits_on_the_trace_are_within_one_percent_of_the_minimum(spark):
+    from fleetcast.operators.cost import FEATURES
+    from fleetcast.plans import backtest
+    from helpers import data_root
+
+    root = data_root("sf0.01")
+    fits = {f["gpu_type"]: f for f in backtest.linear_fits(spark, root)}
+    train = backtest._standardized(spark, root).where("split = 'train'").toPandas()
+    assert set(fits) == set(train.gpu_type)
+    for pool, rows in train.groupby("gpu_type"):
+        design = np.column_stack([np.ones(len(rows)), rows[FEATURES].to_numpy(float)])
+        y = rows["target"].to_numpy(float)
+        beta = np.array([fits[pool]["intercept"], *fits[pool]["coefficients"]])
+        loss = pinball(y - design @ beta)
+        assert loss == pytest.approx(fits[pool]["train_loss"], rel=1e-9)
+        bound = dual_lower_bound(design, y, beta)
+        assert bound <= loss + 1e-6
+        assert loss <= bound * 1.01, (pool, loss, bound)
+        assert 0.9 <= float(np.mean(y <= design @ beta + 1e-9)) <= 1.0
