@@ -64,3 +64,13 @@ def waste(actual: Column | str, forecast: Column | str) -> Column:
     """GPUs provisioned but unused: ``max(0, forecast - actual)``; NULL-propagating."""
     a, f = _col(actual), _col(forecast)
     return F.when(a.isNotNull() & f.isNotNull(), F.greatest(F.lit(0.0), f - a))
+
+
+def ordered_sum(c: Column | str) -> Column:
+    """Aggregate: the sum of a group's non-null values added in ascending order.
+
+    The total is then the same whatever the partitioning or row order. It
+    gathers the group's values, so use it only where groups are bounded
+    (pools, half hours, weeks).
+    """
+    return F.aggregate(F.array_sort(F.collect_list(_col(c))), F.lit(0.0), lambda acc, x: acc + x)

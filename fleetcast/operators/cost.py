@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcast.functions.columns import shortage, waste
+from fleetcast.functions.columns import ordered_sum, shortage, waste
 
 # Unit price per priced pool; other pools are not evaluated.
 GPU_PRICES = {"V100": 10.0, "P100": 5.0, "T4": 2.0, "MISC": 1.0}
@@ -96,7 +96,15 @@ def scaling_stats(split: DataFrame, prices: DataFrame) -> DataFrame:
     train = priced(split.where(F.col("split") == "train"), prices)
     stack = ", ".join(f"'{f}', CAST({f} AS DOUBLE)" for f in FEATURES)
     long = train.select("gpu_type", F.expr(f"stack({len(FEATURES)}, {stack}) AS (feature, x)"))
-    stats = long.groupBy("gpu_type", "feature").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("std"))
+    # Two passes with sums in sorted order (a pool's training rows are
+    # bounded by its half hours): exact mean first, then the deviation.
+    means = long.groupBy("gpu_type", "feature").agg((ordered_sum("x") / F.count("x")).alias("mean"))
+    dev = long.join(F.broadcast(means), ["gpu_type", "feature"]).select(
+        "gpu_type", "feature", "mean", ((F.col("x") - F.col("mean")) * (F.col("x") - F.col("mean"))).alias("d2")
+    )
+    stats = dev.groupBy("gpu_type", "feature", "mean").agg(
+        F.sqrt(ordered_sum("d2") / F.count("d2")).alias("std")
+    )
     return stats.select(
         "gpu_type", "feature", "mean", "std",
         F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")).alias("scale"),
@@ -193,10 +201,14 @@ FROM pool_train_test_split GROUP BY gpu_type
 
 FEATURE_SCALING_STATS_SQL = f"""
 WITH train AS (SELECT s.* FROM pool_train_test_split s JOIN prices USING (gpu_type) WHERE split = 'train'),
-long AS ({_stack_sql()})
-SELECT gpu_type, feature, avg(x) AS mean, stddev_pop(x) AS std,
-       CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
-FROM long GROUP BY gpu_type, feature
+long AS ({_stack_sql()}),
+means AS (SELECT gpu_type, feature, list_reduce(list_sort(list(x)), lambda a, b: a + b) / count(x) AS mean
+          FROM long GROUP BY gpu_type, feature),
+stats AS (SELECT l.gpu_type, l.feature, m.mean,
+                 sqrt(list_reduce(list_sort(list((l.x - m.mean) * (l.x - m.mean))), lambda a, b: a + b) / count(l.x))
+                   AS std
+          FROM long l JOIN means m USING (gpu_type, feature) GROUP BY l.gpu_type, l.feature, m.mean)
+SELECT gpu_type, feature, mean, std, CASE WHEN std = 0 THEN 1.0 ELSE std END AS scale FROM stats
 """
 
 PERSISTENCE_SCORED_SQL = """

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcast.functions.columns import local_wall_clock
+from fleetcast.functions.columns import local_wall_clock, ordered_sum
 
 DAY = 86400
 GRID_POINTS = 200
@@ -188,7 +188,7 @@ def saturation_profile(saturation: DataFrame, inventory: DataFrame) -> DataFrame
     week = first_week_reservation_waste(saturation).groupBy("gpu_type").agg(
         F.count(F.lit(1)).alias("week_bins"),
         F.count(F.when(F.col("wasting"), 1)).alias("week_wasting_bins"),
-        F.sum("waste_gpus").alias("week_waste_gpus"),
+        ordered_sum("waste_gpus").alias("week_waste_gpus"),
     )
     out = (
         pools.join(F.broadcast(caps), "gpu_type", "left")
@@ -217,7 +217,7 @@ def weekly_peak_profile(features: DataFrame, tz: str = "Asia/Shanghai") -> DataF
     return features.groupBy("gpu_type", F.weekday(local).cast("int").alias("day_of_week"),
                             slot.alias("half_hour")).agg(
         F.count(F.lit(1)).alias("bins"),
-        F.avg("util_max").alias("mean_peak"),
+        (ordered_sum("util_max") / F.count("util_max")).alias("mean_peak"),
         F.max("util_max").alias("max_peak"),
     )
 
@@ -343,7 +343,7 @@ LEFT JOIN capacity_inventory c USING (gpu_type)
 LEFT JOIN saturation_box_stats b USING (gpu_type)
 LEFT JOIN saturation_threshold_counts t USING (gpu_type)
 LEFT JOIN (SELECT gpu_type, count(*) AS week_bins, count(*) FILTER (WHERE wasting) AS week_wasting_bins,
-                  sum(waste_gpus) AS week_waste_gpus
+                  list_reduce(list_sort(list(waste_gpus)), lambda a, b: a + b) AS week_waste_gpus
            FROM first_week_reservation_waste GROUP BY gpu_type) w USING (gpu_type)
 """
 
@@ -354,7 +354,9 @@ SELECT gpu_type, datetime, avg(util_mean) AS util_mean FROM feature_table GROUP
 WEEKLY_PEAK_PROFILE_SQL = """
 SELECT gpu_type, CAST(isodow(lt) - 1 AS INTEGER) AS day_of_week,
        CAST(hour(lt) * 2 + floor(minute(lt) / 30) AS INTEGER) AS half_hour,
-       CAST(count(*) AS BIGINT) AS bins, avg(util_max) AS mean_peak, max(util_max) AS max_peak
+       CAST(count(*) AS BIGINT) AS bins,
+       list_reduce(list_sort(list(util_max)), lambda a, b: a + b) / count(util_max) AS mean_peak,
+       max(util_max) AS max_peak
 FROM (SELECT *, TIMESTAMP '1970-01-01 08:00:00' + to_seconds(CAST(epoch(datetime) AS BIGINT)) AS lt
       FROM feature_table) f
 GROUP BY 1, 2, 3

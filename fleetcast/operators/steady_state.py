@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcast.functions.columns import pool_or_default
+from fleetcast.functions.columns import ordered_sum, pool_or_default
 
 log = logging.getLogger(__name__)
 
@@ -34,16 +34,12 @@ def labelled_rows(lead_lag: DataFrame) -> DataFrame:
     return lead_lag.where(F.col("target_util_max_24h").isNotNull() & F.col("lag_util_max_24h").isNotNull())
 
 
-def _ordered_sum(c: str):
-    # Pools are few; summing them in sorted order makes the total independent
-    # of how rows were partitioned.
-    return F.aggregate(F.array_sort(F.collect_list(c)), F.lit(0.0), lambda acc, x: acc + x)
-
-
 def cluster_load_series(labelled: DataFrame) -> DataFrame:
     """Per labelled bin: ``load`` = sum of pools' mean use (GPUs), ``pools`` = pools present."""
     return labelled.groupBy("bin_start").agg(
-        _ordered_sum("util_mean").alias("load"),
+        # Pools are few; summing them in sorted order makes the total
+        # independent of how rows were partitioned.
+        ordered_sum("util_mean").alias("load"),
         F.count(F.lit(1)).cast("int").alias("pools"),
     )
 
