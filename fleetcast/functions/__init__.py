@@ -5,6 +5,7 @@ from fleetcast.functions.columns import (
     from_cents,
     local_wall_clock,
     nan_to_null,
+    ordered_sum,
     pool_or_default,
     shortage,
     waste,
@@ -16,6 +17,7 @@ __all__ = [
     "from_cents",
     "local_wall_clock",
     "nan_to_null",
+    "ordered_sum",
     "pool_or_default",
     "shortage",
     "waste",

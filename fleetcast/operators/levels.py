@@ -37,7 +37,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions.columns import cents
-from fleetcast.sqltext import nn
 
 BIN_SECONDS = 1800
 # Hundredths of a percent per GPU.
@@ -299,4 +298,4 @@ LEVEL_CTES = [
     ("pool_bin_stats", POOL_BIN_STATS_SQL),
 ]
 
-__all__ = ["nn", "tie_groups", "bin_summaries", "pool_bin_stats", "pool_running_levels"]
+__all__ = ["tie_groups", "bin_summaries", "stats_from_summaries", "pool_bin_stats", "pool_running_levels"]
