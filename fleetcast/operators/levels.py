@@ -71,9 +71,10 @@ def tie_groups(events: DataFrame, bin_seconds: int = BIN_SECONDS, weight: str |
         *(cents(_DELTA[m]).alias(f"c{m}") for m in _MEASURES),
     )
     # One shuffle on (pool, second) serves both the grouping and the window.
+    # Weighted events may cancel (a retracted event has weight -1).
     groups = fixed.repartition("gpu_type", "time").groupBy(
         "gpu_type", "bin_start", "time", "kind_rank", "cu", "cp", "cq"
-    ).agg(count.alias("k"))
+    ).agg(count.alias("k")).where(F.col("k") > 0)
     before = (
         Window.partitionBy("gpu_type", "time")
         .orderBy(*_order_within_second())

@@ -35,9 +35,13 @@ FEATURE_COLUMNS = [
 class FeaturePipeline:
     """Lazy stages of one feature build over a set of trace tables."""
 
-    def __init__(self, tables: TraceTables, tz: str = CLUSTER_TZ, materialize: bool = True):
+    def __init__(self, tables: TraceTables, tz: str = CLUSTER_TZ, materialize: bool = True,
+                 bin_stats: DataFrame | None = None):
         self.tables = tables
         self.tz = tz
+        # Half-hour statistics kept elsewhere (by an incremental job) can be
+        # supplied instead of being computed from the events.
+        self._given_bin_stats = bin_stats
         # When set, the labelled panel is checkpointed to the shared checkpoint
         # folder so the bounds and the final rows read it instead of
         # recomputing the event scan twice.
@@ -66,6 +70,8 @@ class FeaturePipeline:
 
     @cached_property
     def bin_stats(self) -> DataFrame:
+        if self._given_bin_stats is not None:
+            return self._given_bin_stats
         return levels.pool_bin_stats(self.events)
 
     @cached_property

@@ -1,14 +1,24 @@
 """The stored feature table kept current as raw trace rows arrive.
 
-The five raw tables arrive as streams (late rows included). A late row can
-change running levels, gaps, targets and the global warm-up and warm-down
-trims, so after each micro-batch the feature table is recomputed over all
-rows received so far and merged into the stored table by key
-(gpu_type, datetime): changed or new rows are upserted and vanished rows
-deleted. The stored table is a change log partitioned by pool, written one
-batch folder at a time; its current state is the latest version of each
-key. Restarting after a stop replays at most the unfinished batch, which
-rewrites its own folders.
+The five raw tables arrive as streams (late rows included). Each
+micro-batch:
+
+1. stores the new raw rows (per-batch folders);
+2. finds what they touch: the (job, task) keys of new instances, tasks and
+   sensors (through their workers), and the job names of new tasks and jobs;
+3. recomputes the usage and queue events of just those keys from the rows
+   seen before and the rows seen now, and feeds the difference (+1 for new
+   events, -1 for retracted ones: a late task row moves its workers' events
+   to their real pool) into the incremental half-hour statistics;
+4. rebuilds the feature table from those statistics (one row per pool and
+   half hour: dense panel, shifts, trims), since a late row can move gaps,
+   targets and the global warm-up and warm-down trims;
+5. merges it into the stored table by (gpu_type, datetime): changed or new
+   rows are upserted and vanished rows deleted.
+
+The stored table is a change log partitioned by pool; its current state is
+the latest version of each key. A replayed batch writes new attempt
+folders that supersede its earlier ones.
 """
 
 from __future__ import annotations
@@ -20,9 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetcast.operators import intervals
 from fleetcast.plans.features import FeaturePipeline
 from fleetcast.sources.feature_files import FEATURE_SCHEMA
 from fleetcast.sources.trace_tables import TABLE_COLUMNS, TraceTables, clean, schema_of
+from fleetcast.streaming.bin_state import IncrementalBinStats
 from fleetcast.streaming.sources import read_trace_stream
 from fleetcast.streaming.store import BatchStore
 
@@ -53,6 +65,32 @@ def merge_changes(current: DataFrame, fresh: DataFrame) -> DataFrame:
     return upserts.unionByName(deletes)
 
 
+def _events_for(tables: TraceTables, task_keys: DataFrame, job_names: DataFrame) -> DataFrame:
+    """Usage events of the (job, task) keys and queue events of the job names, from ``tables``."""
+    keys = ["job_name", "task_name"]
+    instances = tables.instances.join(task_keys, keys, "left_semi")
+    sensors = tables.sensors.join(instances.select("worker_name").distinct(), "worker_name", "left_semi")
+    tasks = tables.tasks.join(task_keys, keys, "left_semi")
+    usage = intervals.usage_events(intervals.gpu_worker_intervals(instances, sensors, tasks))
+    queued = intervals.queue_intervals(intervals.task_submit_times(
+        tables.tasks.join(job_names, "job_name", "left_semi"), tables.jobs.join(job_names, "job_name", "left_semi")
+    ))
+    events = usage.unionByName(intervals.queue_events(queued))
+    return events.where(F.col("time").isNotNull()).drop("source")
+
+
+def event_delta(old: TraceTables, now: TraceTables, new: TraceTables) -> DataFrame:
+    """Capacity events added (+1) and retracted (-1) by the ``new`` rows, with weight ``w``."""
+    keys = ["job_name", "task_name"]
+    sensor_keys = now.instances.join(new.sensors.select("worker_name").distinct(), "worker_name", "left_semi")
+    task_keys = (new.instances.select(*keys).unionByName(new.tasks.select(*keys))
+                 .unionByName(sensor_keys.select(*keys)).distinct())
+    job_names = new.tasks.select("job_name").unionByName(new.jobs.select("job_name")).distinct()
+    added = _events_for(now, task_keys, job_names).withColumn("w", F.lit(1).cast("bigint"))
+    removed = _events_for(old, task_keys, job_names).withColumn("w", F.lit(-1).cast("bigint"))
+    return added.unionByName(removed)
+
+
 def start_feature_refresh(spark: SparkSession, folders: dict[str, str], state: str, checkpoint: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """``folders`` maps each raw table (job_table, ...) to the folder its Parquet files arrive in."""
@@ -65,13 +103,19 @@ def start_feature_refresh(spark: SparkSession, folders: dict[str, str], state: s
     arrivals = reduce(DataFrame.unionByName, tagged)
     raw = {t: BatchStore(spark, f"{state}/raw/{t}", schema_of(t)) for t in RAW_ORDER}
     changes = BatchStore(spark, f"{state}/table", CHANGE_SCHEMA, partition_by=["gpu_type"])
+    bins = IncrementalBinStats(spark, f"{state}/bins")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         for t in RAW_ORDER:
             rows = batch.where(F.col("table") == t).select(F.from_json("payload", schema_of(t)).alias("r")).select("r.*")
             raw[t].write(rows, batch_id)
-        tables = TraceTables(*(clean(raw[t].read(upto=batch_id), t) for t in RAW_ORDER))
-        fresh = FeaturePipeline(tables).features
+
+        def tables(**bounds) -> TraceTables:
+            return TraceTables(*(clean(raw[t].read(**bounds), t) for t in RAW_ORDER))
+
+        new = TraceTables(*(clean(raw[t].read_batch(batch_id), t) for t in RAW_ORDER))
+        bins.apply(event_delta(tables(before=batch_id), tables(upto=batch_id), new), batch_id)
+        fresh = FeaturePipeline(tables(upto=batch_id), bin_stats=bins.stats()).features
         changes.write(merge_changes(current_table_of(changes, before=batch_id), fresh), batch_id)
 
     writer = arrivals.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
