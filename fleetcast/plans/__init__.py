@@ -1,0 +1 @@
+"""End-to-end jobs, and one query function per result taking (spark, root)."""
