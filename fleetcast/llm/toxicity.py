@@ -8,13 +8,13 @@ so an article that was copied a thousand times adds one occurrence.
 **Matching.** The lexicon is a trie. A Levenshtein automaton that allows one
 error runs against it, and the states of the pair are worked out on demand
 and remembered. Most words leave the automaton after a few characters. Short
-terms and first letters must match exactly; a stem matches any ending.
+terms, first letters and stems must match exactly; a stem matches any ending.
+Strong terms hardly occur in clean texts. Weak ones do, but far less often.
 
-**Context.** A match inside quotation marks that open and close within a
-window of characters is a mention, not abuse. Three numbers per text (exact,
-misspelled and quoted matches, on a logarithmic scale) give its score through
-a logistic model that is fitted on the same labelled documents and pulled
-towards fixed weights, so that cases without examples keep a sensible weight.
+**Context.** A match inside quotation marks is a mention, not abuse. The numbers of
+strong, weak, misspelled and quoted matches, on a logarithmic scale, give a text's
+score through a logistic model. It is fitted on the same labelled documents and
+pulled towards fixed weights, so that cases without examples keep a sensible weight.
 
 Null and empty texts match nothing and get the lowest score. Repeated rows
 get equal scores. Without labels of both kinds the lexicon is empty and every
@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetcast.llm.frames import shield, unshield, written
@@ -42,60 +42,68 @@ LEXICON_SIZE = 4_000
 #: Shortest term that may be misspelled.
 FUZZY_LENGTH = 5
 #: Lengths of stems, in letters.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 #: Characters around a match in which quotation marks are looked for.
 CONTEXT = 80
+#: Times that a strong term is likelier in a toxic text than in a clean one.
+STRONG_ODDS = 9
 #: Evidence (in nats) that a term must give against chance.
 EVIDENCE = 11.0
 TOXIC_FROM = 0.7
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Prior weights: bias, exact matches, misspelled matches, quoted matches.
-PRIOR = np.array([-3.5, 6.0, 2.5, 0.5])
-#: States of the automaton besides the numbered ones.
-NO_TERM, STEM_FOUND = -1, -2
+#: Kinds of match, the surest first, and their columns in a row of counts; quoted ones come last.
+STRONG, WEAK, MISSPELLED, NO_MATCH = 0, 1, 2, 9
+KINDS = ("strong", "weak", "misspelled", "quoted")
+#: Prior weights: the bias, then one for each of ``KINDS``.
+PRIOR = np.array([-3.5, 6.0, 1.5, 2.0, 0.5])
+#: Words whose match a task remembers before it starts anew.
+REMEMBERED_WORDS = 500_000
 OPENING, CLOSING = "\"“„«‹", "\"”“»›"
 
 
 class Lexicon:
     """A trie of terms and the lazily built automaton that matches words against it.
 
-    ``terms`` end with ``*`` when they are stems.
+    ``terms`` maps each term to whether it is strong. Stems end with ``*``.
     """
 
-    def __init__(self, terms: list[str]):
+    def __init__(self, terms: dict[str, bool]):
         self._next: list[dict[str, int]] = [{}]
-        self._word_errors = [-1]  # errors allowed for a word that ends here; -1: no term does
-        self._stem = [False]
-        for term in terms:
+        self._word: list[int | None] = [None]  # the kind of match of a word that ends here
+        self._stem: list[int | None] = [None]  # the kind of match of a word that goes on from here
+        self._long = [False]  # a strong word ends here that is long enough to be misspelled
+        for term, strong in terms.items():
             node = 0
             for char in term.rstrip("*"):
                 if char not in self._next[node]:
                     self._next[node][char] = len(self._next)
                     self._next.append({})
-                    self._word_errors.append(-1)
-                    self._stem.append(False)
+                    for kinds in (self._word, self._stem, self._long):
+                        kinds.append(None)
                 node = self._next[node][char]
-            if term.endswith("*"):
-                self._stem[node] = True
-            else:
-                self._word_errors[node] = int(len(term) >= FUZZY_LENGTH)
+            (self._stem if term.endswith("*") else self._word)[node] = STRONG if strong else WEAK
+            self._long[node] = self._long[node] or strong and not term.endswith("*") and len(term) >= FUZZY_LENGTH
         self._states: dict[frozenset, int] = {}
         self._sets: list[frozenset] = []
         self._moves: list[dict[str, int]] = []
-        self._accepts: list[int] = []
+        self._ends: list[int] = []
+        self._passes: list[int] = []
         self._known: dict[str, int] = {}
         self._start = self._state(frozenset([(0, 0)]))
 
     def _state(self, pairs: frozenset) -> int:
+        """The number of a set of (node, errors) pairs, with what a word that ends in it or passes it matches."""
         if pairs not in self._states:
             self._states[pairs] = len(self._sets)
             self._sets.append(pairs)
             self._moves.append({})
-            errors = [e for node, e in pairs if e <= self._word_errors[node]]
+            exact = [node for node, errors in pairs if errors == 0]
+            kinds = [self._word[node] for node in exact if self._word[node] is not None]
             # The last letter of a term may be missing.
-            errors += [1 for node, e in pairs if node and e == 0 and any(self._word_errors[c] > 0 for c in self._next[node].values())]
-            self._accepts.append(min(errors, default=-1))
+            near = any(self._long[node] for node, errors in pairs if errors) or any(self._long[c] for node in exact if node for c in self._next[node].values())
+            self._ends.append(min(kinds + [MISSPELLED] * near, default=NO_MATCH))
+            self._passes.append(min((self._stem[node] for node in exact if self._stem[node] is not None), default=NO_MATCH))
         return self._states[pairs]
 
     def _step(self, state: int, char: str) -> int:
@@ -103,9 +111,6 @@ class Lexicon:
         for node, errors in self._sets[state]:
             child = self._next[node].get(char)
             if child is not None:
-                if errors == 0 and self._stem[child]:
-                    self._moves[state][char] = STEM_FOUND
-                    return STEM_FOUND
                 after.add((child, errors))
             if errors == 0 and node:
                 after.add((node, 1))  # a letter too many
@@ -113,22 +118,24 @@ class Lexicon:
                     after.add((other, 1))  # a wrong letter
                     if char in self._next[other]:
                         after.add((self._next[other][char], 1))  # a letter missing
-        self._moves[state][char] = to = self._state(frozenset(after)) if after else NO_TERM
+        self._moves[state][char] = to = self._state(frozenset(after)) if after else -1
         return to
 
-    def errors(self, word: str) -> int:
-        """Spelling errors between a lower-case word and the nearest term: 0, 1, or -1 for no match."""
-        known = self._known.get(word)
-        if known is not None:
-            return known
-        state = self._start
+    def match(self, word: str) -> int:
+        """The kind of match of a lower-case word: STRONG, WEAK, MISSPELLED or NO_MATCH."""
+        found = self._known.get(word)
+        if found is not None:
+            return found
+        state, found = self._start, NO_MATCH
         for char in word:
             to = self._moves[state].get(char)
             state = self._step(state, char) if to is None else to
             if state < 0:
                 break
-        found = self._accepts[state] if state >= 0 else 0 if state == STEM_FOUND else -1
-        if len(self._known) > 500_000:
+            found = min(found, self._passes[state])
+        if state >= 0:
+            found = min(found, self._ends[state])
+        if len(self._known) > REMEMBERED_WORDS:
             self._known = {}
         self._known[word] = found
         return found
@@ -136,9 +143,9 @@ class Lexicon:
 
 @dataclass
 class ToxicityModel:
-    """A fitted lexicon and the weights of the three kinds of match."""
+    """The terms of a fitted lexicon, each strong or weak, and the weights of its matches."""
 
-    terms: list[str] = field(default_factory=list)
+    terms: dict[str, bool] = field(default_factory=dict)
     weights: list[float] = field(default_factory=lambda: PRIOR.tolist())
 
 
@@ -156,19 +163,17 @@ def _quoted(text: str, start: int, end: int) -> bool:
     return closed >= 0 and "\n" not in after[:closed]
 
 
-def match_counts(lexicon: Lexicon, text: str | None) -> tuple[int, int, int]:
-    """Exact, misspelled and quoted matches in a text."""
-    if not text:
-        return 0, 0, 0
-    lower = text.lower()
-    hits = {w: e for w in set(WORD.findall(lower)) if (e := lexicon.errors(w)) >= 0}
-    counts = [0, 0, 0]
+def match_counts(lexicon: Lexicon, text: str | None) -> list[int]:
+    """How many matches of each of ``KINDS`` a text has."""
+    counts = [0] * len(KINDS)
+    lower = (text or "").lower()
+    hits = {word: kind for word in set(WORD.findall(lower)) if (kind := lexicon.match(word)) != NO_MATCH}
     if hits:
         for found in WORD.finditer(lower):
-            errors = hits.get(found.group())
-            if errors is not None:
-                counts[2 if _quoted(lower, found.start(), found.end()) else errors] += 1
-    return counts[0], counts[1], counts[2]
+            kind = hits.get(found.group())
+            if kind is not None:
+                counts[-1 if _quoted(lower, found.start(), found.end()) else kind] += 1
+    return counts
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
@@ -182,11 +187,13 @@ def _probability(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def _fit_weights(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic weights by Newton steps, with a Gaussian prior around ``PRIOR``."""
     x, w = _features(counts), PRIOR.copy()
-    for _ in range(25):
+    for _ in range(60):
         p = _probability(counts, w)
         slope = x.T @ (toxic - p) - (w - PRIOR)
         curve = (x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w))
-        w = w + np.linalg.solve(curve, slope)
+        # Full steps can overshoot where the probabilities are nearly certain.
+        step = np.linalg.solve(curve, slope)
+        w = w + step / max(1.0, np.abs(step).max())
     # More matches never make a text less toxic.
     return np.concatenate([w[:1], np.maximum(w[1:], 0)])
 
@@ -226,7 +233,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
         return toxic * F.log(share_toxic / rate) + F.when(clean > 0, clean * F.log((1 - share_toxic) / (1 - rate))).otherwise(0.0)
 
     def telling(counts: DataFrame) -> DataFrame:
-        return counts.where((F.col("toxic") >= 4) & (F.col("toxic") >= 9 * F.col("clean"))).withColumn("evidence", evidence(F.col("clean"), F.col("toxic"))).where(F.col("evidence") >= EVIDENCE)
+        often = F.col("toxic") / (F.col("toxic") + F.col("clean")) >= min(3 * rate, (1 + rate) / 2)
+        return counts.where((F.col("toxic") >= 4) & often).withColumn("evidence", evidence(F.col("clean"), F.col("toxic"))).where(F.col("evidence") >= EVIDENCE)
 
     counted = texts.select("text", "toxic").mapInArrow(count_terms, "term string, clean long, toxic long")
     likely = telling(counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
@@ -246,52 +254,46 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
 
     places = texts.select("text", "toxic").mapInArrow(surroundings, "term string, word string, beside string, toxic int").distinct()
     by_term = places.groupBy("term").agg(F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic"), F.count_distinct("word").alias("words"))
-    kept = {r["term"]: (r["toxic"], r["words"]) for r in telling(by_term).collect()}
-    terms = _shortest_terms(kept)
-
-    lexicon_terms = sorted(terms)
+    kept = {r["term"]: r for r in telling(by_term).collect()}
+    terms = {term: kept[term]["toxic"] >= STRONG_ODDS * kept[term]["clean"] for term in sorted(_without_covered(kept))}
 
     def count_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(lexicon_terms)
+        lexicon = Lexicon(terms)
         for batch in batches:
-            counts = [match_counts(lexicon, t) for t in batch.column(0).to_pylist()]
-            exact, fuzzy, quoted = zip(*counts) if counts else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(exact, pa.int32()), pa.array(fuzzy, pa.int32()), pa.array(quoted, pa.int32()), batch.column(1)], ["exact", "fuzzy", "quoted", "toxic"])
+            counts = np.array([match_counts(lexicon, t) for t in batch.column(0).to_pylist()], dtype=np.int32).reshape(-1, len(KINDS))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c.copy()) for c in counts.T), batch.column(1)], [*KINDS, "toxic"])
 
     # One row per distinct combination of counts, whatever the number of texts.
-    matched = texts.select("text", "toxic").mapInArrow(count_matches, "exact int, fuzzy int, quoted int, toxic int")
-    capped = [F.least(F.col(c), F.lit(15)).alias(c) for c in ("exact", "fuzzy", "quoted")]
-    cells = matched.groupBy(*capped, "toxic").count().collect()
-    counts = np.repeat(np.array([[r["exact"], r["fuzzy"], r["quoted"]] for r in cells], dtype=float), [r["count"] for r in cells], axis=0)
-    toxic = np.repeat(np.array([r["toxic"] for r in cells], dtype=float), [r["count"] for r in cells])
-    return ToxicityModel(lexicon_terms, _fit_weights(counts, toxic).tolist())
-
-
-def _shortest_terms(kept: dict[str, tuple[int, int]]) -> set[str]:
-    """Drop what another term already covers: stems of one word, and longer forms of a stem."""
-    stems = {t for t, (_, words) in kept.items() if t.endswith("*") and words >= 4}
-    # A stem is worth having when it is seen more often than its most frequent whole word.
+    matched = texts.select("text", "toxic").mapInArrow(count_matches, ", ".join(f"{k} int" for k in (*KINDS, "toxic")))
+    cells = matched.groupBy(*(F.least(F.col(k), F.lit(15)).alias(k) for k in KINDS), "toxic").count().orderBy(*KINDS, "toxic").collect()
+    times = [r["count"] for r in cells]
+    counts, toxic = np.array([[r[k] for k in KINDS] for r in cells], dtype=float), np.array([r["toxic"] for r in cells], dtype=float)
+    return ToxicityModel(terms, _fit_weights(np.repeat(counts, times, axis=0), np.repeat(toxic, times)).tolist())
+
+
+def _without_covered(kept: dict[str, Row]) -> set[str]:
+    """Drop stems that stand for one frequent word, and terms that a stem of the same strength covers."""
+    strong = lambda term: kept[term]["toxic"] >= STRONG_ODDS * kept[term]["clean"]
     best: dict[str, int] = {}
-    for term, (toxic, _) in kept.items():
+    for term, counts in kept.items():
         if not term.endswith("*"):
             for stem in _terms_of(term)[1:]:
-                best[stem] = max(best.get(stem, 0), toxic)
-    stems = {s for s in stems if kept[s][0] >= 2 * best.get(s, 0)}
-    stems = {s for s in stems if not any(s[:n] + "*" in stems for n in range(1, len(s) - 1))}
-    words = {t for t in kept if not t.endswith("*") and not any(t[:n] + "*" in stems for n in range(1, len(t)))}
-    return stems | words
+                best[stem] = max(best.get(stem, 0), counts["toxic"])
+    stems = {t for t, counts in kept.items() if t.endswith("*") and counts["words"] >= 4 and counts["toxic"] >= 2 * best.get(t, 0)}
+    covers = lambda term: (f"{term[:n]}*" for n in STEM_LENGTHS if n < len(term.rstrip("*")))
+    return {t for t in kept if (t in stems or not t.endswith("*")) and not any(s in stems and strong(s) >= strong(t) for s in covers(t))}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """All columns of ``docs`` and ``toxicity``: a struct of score (0 to 1) and the three counts of matches."""
+    """All columns of ``docs`` and ``toxicity``: a struct of score (0 to 1) and the number of matches of each kind."""
     terms, weights = model.terms, np.array(model.weights)
 
-    @F.arrow_udf("struct<score:double,exact:int,misspelled:int,quoted:int>")
+    @F.arrow_udf("struct<score:double," + ",".join(f"{k}:int" for k in KINDS) + ">")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = Lexicon(terms)
         for batch in batches:
-            counts = np.array([match_counts(lexicon, t.as_py()) for t in batch], dtype=np.int32).reshape(-1, 3)
-            yield pa.StructArray.from_arrays([pa.array(_probability(counts, weights)), *(pa.array(counts[:, k].copy()) for k in range(3))], ["score", "exact", "misspelled", "quoted"])
+            counts = np.array([match_counts(lexicon, t.as_py()) for t in batch], dtype=np.int32).reshape(-1, len(KINDS))
+            yield pa.StructArray.from_arrays([pa.array(_probability(counts, weights)), *(pa.array(c.copy()) for c in counts.T)], ["score", *KINDS])
 
     rows, names = shield(docs)
     return rows.select(*unshield(names), score(F.col(names[text])).alias("toxicity"))
