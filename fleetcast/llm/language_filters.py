@@ -86,22 +86,26 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", fit_d
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, list[np.ndarray]] = {}
-        texts: dict[str, int] = {}
+
+        def partial() -> Iterator[pa.RecordBatch]:
+            for language, parts in found.items():
+                grams, counts = np.unique(np.concatenate(parts), return_counts=True)
+                # The null n-gram carries the number of texts.
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([language] * (len(grams) + 1), pa.string()),
+                    pa.array([None, *grams.view(np.int64)], pa.int64()),
+                    pa.array([len(parts), *counts], pa.int64()),
+                ], ["lang", "gram", "texts"])
+            found.clear()
+
         for batch in batches:
-            languages = batch.column(1).to_pylist()
+            languages = batch.column(1)
             for first, _, data, bounds in text_blocks(pc.utf8_lower(batch.column(0))):
                 for i in range(len(bounds) - 1):
-                    language = languages[first + i]
-                    found.setdefault(language, []).append(np.unique(gram_hashes(data[bounds[i]:bounds[i + 1]])))
-                    texts[language] = texts.get(language, 0) + 1
-        for language, parts in found.items():
-            grams, counts = np.unique(np.concatenate(parts), return_counts=True)
-            # The null n-gram carries the number of texts.
-            yield pa.RecordBatch.from_arrays([
-                pa.array([language] * (len(grams) + 1), pa.string()),
-                pa.array([None, *grams.view(np.int64)], pa.int64()),
-                pa.array([texts[language], *counts], pa.int64()),
-            ], ["lang", "gram", "texts"])
+                    found.setdefault(languages[first + i].as_py(), []).append(np.unique(gram_hashes(data[bounds[i]:bounds[i + 1]])))
+                if sum(map(len, found.values())) > 500:
+                    yield from partial()
+        yield from partial()
 
     counts = chosen.mapInArrow(count_grams, "lang string, gram long, texts long").groupBy("lang", "gram").agg(F.sum("texts").alias("texts"))
     totals = {r["lang"]: r["texts"] for r in counts.where("gram is null").collect()}

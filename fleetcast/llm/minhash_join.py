@@ -77,10 +77,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "set_key", "signature"])
 
 
-def _frequencies(counts: DataFrame) -> Broadcast:
-    """``counts`` (slot, n) as an array of ``SLOTS`` numbers on every executor."""
+def _frequencies(counts: DataFrame, total: int) -> Broadcast:
+    """The common slots of ``counts`` (slot, n), which add up to ``total``, as an array on every executor.
+
+    Only slots far above the mean are told apart, at most an eighth of them all.
+    """
     table = np.zeros(SLOTS, dtype=np.int32)
-    seen = counts.where("n > 3").select("slot", F.least("n", F.lit(2**31 - 1)).cast("int").alias("n")).toPandas()
+    seen = counts.where(F.col("n") > 8 * (1 + total // SLOTS)).select("slot", F.least("n", F.lit(2**31 - 1)).cast("int").alias("n")).toPandas()
     table[seen.slot.to_numpy(np.int64)] = seen.n
     return counts.sparkSession.sparkContext.broadcast(table)
 
@@ -88,7 +91,7 @@ def _frequencies(counts: DataFrame) -> Broadcast:
 def _posted(classes: DataFrame) -> DataFrame:
     """The rarest coordinate values of each class, and how typical the class is."""
     values = classes.select(F.posexplode("signature").alias("at", "value"))
-    common = _frequencies(values.groupBy(F.pmod(F.xxhash64("at", "value"), F.lit(SLOTS)).alias("slot")).agg(F.count("*").alias("n")))
+    common = _frequencies(values.groupBy(F.pmod(F.xxhash64("at", "value"), F.lit(SLOTS)).alias("slot")).agg(F.count("*").alias("n")), classes.count() * COORDINATES)
     slots = F.transform("signature", lambda x, i: F.pmod(F.xxhash64(i, x), F.lit(SLOTS)).cast("int"))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +138,8 @@ def exact_links(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
             slot, n = np.unique((joined & np.uint64(SLOTS - 1)).astype(np.int64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(n, pa.int64())], ["slot", "n"])
 
-    common = _frequencies(sets.select("shingles").mapInArrow(slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")))
+    total = sets.agg(F.sum(F.octet_length("shingles") / 8)).first()[0] or 0
+    common = _frequencies(sets.select("shingles").mapInArrow(slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")), int(total))
 
     def rare_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

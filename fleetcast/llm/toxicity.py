@@ -58,7 +58,7 @@ KINDS = ("strong", "weak", "misspelled", "quoted")
 #: Prior weights: the bias, then one for each of ``KINDS``.
 PRIOR = np.array([-3.5, 6.0, 1.5, 2.0, 0.5])
 #: Words whose match a task remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 OPENING, CLOSING = "\"“„«‹", "\"”“»›"
 
 
@@ -221,11 +221,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, list[int]] = {}
+
+        def partial() -> pa.RecordBatch:
+            counts = pa.RecordBatch.from_pydict({"term": list(found), "clean": [c for c, _ in found.values()], "toxic": [t for _, t in found.values()]}, schema=pa.schema([("term", pa.string()), ("clean", pa.int64()), ("toxic", pa.int64())]))
+            found.clear()
+            return counts
+
         for batch in batches:
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for term in {t for word in set(WORD.findall(text.lower())) if len(word) > 2 for t in _terms_of(word)}:
-                    found.setdefault(term, [0, 0])[toxic] += 1
-        yield pa.RecordBatch.from_pydict({"term": list(found), "clean": [c for c, _ in found.values()], "toxic": [t for _, t in found.values()]}, schema=pa.schema([("term", pa.string()), ("clean", pa.int64()), ("toxic", pa.int64())]))
+            for text, toxic in zip(*batch.columns):
+                for term in {t for word in set(WORD.findall(text.as_py().lower())) if len(word) > 2 for t in _terms_of(word)}:
+                    found.setdefault(term, [0, 0])[toxic.as_py()] += 1
+                if len(found) > REMEMBERED_WORDS:
+                    yield partial()
+        yield partial()
 
     def evidence(clean, toxic):
         # How much likelier the split is at its own rate than at the overall one.

@@ -37,7 +37,7 @@ LONG_TEXT = 1 << 16
 #: Characters on each side of a join that are first encoded again.
 FIRST_WINDOW = 32
 #: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 #: White space that every part of the tokenizer agrees on.
 _SPACE = re.compile("[ \t\n\r]+")
 
