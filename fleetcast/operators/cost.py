@@ -98,12 +98,15 @@ def scaling_stats(split: DataFrame, prices: DataFrame) -> DataFrame:
     long = train.select("gpu_type", F.expr(f"stack({len(FEATURES)}, {stack}) AS (feature, x)"))
     # Two passes with sums in sorted order (a pool's training rows are
     # bounded by its half hours): exact mean first, then the deviation.
-    means = long.groupBy("gpu_type", "feature").agg((ordered_sum("x") / F.count("x")).alias("mean"))
+    means = long.groupBy("gpu_type", "feature").agg(
+        (ordered_sum("x") / F.count("x")).alias("mean"), (F.min("x") == F.max("x")).alias("constant")
+    )
     dev = long.join(F.broadcast(means), ["gpu_type", "feature"]).select(
-        "gpu_type", "feature", "mean", ((F.col("x") - F.col("mean")) * (F.col("x") - F.col("mean"))).alias("d2")
+        "gpu_type", "feature", "mean", "constant", ((F.col("x") - F.col("mean")) * (F.col("x") - F.col("mean"))).alias("d2")
     )
-    stats = dev.groupBy("gpu_type", "feature", "mean").agg(
-        F.sqrt(ordered_sum("d2") / F.count("d2")).alias("std")
+    stats = dev.groupBy("gpu_type", "feature", "mean", "constant").agg(
+        # The mean of equal values can miss them by a rounding error.
+        F.when(F.col("constant"), F.lit(0.0)).otherwise(F.sqrt(ordered_sum("d2") / F.count("d2"))).alias("std")
     )
     return stats.select(
         "gpu_type", "feature", "mean", "std",

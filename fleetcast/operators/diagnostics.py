@@ -75,7 +75,10 @@ def peak_autocorrelation(features: DataFrame, column: str = "util_max", max_rows
     series = head.select("*", m.alias("m")).groupBy("gpu_type", "m").agg(
         F.array_sort(F.collect_list(F.struct("rn", "x"))).alias("pts"),
         F.count(F.lit(1)).alias("n"),
-        F.sum((F.col("x") - F.col("m")) * (F.col("x") - F.col("m"))).alias("denom"),
+        # The mean of equal values can miss them by a rounding error.
+        F.when(F.min("x") == F.max("x"), F.lit(0.0)).otherwise(
+            F.sum((F.col("x") - F.col("m")) * (F.col("x") - F.col("m")))
+        ).alias("denom"),
     ).select("gpu_type", "m", "n", "denom", F.col("pts.x").alias("xs"))
     lags = series.select(
         "gpu_type", "n", "denom",
@@ -361,3 +364,19 @@ FROM (SELECT *, TIMESTAMP '1970-01-01 08:00:00' + to_seconds(CAST(epoch(datetime
       FROM feature_table) f
 GROUP BY 1, 2, 3
 """
+
+
+def queue_wait_percentiles(queue: DataFrame) -> DataFrame:
+    """Per pool: tasks, finished waits, tasks still waiting, and the wait's percentiles in seconds.
+
+    ``queue`` has submit_time and start_time; a start before the submit time counts as a negative wait.
+    """
+    wait = F.col("start_time") - F.col("submit_time")
+    marks = F.percentile_approx("wait", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), 10_000)
+    return queue.select("gpu_type", "submit_time", "start_time", wait.alias("wait")).groupBy("gpu_type").agg(
+        F.count(F.lit(1)).alias("tasks"),
+        F.count("wait").alias("waits"),
+        F.count_if(F.col("submit_time").isNotNull() & F.col("start_time").isNull()).alias("still_waiting"),
+        F.max("wait").alias("longest"),
+        marks.alias("marks"),
+    ).select("gpu_type", "tasks", "waits", "still_waiting", "longest", *(F.get("marks", i).alias(p) for i, p in enumerate(("p50", "p90", "p99"))))

@@ -70,9 +70,9 @@ def tie_groups(events: DataFrame, bin_seconds: int = BIN_SECONDS, weight: str |
         F.when(F.col("kind") == "end", 0).otherwise(1).alias("kind_rank"),
         *(cents(_DELTA[m]).alias(f"c{m}") for m in _MEASURES),
     )
-    # One shuffle on (pool, second) serves both the grouping and the window.
+    # Identical events are counted before the shuffle, so a burst of them travels as one row per task.
     # Weighted events may cancel (a retracted event has weight -1).
-    groups = fixed.repartition("gpu_type", "time").groupBy(
+    groups = fixed.groupBy(
         "gpu_type", "bin_start", "time", "kind_rank", "cu", "cp", "cq"
     ).agg(count.alias("k")).where(F.col("k") > 0)
     before = (
@@ -178,28 +178,21 @@ def stats_from_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
-# Tie groups larger than this are expanded in chunks spread over tasks.
+# Tie groups are expanded in chunks of this many events, spread over tasks.
 EXPAND_CHUNK = 100_000
 
 
 def _expand(groups: DataFrame, chunk: int) -> DataFrame:
     """One row per event of each tie group, with ``i`` = 1..k.
 
-    Ordinary groups are exploded where they are; a group of more than
-    ``chunk`` identical events is first cut into chunks, which are
-    redistributed so that no task expands a huge group alone.
+    Groups are cut into chunks that are dealt out before they are expanded, so
+    no task expands a huge group alone.
     """
-    k = F.col("k")
-    small = groups.where(k <= chunk).select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), k)).alias("i"))
-    pieces = groups.where(k > chunk).select(
-        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((k - 1) / chunk).cast("bigint"))).alias("_c")
-    )
-    spread = pieces.repartition("gpu_type", "time", "_c")
+    pieces = groups.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("k") - 1) / chunk).cast("bigint"))).alias("_c"))
     first = F.col("_c") * chunk + 1
-    large = spread.select(
-        "*", F.explode(F.sequence(first, F.least(first + (chunk - 1), k))).alias("i")
+    return pieces.repartition("gpu_type", "time", "_c").select(
+        "*", F.explode(F.sequence(first, F.least(first + (chunk - 1), F.col("k")))).alias("i")
     ).drop("_c")
-    return small.unionByName(large)
 
 
 def pool_running_levels(events: DataFrame, bin_seconds: int = BIN_SECONDS, chunk: int = EXPAND_CHUNK) -> DataFrame:

@@ -8,16 +8,15 @@ the same half hour) needs no fit and is the yardstick for the models.
 
 from __future__ import annotations
 
+import logging
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcast.operators import cost, linear_quantile
-from fleetcast.operators.boosted_quantile import (
-    BoostingParams,
-    boosted_predictions,
-    boosted_predictions_grouped,
-)
+from fleetcast.operators.boosted_quantile import BoostingParams, boosted_predictions
 from fleetcast.plans.features import FEATURE_CTES, pipeline
 from fleetcast.session import checkpoint_root
 from fleetcast.sqltext import with_ctes
@@ -31,14 +30,7 @@ FIT_SCHEMA = T.StructType([
     T.StructField("iterations", T.IntegerType()),
 ])
 
-# Pools with at most this many rows are fitted one pool per task in a
-# single grouped pass; larger pools use the distributed fits, one Spark
-# aggregation per pass. A pool has one row per half hour of the trace.
-GROUPED_ROW_LIMIT = 2_000_000
-
-# Fitted results are reused by the queries that report on the same
-# backtest within one application, keyed by input folder and parameters.
-_RESULTS: dict[tuple, object] = {}
+log = logging.getLogger(__name__)
 
 
 def split(spark: SparkSession, root: str) -> DataFrame:
@@ -72,135 +64,136 @@ def persistence_shortage_window(spark: SparkSession, root: str) -> DataFrame:
     return cost.shortage_window(cost.persistence_scored(split(spark, root), prices))
 
 
-def _memo(spark: SparkSession, key: tuple, build):
-    full = (spark.sparkContext.applicationId, *key)
-    if full not in _RESULTS:
-        _RESULTS[full] = build()
-    return _RESULTS[full]
-
-
-def priced_split(spark: SparkSession, root: str) -> DataFrame:
-    """Split rows of priced pools, checkpointed: every model pass rereads them."""
-    def build():
-        checkpoint_root(spark)
-        return cost.priced(split(spark, root), cost.price_table(spark)).drop("price").checkpoint(eager=True)
-
-    return _memo(spark, ("priced_split", root), build)
-
-
-def _standardized(spark: SparkSession, root: str) -> DataFrame:
-    def build():
-        rows = priced_split(spark, root)
-        stats = cost.scaling_stats(rows, cost.price_table(spark))
-        return linear_quantile.standardize(rows, stats).checkpoint(eager=True)
-
-    return _memo(spark, ("standardized", root), build)
-
-
-def largest_pool(rows: DataFrame) -> int:
-    """Rows in the largest pool (0 when there are none)."""
-    top = rows.groupBy("gpu_type").count().agg(F.max("count")).collect()[0][0]
-    return int(top or 0)
+class Backtest:
+    """The forecasters of one table of split rows, each fitted once.
+
+    Results live as long as the object, so a new one always sees the current tables.
+    """
+
+    def __init__(self, split_rows: DataFrame, params: BoostingParams = BoostingParams()):
+        self.spark = split_rows.sparkSession
+        self.params = params
+        self.prices = cost.price_table(self.spark)
+        self._split = split_rows
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Split rows of priced pools, checkpointed: both models read them."""
+        checkpoint_root(self.spark)
+        return cost.priced(self._split, self.prices).drop("price").checkpoint(eager=True)
+
+    @cached_property
+    def standardized(self) -> DataFrame:
+        """The same rows with features scaled by their training mean and deviation."""
+        return linear_quantile.standardize(self.rows, cost.scaling_stats(self.rows, self.prices)).checkpoint(eager=True)
+
+    @cached_property
+    def linear_fits(self) -> list[dict]:
+        """One linear fit per pool with training rows."""
+        fits = [r.asDict() for r in linear_quantile.fit_linear_quantile(self.standardized.where(F.col("split") == "train")).collect()]
+        for fit in fits:
+            if not fit["converged"]:
+                log.warning("linear fit of pool %s stopped after %d passes without converging", fit["gpu_type"], fit["iterations"])
+        return fits
+
+    @cached_property
+    def linear_scored(self) -> DataFrame:
+        """All rows of fitted pools with the linear model's prediction."""
+        return linear_quantile.predict(self.standardized, self.linear_fits).select("gpu_type", "datetime", "split", "target", "prediction")
+
+    @cached_property
+    def boosted_scored(self) -> DataFrame:
+        """All rows of pools with training rows, with the boosted model's prediction."""
+        return boosted_predictions(self.rows, self.params).checkpoint(eager=True)
+
+    @cached_property
+    def test_rows(self) -> DataFrame:
+        """Test half hours with the actual peak and the forecast of each model."""
+        def scored(df: DataFrame, model: str) -> DataFrame:
+            return df.where(F.col("split") == "test").select(
+                "gpu_type", F.lit(model).alias("model"), "datetime", F.col("target").alias("actual"),
+                F.col("prediction").alias("forecast"),
+            )
+
+        return scored(self.linear_scored, "linear").unionByName(scored(self.boosted_scored, "boosted"))
+
+    def costs(self) -> DataFrame:
+        """Per priced pool and model: waste, shortage and cost on the test period, or why it was skipped."""
+        counts = self.rows.groupBy("gpu_type").agg(
+            F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("split") == "train", 1)).alias("n_train")
+        )
+        per_model = self.test_rows.groupBy("gpu_type", "model").agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.count(F.when(F.col("actual").isNull() | F.col("forecast").isNull(), 1)).alias("_missing"),
+            F.sum(cost_waste()).alias("_waste"),
+            F.sum(cost_shortage()).alias("_shortage"),
+        )
+        trained = counts.where(F.col("n_train") > 0).select(
+            "*", F.explode(F.array(F.lit("linear"), F.lit("boosted"))).alias("model")
+        )
+        ok_rows = trained.join(per_model, ["gpu_type", "model"], "left").join(F.broadcast(self.prices), "gpu_type")
+        ok = F.col("_missing") == 0
+        waste = F.when(ok, F.col("_waste"))
+        short = F.when(ok, F.col("_shortage"))
+        costed = ok_rows.select(
+            "gpu_type", "model", F.lit("ok").alias("status"), "price",
+            F.col("n_train").cast("bigint").alias("n_train"),
+            F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
+            waste.alias("waste"), short.alias("shortage"),
+            (F.col("price") * (waste + F.lit(cost.shortage_penalty()) * short)).alias("cost"),
+        )
+        skipped = self.prices.join(counts, "gpu_type", "left").where(
+            F.col("n_train").isNull() | (F.col("n_train") == 0)
+        ).select(
+            "gpu_type", F.lit(None).cast("string").alias("model"),
+            F.when(F.col("rows").isNull(), F.lit("no_rows")).otherwise(F.lit("no_training_rows")).alias("status"),
+            "price",
+            F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"),
+            (F.coalesce("rows", F.lit(0)) - F.coalesce("n_train", F.lit(0))).cast("bigint").alias("n_test"),
+            F.lit(None).cast("double").alias("waste"), F.lit(None).cast("double").alias("shortage"),
+            F.lit(None).cast("double").alias("cost"),
+        )
+        return costed.unionByName(skipped)
 
+    def residuals(self) -> DataFrame:
+        """Signed error and pinball loss of each test half hour and model; positive errors are shortages."""
+        error = F.col("actual") - F.col("forecast")
+        return self.test_rows.select("*", error.alias("error"), linear_quantile.pinball(error, cost.QUANTILE).alias("pinball"))
 
-def linear_fits(spark: SparkSession, root: str) -> list[dict]:
-    def build():
-        train = _standardized(spark, root).where(F.col("split") == "train")
-        if largest_pool(train) <= GROUPED_ROW_LIMIT:
-            # One row per pool comes back.
-            return [r.asDict() for r in linear_quantile.fit_linear_quantile_grouped(train).collect()]
-        return linear_quantile.fit_linear_quantile(train)
 
-    return _memo(spark, ("linear_fits", root), build)
+def backtest(spark: SparkSession, root: str) -> Backtest:
+    """The forecasters on the feature table of ``root``."""
+    return Backtest(split(spark, root))
 
 
 def linear_quantile_fit(spark: SparkSession, root: str) -> DataFrame:
     """Per priced pool: the linear 0.95-quantile fit on standardised features and its training loss."""
-    return spark.createDataFrame(linear_fits(spark, root), FIT_SCHEMA)
-
-
-def linear_scored(spark: SparkSession, root: str) -> DataFrame:
-    """All split rows of fitted pools with the linear model's prediction."""
-    fits = linear_fits(spark, root)
-    rows = _standardized(spark, root)
-    return linear_quantile.predict(rows, fits).select("gpu_type", "datetime", "split", "target", "prediction")
+    fits = backtest(spark, root).linear_fits
+    return spark.createDataFrame([{k: f[k] for k in FIT_SCHEMA.fieldNames()} for f in fits], FIT_SCHEMA)
 
 
 def linear_quantile_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Test half hours of each fitted priced pool with the linear model's forecast."""
-    return linear_scored(spark, root).where(F.col("split") == "test").select(
+    return backtest(spark, root).linear_scored.where(F.col("split") == "test").select(
         "gpu_type", "datetime", F.col("target").alias("actual"), "prediction"
     )
 
 
-def boosted_scored(spark: SparkSession, root: str, params: BoostingParams = BoostingParams()) -> DataFrame:
-    """All split rows of priced pools with training rows, with the boosted model's prediction."""
-    def build():
-        rows = priced_split(spark, root)
-        if largest_pool(rows) <= GROUPED_ROW_LIMIT:
-            return boosted_predictions_grouped(rows, params).checkpoint(eager=True)
-        return boosted_predictions(rows, params)
-
-    return _memo(spark, ("boosted", root, params), build)
-
-
 def boosted_quantile_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Test half hours of each priced pool with the forecast of 200 boosted trees."""
-    return boosted_scored(spark, root).where(F.col("split") == "test").select(
+    return backtest(spark, root).boosted_scored.where(F.col("split") == "test").select(
         "gpu_type", "datetime", F.col("target").alias("actual"), "prediction"
     )
 
 
-def _model_test_rows(spark: SparkSession, root: str) -> DataFrame:
-    def scored(df: DataFrame, model: str) -> DataFrame:
-        return df.where(F.col("split") == "test").select(
-            "gpu_type", F.lit(model).alias("model"), "datetime", F.col("target").alias("actual"),
-            F.col("prediction").alias("forecast"),
-        )
-
-    return scored(linear_scored(spark, root), "linear").unionByName(scored(boosted_scored(spark, root), "boosted"))
-
-
 def quantile_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Per priced pool and model: waste, shortage and cost on the test period, or why it was skipped."""
-    prices = cost.price_table(spark)
-    rows = priced_split(spark, root)
-    counts = rows.groupBy("gpu_type").agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("split") == "train", 1)).alias("n_train")
-    )
-    scored = _model_test_rows(spark, root)
-    per_model = scored.groupBy("gpu_type", "model").agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.count(F.when(F.col("actual").isNull() | F.col("forecast").isNull(), 1)).alias("_missing"),
-        F.sum(cost_waste()).alias("_waste"),
-        F.sum(cost_shortage()).alias("_shortage"),
-    )
-    trained = counts.where(F.col("n_train") > 0).select(
-        "*", F.explode(F.array(F.lit("linear"), F.lit("boosted"))).alias("model")
-    )
-    ok_rows = trained.join(per_model, ["gpu_type", "model"], "left").join(F.broadcast(prices), "gpu_type")
-    ok = F.col("_missing") == 0
-    waste = F.when(ok, F.col("_waste"))
-    short = F.when(ok, F.col("_shortage"))
-    costed = ok_rows.select(
-        "gpu_type", "model", F.lit("ok").alias("status"), "price",
-        F.col("n_train").cast("bigint").alias("n_train"),
-        F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
-        waste.alias("waste"), short.alias("shortage"),
-        (F.col("price") * (waste + F.lit(cost.shortage_penalty()) * short)).alias("cost"),
-    )
-    skipped = prices.join(counts, "gpu_type", "left").where(
-        F.col("n_train").isNull() | (F.col("n_train") == 0)
-    ).select(
-        "gpu_type", F.lit(None).cast("string").alias("model"),
-        F.when(F.col("rows").isNull(), F.lit("no_rows")).otherwise(F.lit("no_training_rows")).alias("status"),
-        "price",
-        F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"),
-        (F.coalesce("rows", F.lit(0)) - F.coalesce("n_train", F.lit(0))).cast("bigint").alias("n_test"),
-        F.lit(None).cast("double").alias("waste"), F.lit(None).cast("double").alias("shortage"),
-        F.lit(None).cast("double").alias("cost"),
-    )
-    return costed.unionByName(skipped)
+    return backtest(spark, root).costs()
+
+
+def pool_forecast_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Signed forecast error and pinball loss per pool, model and test half hour."""
+    return backtest(spark, root).residuals()
 
 
 def cost_waste():
@@ -213,7 +206,7 @@ def cost_shortage():
 
 def model_shortage_window(spark: SparkSession, root: str) -> DataFrame:
     """Latest 240 test half hours per priced pool and model, with the shortfall flag."""
-    return cost.shortage_window(_model_test_rows(spark, root), group=["model"]).drop("shortfall_gpus")
+    return cost.shortage_window(backtest(spark, root).test_rows, group=["model"]).drop("shortfall_gpus")
 
 
 def fleet_forecast_cost(spark: SparkSession, root: str) -> DataFrame:

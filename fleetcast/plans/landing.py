@@ -3,7 +3,7 @@
 ``land_archives`` is the batch job: it unpacks every archive once (the
 unpacked lines are checkpointed, so the five tables, the quarantine and the
 report all read them without decompressing again), writes each raw table
-as Parquet unless it has already been landed, quarantines rejected lines
+as Parquet, skips archives that were landed before, quarantines rejected lines
 with their path and line number, and reports per archive what was read,
 kept and rejected. An unreadable archive is reported and skipped; a failure
 while writing one table is reported and does not stop the others.
@@ -12,13 +12,12 @@ while writing one table is reported and does not stop the others.
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.session import checkpoint_root, scratch_path
-from fleetcast.streaming.store import latest_attempt, new_attempt
+from fleetcast.streaming.store import completed_attempts, new_attempt
 from fleetcast.sources import archives as arc
 from fleetcast.sources.trace_tables import LANDED_NAMES, TABLE_COLUMNS
 
@@ -49,17 +48,14 @@ def parsed_table(lines: DataFrame, table: str) -> DataFrame:
 
 
 def all_rejected(lines: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, [arc.rejected_rows(classified_lines(lines, t), t) for t in RAW_TABLES])
+    return arc.rejected_rows(arc.classify_all(lines))
 
 
 def landing_report(unpacked_rows: DataFrame) -> DataFrame:
     """Per archive: table_name, lines, parsed_rows, rejected_rows and status."""
-    lines = arc.member_lines(unpacked_rows)
-    accepted = reduce(DataFrame.unionByName, [
-        classified_lines(lines, t).where(F.col("reason").isNull()).select("path") for t in RAW_TABLES
-    ]).groupBy("path").agg(F.count(F.lit(1)).alias("parsed_rows"))
-    summaries = arc.archive_summaries(unpacked_rows)
-    report = summaries.join(accepted, "path", "left")
+    lines = arc.classify_all(arc.member_lines(unpacked_rows))
+    accepted = lines.where(F.col("reason").isNull()).groupBy("path").agg(F.count(F.lit(1)).alias("parsed_rows"))
+    report = arc.archive_summaries(unpacked_rows).join(accepted, "path", "left")
     landed = F.col("status") == "landed"
     parsed = F.when(landed, F.coalesce(F.col("parsed_rows"), F.lit(0)))
     return report.select(
@@ -73,43 +69,54 @@ def landing_report(unpacked_rows: DataFrame) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """A table written by ``land_archives`` under ``out`` (its latest completed attempt)."""
-    path = latest_attempt(spark, f"{out}/{name}")
-    if path is None:
+    """A table written by ``land_archives`` under ``out``: the rows of every completed delivery.
+
+    A delivery is complete once its report is written, which happens last.
+    """
+    reported = set(completed_attempts(spark, f"{out}/landing_report"))
+    paths = [f"{out}/{name}/{attempt}" for attempt in completed_attempts(spark, f"{out}/{name}") if attempt in reported]
+    if not paths:
         raise FileNotFoundError(f"{out}/{name} has not been landed")
-    return spark.read.parquet(path)
+    return spark.read.parquet(*paths)
 
 
 def land_archives(spark: SparkSession, archives: DataFrame, out: str) -> tuple[DataFrame, dict[str, str]]:
-    """Land every archive under ``out``: five typed tables, ``rejected_lines`` and ``landing_report``.
+    """Land a delivery of archives under ``out``: five typed tables, ``rejected_lines`` and ``landing_report``.
 
-    Each table is written into a new attempt folder; a table with a
-    completed attempt counts as landed and is skipped, and nothing already
-    written is removed (read tables back with ``read_landed``). Returns the
-    report and the outcome per table: ``landed``, ``already_landed`` or
-    ``failed: <error>``.
+    Archives are known by their path. Those that an earlier delivery landed are skipped,
+    and the rest are appended; nothing already written is changed. Archives whose table
+    could not be written are reported as ``failed`` and land with the next delivery.
+    Returns the report on the given archives, and the outcome per table: ``landed``,
+    ``already_landed`` when nothing was new, or ``failed: <error>``.
     """
     checkpoint_root(spark)
+    earlier = None
+    if completed_attempts(spark, f"{out}/landing_report"):
+        earlier = read_landed(spark, out, "landing_report").where(F.col("status") == "landed").join(archives.select("path").distinct(), "path", "left_semi")
+        archives = archives.join(earlier.select("path"), "path", "left_anti")
     rows = arc.unpack_archives(archives).checkpoint(eager=True)
     lines = arc.member_lines(rows)
-    outcome = {}
+    new_tables = {r["table_name"] for r in arc.archive_summaries(rows).select("table_name").distinct().collect()}
+    delivery, outcome = new_attempt(), {}
     for table in RAW_TABLES:
         target = f"{out}/{LANDED_NAMES[table]}"
-        if latest_attempt(spark, target) is not None:
+        if table not in new_tables and completed_attempts(spark, target):
             outcome[table] = "already_landed"
             continue
         try:
-            parsed_table(lines, table).write.mode("errorifexists").parquet(f"{target}/{new_attempt()}")
+            parsed_table(lines, table).write.mode("errorifexists").parquet(f"{target}/{delivery}")
             outcome[table] = "landed"
         except Exception as err:  # one table's failure must not stop the others
             log.error("landing %s failed: %s", table, err)
             outcome[table] = f"failed: {type(err).__name__}"
-    all_rejected(lines).write.mode("errorifexists").parquet(f"{out}/rejected_lines/{new_attempt()}")
-    landing_report(rows).write.mode("errorifexists").parquet(f"{out}/landing_report/{new_attempt()}")
-    report = read_landed(spark, out, "landing_report")
+    all_rejected(lines).write.mode("errorifexists").parquet(f"{out}/rejected_lines/{delivery}")
+    failed = F.col("table_name").isin(*(t for t, result in outcome.items() if result.startswith("failed")))
+    report = landing_report(rows).withColumn("status", F.when(failed, F.lit("failed")).otherwise(F.col("status")))
+    report.write.mode("errorifexists").parquet(f"{out}/landing_report/{delivery}")
+    report = spark.read.parquet(f"{out}/landing_report/{delivery}")
     for path in report.where(F.col("status") == "unreadable").select("path").toLocalIterator():
         log.warning("unreadable archive: %s", path["path"])
-    return report, outcome
+    return report if earlier is None else earlier.unionByName(report), outcome
 
 
 # Query functions.

@@ -103,6 +103,11 @@ def approx_worker_util_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.approx_percentiles(pipeline(spark, root).workers, "util")
 
 
+def queue_wait_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How long GPU tasks wait between submission and start, per pool."""
+    return diagnostics.queue_wait_percentiles(pipeline(spark, root).queue)
+
+
 def approx_level_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50, p90, p99 and exact maximum of the running GPU use level per pool."""
     return diagnostics.approx_percentiles(pipeline(spark, root).running_levels, "gpu_util", with_max=True)

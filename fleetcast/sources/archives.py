@@ -13,6 +13,7 @@ casting to the declared schema are Spark column expressions.
 
 from __future__ import annotations
 
+import gzip
 import io
 import posixpath
 import sys
@@ -33,9 +34,10 @@ NULL_TOKENS = ["", "NA", "NaN", "nan", "null", "None", "N/A"]
 # A numeric field must be a plain decimal number.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# A comma separates fields unless it sits inside double quotes, i.e. unless
-# an odd number of quotes follows it on the line.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: either wrapped in double quotes, with doubled
+# quotes inside, or anything up to the next comma. Matching never backtracks into
+# a field, so its cost grows with the length of the line.
+FIELD_PATTERN = ',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 UNPACKED_SCHEMA = pa.schema([
     ("path", pa.string()),
@@ -64,17 +66,23 @@ def _member_lines(fileobj) -> Iterator[str]:
         yield raw.decode("utf-8")
 
 
-def _open(content: bytes):
-    return tarfile.open(fileobj=io.BytesIO(content), mode="r|gz")
+def _members(content: bytes) -> Iterator[tuple[str, io.BufferedIOBase]]:
+    """Name and content of each file in an archive; raises when any part of the archive is damaged."""
+    with gzip.GzipFile(fileobj=io.BytesIO(content)) as unzipped:
+        with tarfile.open(fileobj=unzipped, mode="r|") as tar:
+            for member in tar:
+                if member.isfile():
+                    yield member.name, tar.extractfile(member)
+        # The checksum and length stand at the end, which the tar reader does not reach.
+        while unzipped.read(1 << 20):
+            pass
 
 
 def _count_members(content: bytes) -> list[tuple[str, int]]:
-    """Member names and line counts; raises when the archive cannot be read to the end."""
-    counts = []
-    with _open(content) as tar:
-        for member in tar:
-            if member.isfile():
-                counts.append((member.name, sum(1 for _ in _member_lines(tar.extractfile(member)))))
+    """Member names and line counts; raises when the archive is damaged or holds no file."""
+    counts = [(name, sum(1 for _ in _member_lines(file))) for name, file in _members(content)]
+    if not counts:
+        raise ValueError("archive has no member")
     return counts
 
 
@@ -88,13 +96,9 @@ def _unpack_one(path: str, content: bytes | None) -> Iterator[dict]:
         return
     for name, n in counts:
         yield {"path": path, "member": name, "line_no": None, "line": None, "lines": n, "status": "landed"}
-    with _open(content) as tar:
-        for member in tar:
-            if not member.isfile():
-                continue
-            for no, line in enumerate(_member_lines(tar.extractfile(member)), start=1):
-                yield {"path": path, "member": member.name, "line_no": no, "line": line, "lines": None,
-                       "status": None}
+    for name, file in _members(content):
+        for no, line in enumerate(_member_lines(file), start=1):
+            yield {"path": path, "member": name, "line_no": no, "line": line, "lines": None, "status": None}
 
 
 def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +153,7 @@ def table_of_member(member: Column) -> Column:
 def split_fields(lines: DataFrame) -> DataFrame:
     """Adds ``fields``: the line split on unquoted commas, quotes removed."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    raw = F.split(text, FIELD_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(1))
     fields = F.transform(raw, _unquote)
     return lines.select("*", fields.alias("fields"))
 
@@ -165,25 +169,30 @@ def _is_null_token(c: Column) -> Column:
     return c.isin(*NULL_TOKENS)
 
 
+def _reason(table: str) -> Column:
+    """Why the ``fields`` of a line do not fit a raw table: ``field_count``, ``bad_number``, or NULL."""
+    spec = TABLE_COLUMNS[table]
+    bad_number = F.lit(False)
+    for i, (_, kind) in enumerate(spec):
+        if kind == "double":
+            v = F.get("fields", i)
+            bad_number = bad_number | ~(_is_null_token(v) | v.rlike(DECIMAL_PATTERN))
+    return F.when(F.size("fields") != len(spec), F.lit("field_count")).when(bad_number, F.lit("bad_number"))
+
+
 def classify(lines: DataFrame, table: str) -> DataFrame:
     """Split and check the lines of one raw table's members.
 
     Adds ``fields`` and ``reason``: NULL for an accepted line, else
     ``field_count`` or ``bad_number``.
     """
-    spec = TABLE_COLUMNS[table]
-    split = split_fields(lines)
-    fields = F.col("fields")
-    bad_number = F.lit(False)
-    for i, (_, kind) in enumerate(spec):
-        if kind == "double":
-            v = F.get(fields, i)
-            bad_number = bad_number | ~(_is_null_token(v) | v.rlike(DECIMAL_PATTERN))
-    reason = (
-        F.when(F.size(fields) != len(spec), F.lit("field_count"))
-        .when(bad_number, F.lit("bad_number"))
-    )
-    return split.select("*", reason.alias("reason"))
+    return split_fields(lines).select("*", _reason(table).alias("reason"))
+
+
+def classify_all(lines: DataFrame) -> DataFrame:
+    """The lines of every raw table's members, split and checked in one pass, with their ``table_name``."""
+    named = split_fields(lines.withColumn("table_name", table_of_member(F.col("member"))).where(F.col("table_name").isin(*TABLE_COLUMNS)))
+    return named.select("*", F.coalesce(*(F.when(F.col("table_name") == t, _reason(t)) for t in TABLE_COLUMNS)).alias("reason"))
 
 
 def typed_rows(classified: DataFrame, table: str) -> DataFrame:
@@ -198,10 +207,11 @@ def typed_rows(classified: DataFrame, table: str) -> DataFrame:
     )
 
 
-def rejected_rows(classified: DataFrame, table: str) -> DataFrame:
-    """Rejected lines: path, table_name, line_no, reason, line."""
+def rejected_rows(classified: DataFrame, table: str | None = None) -> DataFrame:
+    """Rejected lines: path, table_name, line_no, reason, line. ``table`` names the table where no column does."""
+    name = F.lit(table) if table else F.col("table_name")
     return classified.where(F.col("reason").isNotNull()).select(
-        "path", F.lit(table).alias("table_name"), F.col("line_no").cast("bigint").alias("line_no"), "reason", "line"
+        "path", name.alias("table_name"), F.col("line_no").cast("bigint").alias("line_no"), "reason", "line"
     )
 
 

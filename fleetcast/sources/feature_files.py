@@ -10,6 +10,7 @@ read back with the declared schema, so nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcast.functions.calendar import CLUSTER_TZ
@@ -30,24 +31,31 @@ FEATURE_SCHEMA = T.StructType([
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
 
+# Pool names are kept as they are: spaces around them, and an empty name apart from a missing one.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
+
 
 def write_features_csv(features: DataFrame, path: str, tz: str = CLUSTER_TZ) -> None:
     """Headered CSV, replacing earlier output; times in ``tz`` with their offset."""
     (features.select(*FEATURE_SCHEMA.fieldNames()).write.mode("overwrite")
-     .option("header", True).option("timestampFormat", TIMESTAMP_FORMAT).option("timeZone", tz)
+     .option("header", True).options(**EXACT_TEXT).option("timestampFormat", TIMESTAMP_FORMAT).option("timeZone", tz)
      .csv(path))
 
 
 def read_features_csv(spark: SparkSession, path: str, tz: str = CLUSTER_TZ) -> DataFrame:
     """The CSV form read back with the declared schema."""
-    return (spark.read.schema(FEATURE_SCHEMA).option("header", True)
+    return (spark.read.schema(FEATURE_SCHEMA).option("header", True).options(**EXACT_TEXT)
             .option("timestampFormat", TIMESTAMP_FORMAT).option("timeZone", tz).option("mode", "FAILFAST")
             .csv(path))
 
 
 def write_features_parquet(features: DataFrame, path: str) -> None:
-    """Parquet partitioned by ``gpu_type``, replacing earlier output."""
-    features.select(*FEATURE_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("gpu_type").parquet(path)
+    """Parquet with one folder per pool, replacing earlier output.
+
+    Folder names cannot hold an empty pool name, so the name also stays in the files.
+    """
+    rows = features.select(*FEATURE_SCHEMA.fieldNames(), F.concat(F.lit("pool-"), F.coalesce("gpu_type", F.lit(""))).alias("pool"))
+    rows.write.mode("overwrite").partitionBy("pool").parquet(path)
 
 
 def read_features_parquet(spark: SparkSession, path: str) -> DataFrame:

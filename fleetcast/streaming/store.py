@@ -24,13 +24,16 @@ def new_attempt() -> str:
     return f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def completed_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the completed attempt folders under ``folder``, the oldest first."""
+    names = sorted(n for n in list_children(spark, folder) if n.startswith("attempt="))
+    return [name for name in names if path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+
+
 def latest_attempt(spark: SparkSession, folder: str) -> str | None:
     """The newest completed attempt folder under ``folder``, or None."""
-    names = sorted(n for n in list_children(spark, folder) if n.startswith("attempt="))
-    for name in reversed(names):
-        if path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            return f"{folder}/{name}"
-    return None
+    names = completed_attempts(spark, folder)
+    return f"{folder}/{names[-1]}" if names else None
 
 
 class BatchStore:
@@ -80,14 +83,9 @@ class BatchStore:
         if not chosen:
             empty = self.spark.createDataFrame([], self.schema)
             return empty.withColumn("batch", F.lit(None).cast("bigint")) if with_batch else empty
-        parts = []
-        for batch_id, path in chosen.items():
-            df = self.spark.read.schema(self.schema).option("basePath", path).parquet(path).select(*fields)
-            parts.append(df.withColumn("batch", F.lit(batch_id).cast("bigint")) if with_batch else df)
-        out = parts[0]
-        for df in parts[1:]:
-            out = out.unionByName(df)
-        return out
+        # One scan over all batches, so the plan does not grow with their number.
+        df = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*chosen.values())
+        return df.select(*fields, *([F.col("batch").cast("bigint").alias("batch")] if with_batch else []))
 
 
 class LatestSnapshot:

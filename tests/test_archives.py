@@ -129,6 +129,52 @@ def test_landing_job_lands_each_table_once(spark):
     assert {r.reason for r in rejected.collect()} == {"field_count", "bad_number"}
 
 
+def _archive(lines: bytes, name: str = "job_table.csv") -> bytes:
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w:gz") as tar:
+        member = tarfile.TarInfo(name)
+        member.size = len(lines)
+        tar.addfile(member, io.BytesIO(lines))
+    return packed.getvalue()
+
+
+def _made_up_jobs(first: int, count: int) -> bytes:
+    # Made-up job lines.
+    return b"".join(b"j%d,i%d,u%d,Failed,1,2\n" % (i, i, i * 7919) for i in range(first, first + count))
+
+
+def test_damaged_and_empty_archives_are_unreadable(spark):
+    whole = _archive(_made_up_jobs(0, 3000))
+    flipped = bytearray(whole)
+    flipped[len(whole) // 2] ^= 1
+    empty = io.BytesIO()
+    tarfile.open(fileobj=empty, mode="w:gz").close()
+    archives = [("whole", whole), ("flipped", bytes(flipped)), ("short", whole[:-1]), ("empty", empty.getvalue())]
+    df = spark.createDataFrame(archives, "path string, content binary")
+    report = {r.path: (r.status, r.lines) for r in landing.landing_report(arc.unpack_archives(df)).collect()}
+    assert report == {"whole": ("landed", 3000), "flipped": ("unreadable", None), "short": ("unreadable", None), "empty": ("unreadable", None)}
+
+
+def test_quotes_inside_fields(spark):
+    # Made-up lines: a stray quote, doubled quotes, and very many quotes.
+    lines = ['j1,i1,u"1,Failed,1,2', 'j2,"i,""2""",u,Failed,1,2', 'j3,"' + '""' * 50_000 + '",u,Failed,1,2']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    fields = [r.fields for r in arc.split_fields(df).collect()]
+    assert [len(f) for f in fields] == [6, 6, 6]
+    assert fields[0][2] == 'u"1' and fields[1][1] == 'i,"2"' and fields[2][1] == '"' * 50_000
+
+
+def test_later_deliveries_are_appended(spark):
+    out = scratch_path(spark, "landing-test")
+    one = spark.createDataFrame([("a", _archive(_made_up_jobs(0, 5)))], "path string, content binary")
+    two = spark.createDataFrame([("b", _archive(_made_up_jobs(5, 3)))], "path string, content binary")
+    landing.land_archives(spark, one, out)
+    report, outcome = landing.land_archives(spark, one.unionByName(two), out)
+    assert outcome["job_table"] == "landed"
+    assert sorted((r.path, r.parsed_rows) for r in report.collect()) == [("a", 5), ("b", 3)]
+    assert landing.read_landed(spark, out, "trace_jobs").count() == 8
+
+
 def test_plain_csv_files_use_the_same_rules(spark, tmp_path):
     from fleetcast.sources.csv_files import read_trace_csv, rejected_csv_lines
 

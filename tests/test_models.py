@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.operators import linear_quantile
-from fleetcast.operators.boosted_quantile import BoostingParams, boosted_predictions, boosted_predictions_grouped
+from fleetcast.operators.boosted_quantile import BoostingParams, boosted_predictions
 
 Q = 0.95
 
@@ -41,11 +41,12 @@ def table(spark, pool, x, y, split=None):
 
 def test_intercept_only_fit(spark):
     df, _ = table(spark, "P", np.zeros((10, 0)), np.arange(1, 11, dtype=float))
-    for fits in (linear_quantile.fit_linear_quantile(df, features=[]),
-                 [r.asDict() for r in linear_quantile.fit_linear_quantile_grouped(df, features=[]).collect()]):
-        (fit,) = fits
-        assert fit["intercept"] == pytest.approx(10.0, abs=1e-3)
-        assert fit["train_loss"] == pytest.approx(2.25, rel=1e-3)
+    (fit,) = linear_quantile.fit_linear_quantile(df, features=[]).collect()
+    assert fit.intercept == pytest.approx(10.0, abs=1e-3)
+    assert fit.train_loss == pytest.approx(2.25, rel=1e-3)
+    assert fit.converged
+    (short,) = linear_quantile.fit_linear_quantile(df, features=[], max_iter=1).collect()
+    assert not short.converged
 
 
 def test_fit_reaches_the_enumerated_optimum(spark):
@@ -54,11 +55,9 @@ def test_fit_reaches_the_enumerated_optimum(spark):
     y = 1.5 + 2.0 * x[:, 0] - 0.5 * x[:, 1] + rng.exponential(size=24)
     best = exact_minimum(x, y)
     df, names = table(spark, "P", x, y)
-    (grouped,) = linear_quantile.fit_linear_quantile_grouped(df, features=names).collect()
-    (passes,) = linear_quantile.fit_linear_quantile(df, features=names, max_iter=60)
-    for loss in (grouped.train_loss, passes["train_loss"]):
-        assert best <= loss + 1e-9
-        assert loss <= best * 1.01
+    (fit,) = linear_quantile.fit_linear_quantile(df, features=names).collect()
+    assert best <= fit.train_loss + 1e-9
+    assert fit.train_loss <= best * 1.01
 
 
 def test_all_pools_are_fitted_together_and_cover_the_quantile(spark):
@@ -69,7 +68,7 @@ def test_all_pools_are_fitted_together_and_cover_the_quantile(spark):
         y = slope * x[:, 0] + rng.normal(size=400)
         frames.append(table(spark, pool, x, y)[0])
     df = frames[0].unionByName(frames[1])
-    fits = {r.gpu_type: r for r in linear_quantile.fit_linear_quantile_grouped(df, features=["f0"]).collect()}
+    fits = {r.gpu_type: r for r in linear_quantile.fit_linear_quantile(df, features=["f0"]).collect()}
     assert set(fits) == {"A", "B"}
     scored = linear_quantile.predict(df, [r.asDict() for r in fits.values()], features=["f0"])
     cover = {r.gpu_type: r.c for r in scored.groupBy("gpu_type").agg(
@@ -87,32 +86,17 @@ def _step_signal(n=600, seed=11):
     return x, y, split
 
 
-@pytest.mark.parametrize("fit", ["grouped", "passes"])
-def test_boosting_beats_a_constant_quantile_on_a_step(spark, fit):
+def test_boosting_beats_a_constant_quantile_on_a_step(spark):
     x, y, split = _step_signal()
     df, names = table(spark, "P", x, y, split)
     df = df.select("gpu_type", "datetime", "split", *[F.col(n).alias(f) for n, f in zip(names, _features())],
                    "target")
-    params = BoostingParams(trees=40 if fit == "grouped" else 8, depth=2, rate=0.3)
-    out = (boosted_predictions_grouped(df, params) if fit == "grouped" else boosted_predictions(df, params)).toPandas()
+    out = boosted_predictions(df, BoostingParams(trees=40, depth=2, rate=0.3)).toPandas()
     test = out[out.split == "test"]
     train = out[out.split == "train"]
     constant = np.quantile(train.target, Q)
     assert pinball(test.target - test.prediction) < pinball(test.target - constant)
-    if fit == "grouped":
-        assert 0.9 <= float(np.mean(train.target <= train.prediction)) <= 0.99
-
-
-def test_grouped_and_distributed_boosting_agree_on_a_stump(spark):
-    x, y, split = _step_signal(n=200)
-    df, names = table(spark, "P", x, y, split)
-    df = df.select("gpu_type", "datetime", "split", *[F.col(n).alias(f) for n, f in zip(names, _features())],
-                   "target")
-    params = BoostingParams(trees=1, depth=1, rate=1.0)
-    a = boosted_predictions_grouped(df, params).toPandas().sort_values("datetime")
-    b = boosted_predictions(df, params).toPandas().sort_values("datetime")
-    # One split on the step: both send the same rows left and right.
-    assert ((a.prediction.to_numpy() > 6) == (b.prediction.to_numpy() > 6)).all()
+    assert 0.9 <= float(np.mean(train.target <= train.prediction)) <= 0.99
 
 
 def _features():
@@ -146,8 +130,9 @@ def test_linear_fits_on_the_trace_are_within_one_percent_of_the_minimum(spark):
     from helpers import data_root
 
     root = data_root("sf0.01")
-    fits = {f["gpu_type"]: f for f in backtest.linear_fits(spark, root)}
-    train = backtest._standardized(spark, root).where("split = 'train'").toPandas()
+    run = backtest.backtest(spark, root)
+    fits = {f["gpu_type"]: f for f in run.linear_fits}
+    train = run.standardized.where("split = 'train'").toPandas()
     assert set(fits) == set(train.gpu_type)
     for pool, rows in train.groupby("gpu_type"):
         design = np.column_stack([np.ones(len(rows)), rows[FEATURES].to_numpy(float)])
