@@ -16,7 +16,7 @@ from fleetcast.llm.minhash_join import drop_near_duplicates
 from fleetcast.llm.queries import table, tokenizer_json, toxicity_model
 from fleetcast.llm.site_lines import drop_site_lines
 from fleetcast.llm.toxicity import TOXIC_FROM, score_toxicity
-from fleetcast.llm.tree_bpe import decode_tokens, encode_texts
+from fleetcast.llm.tree_bpe import encode_texts
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,9 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    spec = tokenizer_json()
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), spec).drop("text")
-    return decode_tokens(encoded, spec).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), tokenizer_json(), decoded="decoded").drop("text")
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 STAGES = [

@@ -22,7 +22,7 @@ from fleetcast.llm.passage_dedup import cut_repeated_passages
 from fleetcast.llm.quality_fences import judge_quality
 from fleetcast.llm.site_lines import drop_site_lines
 from fleetcast.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, score_toxicity
-from fleetcast.llm.tree_bpe import decode_tokens, encode_texts
+from fleetcast.llm.tree_bpe import encode_texts
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -70,8 +70,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document, with digests of its token ids and of the decoded text."""
-    spec = tokenizer_json()
-    rows = decode_tokens(encode_texts(table(spark, root, "documents").select("doc_id", "text"), spec), spec)
+    rows = encode_texts(table(spark, root, "documents").select("doc_id", "text"), tokenizer_json(), decoded="decoded")
     n_tokens = (F.octet_length("token_ids") / 4).cast("long")
     return rows.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

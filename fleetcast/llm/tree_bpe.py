@@ -18,6 +18,7 @@ A null text is encoded as an empty one. Repeated rows are encoded alike.
 
 from __future__ import annotations
 
+import os
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -45,6 +46,8 @@ _SPACE = re.compile("[ \t\n\r]+")
 @lru_cache(maxsize=2)
 def load_tokenizer(spec: str) -> Tokenizer:
     """The tokenizer of a JSON text, without truncation and padding."""
+    # Spark runs one task per core; threads inside a task would only add memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -70,6 +73,9 @@ class WordEncoder:
                 known[word] = np.array(coded.ids, dtype="<u4").tobytes()
         return [np.frombuffer(b"".join([known[word] for word in words]), dtype="<u4") for words in split]
 
+    def decode(self, ids: np.ndarray) -> str:
+        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
 
 class Encoded:
     """Tokens of a stretch of text: ids, and the first and end character of each."""
@@ -167,25 +173,28 @@ def halves(start: int, end: int, most: int) -> list[int]:
     return halves(start, middle, most) + halves(middle, end, most)
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", long_text: int = LONG_TEXT) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", long_text: int = LONG_TEXT, decoded: str | None = None) -> DataFrame:
     """All columns of ``docs`` and ``token_ids``: the ids of the whole text as little-endian 32-bit integers.
 
-    ``tokenizer_json`` is the content of a tokenizer file.
+    ``tokenizer_json`` is the content of a tokenizer file. ``decoded`` names one more column for
+    the text that the ids stand for; it comes from the same pass.
     """
     rows, names = shield(docs)
     body = F.col(names[text])
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
     def encode_short(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(tokenizer_json)
         for batch in batches:
-            out: list[bytes] = []
+            # Results leave in small batches, so that only the texts of one are held.
             for i in range(0, len(batch), 200):
-                out += [ids.tobytes() for ids in encoder.encode([t or "" for t in batch.slice(i, 200).to_pylist()])]
-            yield pa.array(out, pa.binary())
+                ids = encoder.encode([t or "" for t in batch.slice(i, 200).to_pylist()])
+                back = [encoder.decode(x) if decoded else None for x in ids]
+                yield pa.StructArray.from_arrays([pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(back, pa.string())], ["ids", "decoded"])
 
     is_long = F.coalesce(F.char_length(body) > long_text, F.lit(False))
-    short = rows.where(~is_long).select(*unshield(names), encode_short(body).alias("token_ids"))
+    short = rows.where(~is_long).withColumn("_coded", encode_short(body))
+    short = short.select(*unshield(names), F.col("_coded.ids").alias("token_ids"), *([F.col("_coded.decoded").alias(decoded)] if decoded else []))
     long_rows = rows.where(is_long)
     if long_rows.isEmpty():
         return short
@@ -214,16 +223,18 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", long_
     pieces = long_rows.select("_row", body).mapInArrow(cut, "_row long, _at long, _piece string")
     coded = pieces.repartition("_row", "_at").mapInArrow(encode_pieces, "_row long, _at long, _piece string, _ids binary, _starts binary, _ends binary")
     joined = coded.groupBy("_row").applyInPandas(join_row, "_row long, token_ids binary")
-    return short.unionByName(long_rows.join(joined, "_row").select(*unshield(names), "token_ids"))
+    whole = long_rows.join(joined, "_row").select(*unshield(names), "token_ids")
+    return short.unionByName(decode_tokens(whole, tokenizer_json, into=decoded) if decoded else whole)
 
 
-def decode_tokens(rows: DataFrame, tokenizer_json: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+def decode_tokens(rows: DataFrame, tokenizer_json: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """All columns of ``rows`` and the text that the ids stand for; null ids give null."""
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(tokenizer_json)
         for batch in batches:
-            yield pa.array([None if b is None else tokenizer.decode(np.frombuffer(b, "<u4").tolist(), skip_special_tokens=False) for b in batch.to_pylist()], pa.string())
+            for i in range(0, len(batch), 200):
+                yield pa.array([None if b is None else tokenizer.decode(np.frombuffer(b, "<u4").tolist(), skip_special_tokens=False) for b in batch.slice(i, 200).to_pylist()], pa.string())
 
-    return rows.withColumn(decoded, decode(F.col(ids)))
+    return rows.withColumn(into, decode(F.col(ids)))
