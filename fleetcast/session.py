@@ -68,6 +68,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_path` named earlier in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, path)
