@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.session import scratch_path
+from fleetcast.session import remove_scratch, scratch_path
+
+#: Drops the shuffle files of a query when it ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_passing: ContextVar[list[str] | None] = ContextVar("_passing", default=None)
 
 #: Words are runs of anything but the six ASCII white-space characters.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -28,15 +36,35 @@ def unshield(names: dict[str, str], **replaced: Column) -> list[Column]:
     return [replaced.get(old, F.col(new)).alias(old) for old, new in names.items()]
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that :func:`written` makes inside the block when it ends, but for lasting ones."""
+    outer = _passing.set([])
+    try:
+        yield
+    finally:
+        for path in _passing.get():
+            remove_scratch(spark, path)
+        _passing.reset(outer)
+
+
+def written(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """``df`` written to the shared scratch folder and read back.
 
     This cuts the lineage: the rows survive the loss of any executor and are
-    not computed again by each use.
+    not computed again by each use. So the shuffle files behind them can go at once.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    if _passing.get() is not None and not lasting:
+        _passing.get().append(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def words_of(text: Column) -> Column:

@@ -13,8 +13,8 @@ are dropped, and the rest are confirmed on the full sets.
 
 **What lists leave open.** Members of a list that ended up in different components, and
 were not compared with each other, are joined once more on the rarest shingles of
-their full sets. This join is exact, and it skips pairs whose sizes or places rule a
-link out. So no list needs a cap, and a group of thousands of near copies costs a
+their full sets. This join skips pairs whose sizes or places rule a link out, and its
+pairs pass the same count of collisions before their full sets are compared. So no list needs a cap, and a group of thousands of near copies costs a
 comparison with one typical member each, not one per pair.
 
 Rows with a null id take no part: they have no component and are kept. Null
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.components import connected_components
-from fleetcast.llm.frames import written
+from fleetcast.llm.frames import passing_tables, written
 from fleetcast.llm.word_arrays import mix, text_blocks, window_hashes, word_bounds, word_hashes
 
 SHINGLE = 5
@@ -109,6 +109,13 @@ def _posted(classes: DataFrame) -> DataFrame:
     return classes.select("id", "signature", slots.alias("slots")).mapInArrow(post, "id long, typical double, values array<long>").select("id", "typical", F.explode("values").alias("value"))
 
 
+def colliding(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures agree in at least ``MATCHES`` coordinates."""
+    side = lambda name: classes.select(F.col("id").alias(name), F.col("signature").alias(f"signature_{name}"))
+    collisions = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(collisions >= MATCHES).select("a", "b")
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
 
@@ -162,6 +169,11 @@ def exact_links(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id, and ``kept`` for one document of each component."""
+    with passing_tables(docs.sparkSession):
+        return written(_near_duplicates(docs, doc_id, text), "near-duplicates", lasting=True)
+
+
+def _near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = written(texts.mapInArrow(_sign, "doc_id long, n_shingles long, set_key binary, signature array<int>"), "signatures")
     classes = signed.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
@@ -170,10 +182,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     posted = written(_posted(classes), "postings")
     lists = posted.groupBy("value").agg(F.count("*").alias("members"), F.max(F.struct("typical", "id"))["id"].alias("pivot")).where("members > 1")
     members = written(posted.join(lists, "value").select("value", "id", "pivot", "members"), "lists")
-    signature = lambda name: classes.select(F.col("id").alias(name), F.col("signature").alias(f"signature_{name}"))
     pairs = members.where("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-    collisions = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    close = written(pairs.join(signature("a"), "a").join(signature("b"), "b").where(collisions >= MATCHES).select("a", "b"), "close-pairs")
+    close = written(colliding(pairs, classes), "close-pairs")
 
     # One pass over the texts fetches every set that is looked at below.
     wanted = close.select(F.explode(F.array("a", "b")).alias("id")).unionByName(members.where("members > 2").select("id")).distinct()
@@ -190,7 +200,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     grouped = written(grouped, "grouped-lists")
     open_lists = grouped.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("value")
     undecided = written(grouped.join(open_lists, "value", "left_semi").select("id", "group").distinct(), "undecided")
-    more = written(confirm(exact_links(undecided.join(sets, "id")), sets), "more-links")
+    open_sets = written(undecided.join(sets, "id"), "open-sets")
+    closer = written(colliding(exact_links(open_sets), classes), "closer-pairs")
+    more = written(confirm(closer, open_sets), "more-links")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
 
