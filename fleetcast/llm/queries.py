@@ -99,7 +99,8 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words a weighted mix takes of every document, in the order of first use."""
     placed = place_documents(table(spark, root, "documents").select("doc_id", "text", "source"))
     rows = placed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", F.get("mix.positions", F.lit(0)).alias("first_position"))
-    return written(rows, "mixed-documents").repartitionByRange("first_position").sortWithinPartitions("first_position")
+    # Documents that are not taken have no position; their ids spread them over the ranges.
+    return written(rows, "mixed-documents").repartitionByRange("first_position", "doc_id").sortWithinPartitions("first_position", "doc_id")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
