@@ -132,18 +132,20 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) ->
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
 
 
-def exact_links(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """Pairs of different groups that may link, from ``sets`` (id, group, shingles): none that links is left out.
+def exact_links(groups: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Pairs of different ``groups`` (id, group) that may link, by their ``sets`` (id, shingles): none that links is left out.
 
     Shingles stand in one order for all sets, rare ones first. A pair's first common
     shingle bounds how many they can share, which must reach what their sizes ask for.
     """
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
             joined = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
-            slot, n = np.unique((joined & np.uint64(SLOTS - 1)).astype(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(n, pa.int64())], ["slot", "n"])
+            n += np.bincount((joined & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+        slot = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(n[slot])], ["slot", "n"])
 
     total = sets.agg(F.sum(F.octet_length("shingles") / 8)).first()[0] or 0
     common = _frequencies(sets.select("shingles").mapInArrow(slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")), int(total))
@@ -151,16 +153,18 @@ def exact_links(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     def rare_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, posted = [], []
-            for row in batch.column(2):
+            for row in batch.column(1):
                 shingles = np.frombuffer(row.as_buffer(), np.uint64)
                 order = np.lexsort((shingles, common.value[(shingles & np.uint64(SLOTS - 1)).astype(np.int64)]))
                 # A partner shares at least ``similarity`` percent of this set.
                 most = len(shingles) + similarity * len(shingles) // -100 + 1
                 sizes.append(len(shingles))
                 posted.append(shingles[order[:most]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(posted, pa.list_(pa.int64()))], ["id", "group", "size", "posted"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(posted, pa.list_(pa.int64()))], ["id", "size", "posted"])
 
-    posted = written(sets.select("id", "group", "shingles").mapInArrow(rare_first, "id long, group long, size long, posted array<long>").select("id", "group", "size", F.posexplode("posted").alias("at", "shingle")), "rare-shingles")
+    # Only the few rarest shingles of a set travel to its group, not the set.
+    rarest = sets.select("id", "shingles").mapInArrow(rare_first, "id long, size long, posted array<long>")
+    posted = written(rarest.join(groups, "id").select("id", "group", "size", F.posexplode("posted").alias("at", "shingle")), "rare-shingles")
     one, two = posted.alias("one"), posted.alias("two")
     # common >= similarity / (100 + similarity) * (both sizes)
     reachable = F.expr(f"{100 + similarity} * least(one.size - one.at, two.size - two.at) >= {similarity} * (one.size + two.size)")
@@ -200,9 +204,8 @@ def _near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     grouped = written(grouped, "grouped-lists")
     open_lists = grouped.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("value")
     undecided = written(grouped.join(open_lists, "value", "left_semi").select("id", "group").distinct(), "undecided")
-    open_sets = written(undecided.join(sets, "id"), "open-sets")
-    closer = written(colliding(exact_links(open_sets), classes), "closer-pairs")
-    more = written(confirm(closer, open_sets), "more-links")
+    closer = written(colliding(exact_links(undecided, sets), classes), "closer-pairs")
+    more = written(confirm(closer, sets), "more-links")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
 
