@@ -217,7 +217,8 @@ def _near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each component; of rows that share an id, one stays."""
-    dropped = near_duplicates(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    # Written apart, the ids show their true size, so Spark moves the texts only when the ids are too many to send around.
+    dropped = written(near_duplicates(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct(), "dropped-ids")
     left = docs.join(dropped, docs[doc_id] == F.col("_dropped"), "left_anti")
     repeated = written(docs.groupBy(doc_id).count().where(F.col(doc_id).isNotNull() & (F.col("count") > 1)).select(F.col(doc_id).alias("_repeated")), "repeated-ids")
     if repeated.isEmpty():
