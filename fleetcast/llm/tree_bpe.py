@@ -39,6 +39,8 @@ LONG_TEXT = 1 << 16
 FIRST_WINDOW = 32
 #: Distinct words whose ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 150_000
+#: New words that are encoded in one call.
+WORDS_AT_ONCE = 500
 #: White space that every part of the tokenizer agrees on.
 _SPACE = re.compile("[ \t\n\r]+")
 
@@ -67,10 +69,14 @@ class WordEncoder:
             self._ids = {"": b""}
         known = self._ids
         new = list({word for words in split for word in words if word not in known})
-        for i in range(0, len(new), 2000):
-            part = new[i:i + 2000]
-            for word, coded in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(coded.ids, dtype="<u4").tobytes()
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            part = new[i:i + WORDS_AT_ONCE]
+            # One text of many words costs less than as many texts; no token spans white space.
+            coded = encode_stretch(self._tokenizer, " ".join(part))
+            ids, first = coded.ids.tobytes(), 0
+            for word, end in zip(part, np.searchsorted(coded.starts, np.cumsum([len(word) + 1 for word in part])).tolist()):
+                known[word] = ids[4 * first:4 * end]
+                first = end
         return [np.frombuffer(b"".join([known[word] for word in words]), dtype="<u4") for words in split]
 
     def decode(self, ids: np.ndarray) -> str:

@@ -44,6 +44,14 @@ def test_joined_halves_equal_the_whole(tokenizer, text, most):
     assert tree_bpe.join_tree(spec, text, pieces, cuts).ids.tolist() == spec.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=100, deadline=None)
+@given(texts=st.lists(st.text(alphabet=st.sampled_from("abAB1' \t\n\x0b\x85\xa0\u0301\u1112\u1161İΣ漢😀.<|>"), max_size=60), max_size=8))
+def test_words_encoded_together_equal_whole_texts(tokenizer, texts):
+    spec = tree_bpe.load_tokenizer(tokenizer)
+    texts = [*texts, "one<|endoftext|>two <|endoftext|>", "".join(texts)]
+    assert [ids.tolist() for ids in tree_bpe.WordEncoder(tokenizer).encode(texts)] == [spec.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 PAGE = """<html><head><title>T</title><script>var x = "</p>";</script></head><body>
 <header><h1>Site name</h1></header><nav><ul><li><a href="/a">Menu, one</a></li></ul></nav>
 <div class="cookie-notice">We use cookies, many of them, every day.</div>
