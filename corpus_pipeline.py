@@ -18,6 +18,9 @@ from fleetcast.llm.site_lines import drop_site_lines
 from fleetcast.llm.toxicity import TOXIC_FROM, score_toxicity
 from fleetcast.llm.tree_bpe import encode_texts
 
+#: Percent of common shingles from which two documents of the mix count as near copies.
+SIMILARITY = 80
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
@@ -34,7 +37,7 @@ def clean_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, similarity=SIMILARITY)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

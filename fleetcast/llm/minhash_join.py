@@ -4,11 +4,11 @@
 case. Documents with equal sets form one class, and only its smallest id goes on.
 
 **Join.** A signature has ``COORDINATES`` values. Two sets that are similar enough to
-link agree in at least ``MATCHES`` of them (all but about one link in 100,000 at the
-threshold itself, fewer above it). So they share one of the ``COORDINATES - MATCHES + 1``
+link agree in at least ``least_matches`` of them (all but three links in 100,000 at the
+threshold itself, fewer above it). So they share one of the ``COORDINATES - matches + 1``
 rarest values of either, and only these are posted. Common values are skipped, which
 keeps boilerplate from filling a list. Each list compares its members with its most
-typical one: collisions are counted over the whole signatures, pairs below ``MATCHES``
+typical one: collisions are counted over the whole signatures, pairs with fewer matches
 are dropped, and the rest are confirmed on the full sets.
 
 **What lists leave open.** Members of a list that ended up in different components, and
@@ -25,6 +25,7 @@ id count as one document for linking.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -37,15 +38,27 @@ from fleetcast.llm.frames import passing_tables, written
 from fleetcast.llm.word_arrays import mix, text_blocks, window_hashes, word_bounds, word_hashes
 
 SHINGLE = 5
-#: Documents link when 100 * common shingles >= SIMILARITY * all their shingles.
+#: Documents link when 100 * common shingles >= similarity * all their shingles.
 SIMILARITY = 85
-COORDINATES, MATCHES = 64, 42
+COORDINATES = 64
+#: Share of the links at the threshold whose signatures may agree too rarely.
+MISSED = 3e-5
 #: Slots of the table that tells common values from rare ones (a power of two).
 SLOTS = 1 << 20
 
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def least_matches(similarity: int) -> int:
+    """The coordinates in which all but ``MISSED`` of the links at ``similarity`` percent agree."""
+    share, fewer = similarity / 100, 0.0
+    for matches in range(COORDINATES):
+        fewer += comb(COORDINATES, matches) * share**matches * (1 - share) ** (COORDINATES - matches)
+        if fewer > MISSED:
+            return matches
+    return COORDINATES
+
+
 def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for _, _, data, bounds in text_blocks(texts):
@@ -88,7 +101,7 @@ def _frequencies(counts: DataFrame, total: int) -> Broadcast:
     return counts.sparkSession.sparkContext.broadcast(table)
 
 
-def _posted(classes: DataFrame) -> DataFrame:
+def _posted(classes: DataFrame, matches: int) -> DataFrame:
     """The rarest coordinate values of each class, and how typical the class is."""
     values = classes.select(F.posexplode("signature").alias("at", "value"))
     common = _frequencies(values.groupBy(F.pmod(F.xxhash64("at", "value"), F.lit(SLOTS)).alias("slot")).agg(F.count("*").alias("n")), classes.count() * COORDINATES)
@@ -101,7 +114,7 @@ def _posted(classes: DataFrame) -> DataFrame:
             values = batch.column(1).flatten().to_numpy().reshape(-1, COORDINATES).view(np.uint32).astype(np.int64)
             values += np.arange(COORDINATES, dtype=np.int64) << 32
             counts = common.value[batch.column(2).flatten().to_numpy().reshape(-1, COORDINATES)]
-            rarest = np.lexsort((values, counts), axis=1)[:, :COORDINATES - MATCHES + 1]
+            rarest = np.lexsort((values, counts), axis=1)[:, :COORDINATES - matches + 1]
             posted = np.take_along_axis(values, rarest, axis=1)
             typical = np.log2(1.0 + counts).sum(axis=1)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(typical), pa.ListArray.from_arrays(pa.array(np.arange(len(posted) + 1, dtype=np.int32) * posted.shape[1]), pa.array(posted.ravel()))], ["id", "typical", "values"])
@@ -109,14 +122,14 @@ def _posted(classes: DataFrame) -> DataFrame:
     return classes.select("id", "signature", slots.alias("slots")).mapInArrow(post, "id long, typical double, values array<long>").select("id", "typical", F.explode("values").alias("value"))
 
 
-def colliding(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose signatures agree in at least ``MATCHES`` coordinates."""
+def colliding(pairs: DataFrame, classes: DataFrame, matches: int) -> DataFrame:
+    """The pairs (a, b) whose signatures agree in at least ``matches`` coordinates."""
     side = lambda name: classes.select(F.col("id").alias(name), F.col("signature").alias(f"signature_{name}"))
     collisions = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(collisions >= MATCHES).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(collisions >= matches).select("a", "b")
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def confirm(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +145,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) ->
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
 
 
-def exact_links(groups: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def exact_links(groups: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Pairs of different ``groups`` (id, group) that may link, by their ``sets`` (id, shingles): none that links is left out.
 
     Shingles stand in one order for all sets, rare ones first. A pair's first common
@@ -171,23 +184,27 @@ def exact_links(groups: DataFrame, sets: DataFrame, similarity: int = SIMILARITY
     return one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.id") < F.col("two.id")) & (F.col("one.group") != F.col("two.group")) & reachable).select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, component_id, and ``kept`` for one document of each component."""
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
+    """Per row of ``docs``: doc_id, n_shingles, component_id, and ``kept`` for one document of each component.
+
+    Documents link from ``similarity`` percent of common shingles on.
+    """
     with passing_tables(docs.sparkSession):
-        return written(_near_duplicates(docs, doc_id, text), "near-duplicates", lasting=True)
+        return written(_near_duplicates(docs, doc_id, text, similarity), "near-duplicates", lasting=True)
 
 
-def _near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _near_duplicates(docs: DataFrame, doc_id: str, text: str, similarity: int) -> DataFrame:
+    matches = least_matches(similarity)
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = written(texts.mapInArrow(_sign, "doc_id long, n_shingles long, set_key binary, signature array<int>"), "signatures")
     classes = signed.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
     classes = written(classes, "classes")
 
-    posted = written(_posted(classes), "postings")
+    posted = written(_posted(classes, matches), "postings")
     lists = posted.groupBy("value").agg(F.count("*").alias("members"), F.max(F.struct("typical", "id"))["id"].alias("pivot")).where("members > 1")
     members = written(posted.join(lists, "value").select("value", "id", "pivot", "members"), "lists")
     pairs = members.where("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-    close = written(colliding(pairs, classes), "close-pairs")
+    close = written(colliding(pairs, classes, matches), "close-pairs")
 
     # One pass over the texts fetches every set that is looked at below.
     wanted = close.select(F.explode(F.array("a", "b")).alias("id")).unionByName(members.where("members > 2").select("id")).distinct()
@@ -197,15 +214,15 @@ def _near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())], ["id", "shingles"])
 
     sets = written(texts.join(wanted, texts.doc_id == wanted.id).select("id", "text").mapInArrow(full_sets, "id long, shingles binary"), "full-sets")
-    links = written(confirm(close, sets), "links")
+    links = written(confirm(close, sets, similarity), "links")
     components = connected_components(links)
 
     grouped = members.where("id <> pivot and members > 2").join(components.withColumnRenamed("node", "id"), "id", "left").select("value", "id", F.coalesce("component", "id").alias("group"))
     grouped = written(grouped, "grouped-lists")
     open_lists = grouped.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("value")
     undecided = written(grouped.join(open_lists, "value", "left_semi").select("id", "group").distinct(), "undecided")
-    closer = written(colliding(exact_links(undecided, sets), classes), "closer-pairs")
-    more = written(confirm(closer, sets), "more-links")
+    closer = written(colliding(exact_links(undecided, sets, similarity), classes, matches), "closer-pairs")
+    more = written(confirm(closer, sets, similarity), "more-links")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
 
@@ -215,10 +232,10 @@ def _near_duplicates(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each component; of rows that share an id, one stays."""
     # Written apart, the ids show their true size, so Spark moves the texts only when the ids are too many to send around.
-    dropped = written(near_duplicates(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct(), "dropped-ids")
+    dropped = written(near_duplicates(docs, doc_id, text, similarity).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct(), "dropped-ids")
     left = docs.join(dropped, docs[doc_id] == F.col("_dropped"), "left_anti")
     repeated = written(docs.groupBy(doc_id).count().where(F.col(doc_id).isNotNull() & (F.col("count") > 1)).select(F.col(doc_id).alias("_repeated")), "repeated-ids")
     if repeated.isEmpty():

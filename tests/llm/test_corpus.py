@@ -5,10 +5,11 @@ import itertools
 
 import numpy as np
 
+from corpus_pipeline import keep_one_of_each
 from fleetcast.llm.components import connected_components
 from fleetcast.llm.curriculum_mix import place_documents, training_order
 from fleetcast.llm.hash_forest import nearest_vectors
-from fleetcast.llm.minhash_join import drop_near_duplicates, near_duplicates
+from fleetcast.llm.minhash_join import drop_near_duplicates, least_matches, near_duplicates
 from fleetcast.llm.passage_dedup import WINDOW, cut_repeated_passages
 from fleetcast.llm.site_lines import drop_site_lines
 
@@ -56,6 +57,16 @@ def test_near_duplicate_components(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_similarity_from_which_documents_link(spark):
+    # Made-up texts: 3 of 150 words replaced leave 131 of 161 shingles in common, 81%.
+    words = [f"w{i}" for i in range(150)]
+    rows = [(1, " ".join(words)), (2, " ".join("new" if i in (30, 70, 110) else w for i, w in enumerate(words)))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").coalesce(1)
+    assert drop_near_duplicates(docs).count() == 2
+    assert [r.doc_id for r in keep_one_of_each(spark, docs, "").collect()] == [1]
+    assert (least_matches(85), least_matches(80), least_matches(100)) == (42, 37, 64)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7), (11, 10)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
