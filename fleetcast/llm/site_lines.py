@@ -5,9 +5,9 @@ lines above ``ratio`` are boilerplate and are dropped from every page of that
 host. Pages with the same text count once on both sides of the division, so
 an article that was copied many times does not turn into boilerplate.
 
-Lines are compared without surrounding white space. Hosts with fewer than
-``min_pages`` different pages are left alone: a line of a single page has no
-frequency to speak of. A null host is a host of its own. Null texts stay
+Lines are compared without surrounding white space. A line must also stand on
+``min_pages`` different pages, however few the host has: on a small host, the
+lines of a single page are above any ratio. A null host is a host of its own. Null texts stay
 null, texts without boilerplate stay as they are, and lines without a word are
 never dropped for being frequent. Lines and texts are told apart by 64-bit
 hashes.
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from fleetcast.llm.frames import SPACES, shield, unshield, written
 
 RATIO = 0.1
-MIN_PAGES = 20
+#: Different pages that must hold a line before it counts as repeated.
+MIN_PAGES = 3
 #: Parts that the pages of one host are dealt to, so that no task gets a large host whole.
 SALTS = 64
 
@@ -42,8 +43,8 @@ def frequent_lines(docs: DataFrame, host: str = "source", text: str = "text", ra
     pages = pages.groupBy("host", "body").agg(F.first("lines").alias("lines"))
     # The null line stands for the page itself and counts the host's pages.
     counts = pages.select("host", F.explode(F.concat("lines", F.array(F.lit(None).cast("long")))).alias("line")).groupBy("host", "line").agg(F.count("*").alias("pages"))
-    counts = written(counts.where(F.col("pages") >= ratio * min_pages), "line-counts")
-    totals = counts.where(F.col("line").isNull() & (F.col("pages") >= min_pages)).select(F.col("host").alias("of"), F.col("pages").alias("total"))
+    counts = written(counts.where(F.col("line").isNull() | (F.col("pages") >= min_pages)), "line-counts")
+    totals = counts.where("line is null").select(F.col("host").alias("of"), F.col("pages").alias("total"))
     frequent = counts.where("line is not null").join(totals, F.col("host").eqNullSafe(F.col("of"))).where(F.col("pages") > ratio * F.col("total"))
     return frequent.groupBy("host").agg(F.array_sort(F.collect_list("line")).alias("frequent"))
 

@@ -107,6 +107,13 @@ def test_site_lines(spark):
     assert all(got[i].text == text and got[i].lines_dropped == 0 for i, text, _, _ in pages[60:])
 
 
+def test_site_lines_of_small_sites(spark):
+    # Made-up pages: sites of 2, 3 and 19 pages that repeat a footer.
+    pages = [(100 * n + i, f"story {i}\nfooter", f"site {n}") for n in (2, 3, 19) for i in range(n)]
+    got = drop_site_lines(spark.createDataFrame(pages, "doc_id int, text string, source string")).collect()
+    assert {(r.source, r.lines_dropped, "footer" in r.text) for r in got} == {("site 2", 0, True), ("site 3", 1, False), ("site 19", 1, False)}
+
+
 def test_mix_meets_its_targets(spark):
     sizes = {"a": 400, "b": 100, "c": 250, None: 50}
     docs = [(i, " ".join(["w"] * (1 + i % 9)), source, 1) for source, n in sizes.items() for i in range(n)] + [(5000, None, "a", 1)]
