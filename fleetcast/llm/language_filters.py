@@ -29,7 +29,7 @@ from fleetcast.llm.word_arrays import mix, text_blocks
 
 #: Bytes of a lower-cased text that make one n-gram.
 GRAM = 5
-#: Labelled texts that the filters are filled from, about.
+#: Labelled texts of each language that its filter is filled from, about.
 FIT_DOCUMENTS = 20_000
 #: Share of a language's texts that must hold an n-gram.
 MIN_SHARE = 0.01
@@ -77,12 +77,14 @@ def build_filters(grams: dict[str, np.ndarray]) -> LanguageFilters:
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", fit_documents: int = FIT_DOCUMENTS) -> LanguageFilters:
     """Fill the filters from the labelled rows of ``docs``.
 
-    All of them take part up to ``fit_documents``; beyond that an evenly
-    spread share of about that many does, chosen by a hash of the text.
+    A language's texts all take part up to ``fit_documents``; beyond that about
+    that many do, chosen by a hash of the text. So a rare language is learned
+    from all its texts, however many the others have.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    share = min(1.0, fit_documents / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["text"])
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).where(F.col("texts") > fit_documents).collect()
+    parts = F.coalesce(*(F.when(F.col("lang") == r["lang"], r["texts"]) for r in sizes), F.lit(1))
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), parts) < fit_documents).dropDuplicates(["lang", "text"])
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, list[np.ndarray]] = {}

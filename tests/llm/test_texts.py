@@ -132,3 +132,11 @@ def test_languages_of_held_out_texts(spark):
     assert [tuple(r.language) for r in predict_languages(spark.createDataFrame([(None,), ("12 !",)], "text string"), filters).collect()] == [("und", 0.0)] * 2
     empty = fit_languages(docs.where("false"))
     assert {r.language.name for r in predict_languages(docs, empty).collect()} == {"und"}
+
+
+def test_rare_language_among_many_texts(spark):
+    # Made-up texts: 5 of the rare language among 4,000 of the common one.
+    docs = spark.range(4005).select(F.when(F.col("id") < 5, "rare").otherwise("common").alias("lang"), F.concat(F.when(F.col("id") < 5, "zerwim östhäk wimzer häköst ").otherwise("badoki lukido kibalu dolu "), F.col("id")).alias("text"))
+    filters = fit_languages(docs, fit_documents=100)
+    assert filters.languages == ["common", "rare"]
+    assert predict_languages(docs, filters).where(F.col("language.name") != F.col("lang")).count() == 0
