@@ -10,6 +10,8 @@ smaller id. The first document keeps its passage. Windows are judged on the give
 3. The stretches are dealt to shards by anchor. Each shard builds a compressed FM-index
    of its stretches and streams them against it: backward search over a wavelet matrix gives
    the suffix interval of every window, and the smallest document id in it.
+   Anchors with too many words for a shard, such as a phrase that stands in every document,
+   go to none: their windows are dealt by the hash of all their words, which gives the same ids.
 4. Windows whose smallest id is below the document's own are cut from its text.
 
 Rows with a null id neither lose words nor take any from others. Rows that share an id take none
@@ -109,6 +111,25 @@ def _search_shard(stretches: pa.Table) -> pa.Table:
     return pa.table([stretches["content"], pa.array(cuts, pa.list_(pa.int64())), pa.array(owners, pa.list_(pa.int64()))], ["content", "cuts", "owners"])
 
 
+def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        windows = [window_hashes(np.frombuffer(w.as_buffer(), np.uint64), WINDOW).view(np.int64) for w in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(windows, pa.list_(pa.int64()))], ["content", "doc_id", "windows"])
+
+
+def _search_by_window(passages: DataFrame) -> DataFrame:
+    """What :func:`_search_shard` finds, without any task that needs all passages of an anchor."""
+    hashed = passages.select("content", "doc_id", "words").mapInArrow(_hash_windows, "content long, doc_id long, windows array<long>")
+    windows = written(hashed.select("content", "doc_id", F.posexplode("windows").alias("at", "window")), "crowded-windows")
+    # Written apart, so that a join on a frequent window can be split.
+    shared = written(windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("window", "low"), "shared-windows")
+    # Only windows that an earlier document has are looked up; the passage's own id owns the others.
+    earlier = windows.join(shared, "window").where("low < doc_id").groupBy("content").agg(F.map_from_entries(F.collect_set(F.struct("at", "low"))).alias("earlier"))
+    places = F.sequence(F.lit(0), (F.octet_length("words") / 8).cast("int") - WINDOW)
+    owners = F.transform(places, lambda at: F.coalesce(F.try_element_at("earlier", at), "doc_id"))
+    return passages.join(earlier, "content", "left").select("content", places.cast("array<long>").alias("cuts"), owners.alias("owners"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
@@ -138,6 +159,7 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     filed = read.where("doc_id is not null").select("doc_id", "row", F.explode(F.arrays_zip("start", "windows", "anchor", "content")).alias("s")).select("doc_id", "row", "s.*")
     shared = filed.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
+    shared = written(shared, "shared-anchors")
     filed = written(filed.join(shared, "anchor"), "shared-stretches")
     sources = written(texts.join(filed.select("doc_id", "row").distinct(), ["doc_id", "row"]).select("doc_id", "row", "text"), "shared-texts")
 
@@ -145,10 +167,17 @@ def cut_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     firsts = firsts.groupBy("at.doc_id", "at.row").agg(F.collect_list(F.struct("content", "anchor", "at.start", "at.windows")).alias("taken"))
     passages = sources.join(firsts, ["doc_id", "row"]).select("doc_id", "text", "taken").mapInArrow(_words_of_stretches, "content long, anchor long, doc_id long, words binary")
     passages = written(passages, "passages")
-    n_words = passages.agg(F.sum(F.octet_length("words") / 8)).first()[0] or 0
+    sizes = written(passages.groupBy("anchor").agg(F.sum(F.octet_length("words") / 8).alias("n_words")), "anchor-sizes")
+    is_crowded = F.col("n_words") > SHARD_WORDS / 4
+    n_words = sizes.where(~is_crowded).agg(F.sum("n_words")).first()[0] or 0
     shards = max(1, int(n_words // SHARD_WORDS))
+    crowded = written(sizes.where(is_crowded).select("anchor"), "crowded-anchors")
+    any_crowded = not crowded.isEmpty()
+    dealt = passages.join(crowded, "anchor", "left_anti") if any_crowded else passages
     # A text that stands in two rows yields its stretches twice; that does not change the least id.
-    searched = passages.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(_search_shard, "content long, cuts array<long>, owners array<long>")
+    searched = dealt.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(_search_shard, "content long, cuts array<long>, owners array<long>")
+    if any_crowded:
+        searched = searched.unionByName(_search_by_window(passages.join(crowded, "anchor", "left_semi")))
     searched = written(searched.dropDuplicates(["content"]), "passage-owners")
 
     hits = filed.join(searched, "content").where(F.exists("owners", lambda x: x < F.col("doc_id")))

@@ -6,6 +6,7 @@ import itertools
 import numpy as np
 
 from corpus_pipeline import keep_one_of_each
+from fleetcast.llm import passage_dedup
 from fleetcast.llm.components import connected_components
 from fleetcast.llm.curriculum_mix import place_documents, training_order
 from fleetcast.llm.hash_forest import nearest_vectors
@@ -96,6 +97,25 @@ def test_repeated_passages_are_cut_once(spark):
     assert cut_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_a_phrase_of_many_documents_fills_no_shard(spark, monkeypatch):
+    # Made-up texts: 45 words that all share, too few for a passage, then a part of one text and whole copies.
+    rng = np.random.default_rng(8)
+    fresh = lambda n: [f"w{x}" for x in rng.integers(0, 10**9, n)]
+    phrase = fresh(45)
+    texts = [fresh(40) + phrase + fresh(40) for _ in range(200)]
+    texts += [fresh(10) + texts[7][20:80] + fresh(10), texts[3], texts[150]]
+    search = passage_dedup._search_shard
+
+    def search_small(stretches):
+        assert sum(len(w.as_buffer()) for w in stretches["words"]) / 8 < 8000
+        return search(stretches)
+
+    monkeypatch.setattr(passage_dedup, "SHARD_WORDS", 4000)
+    monkeypatch.setattr(passage_dedup, "_search_shard", search_small)
+    found = cut_repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {**dict.fromkeys(range(200), 0), 200: 60, 201: 125, 202: 125}
+
+
 def test_site_lines(spark):
     # Made-up pages: one source repeats a footer, a copied article does not count as boilerplate.
     pages = [(i, f"story {i}\n footer \n\nend {i}", "big", "x") for i in range(60)]
