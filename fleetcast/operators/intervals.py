@@ -2,7 +2,8 @@
 
 * ``task_submit_times``: every task with its job's submit time (left join).
 * ``gpu_worker_intervals``: worker runs with their sensor utilisation and the
-  task's GPU plan, restricted to GPU workers with closed intervals.
+  task's GPU plan, restricted to GPU workers with closed intervals. The tasks
+  come joined to their jobs, so a job with two rows counts its workers twice.
 * ``queue_intervals``: for each GPU task, the wait from job submit to task start.
 * ``capacity_event_log``: one signed delta event per interval end, the input
   of the sweep line that rebuilds running levels.
@@ -39,12 +40,12 @@ def task_submit_times(tasks: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def gpu_worker_intervals(instances: DataFrame, sensors: DataFrame, tasks: DataFrame) -> DataFrame:
+def gpu_worker_intervals(instances: DataFrame, sensors: DataFrame, task_submits: DataFrame) -> DataFrame:
     """GPU worker runs with pool, utilisation and reservation (percent, 100 = one GPU).
 
     Instances inner-join sensors on ``worker_name`` (a worker without a
-    sensor row is dropped), then left-join tasks on the instance's
-    ``(job_name, task_name)``. Rows with ``plan_gpu > 0 OR gpu_wrk_util > 0``
+    sensor row is dropped), then left-join the rows of :func:`task_submit_times` on the
+    instance's ``(job_name, task_name)``. Rows with ``plan_gpu > 0 OR gpu_wrk_util > 0``
     and both interval ends present are kept.
     """
     inst = instances.select(
@@ -53,7 +54,7 @@ def gpu_worker_intervals(instances: DataFrame, sensors: DataFrame, tasks: DataFr
         nan_to_null("end_time").alias("end_time"),
     )
     sens = sensors.select("worker_name", nan_to_null("gpu_wrk_util").alias("gpu_wrk_util"))
-    plans = tasks.select("job_name", "task_name", nan_to_null("plan_gpu").alias("plan_gpu"), "gpu_type")
+    plans = task_submits.select("job_name", "task_name", "plan_gpu", "gpu_type")
     joined = inst.join(sens, "worker_name", "inner").join(plans, ["job_name", "task_name"], "left")
     return joined.where(
         ((F.col("plan_gpu") > 0) | (F.col("gpu_wrk_util") > 0))
@@ -141,11 +142,11 @@ FROM trace_tasks t LEFT JOIN trace_jobs j ON t.job_name = j.job_name
 GPU_WORKER_INTERVALS_SQL = f"""
 SELECT i.worker_name, i.job_name, i.task_name, coalesce(t.gpu_type, 'MISC') AS gpu_type,
        {nn('i.start_time')} AS start_time, {nn('i.end_time')} AS end_time,
-       coalesce({nn('s.gpu_wrk_util')}, 0.0) AS util, {nn('t.plan_gpu')} AS plan
+       coalesce({nn('s.gpu_wrk_util')}, 0.0) AS util, t.plan_gpu AS plan
 FROM trace_instances i
 JOIN trace_sensors s ON i.worker_name = s.worker_name
-LEFT JOIN trace_tasks t ON i.job_name = t.job_name AND i.task_name = t.task_name
-WHERE ({nn('t.plan_gpu')} > 0 OR {nn('s.gpu_wrk_util')} > 0)
+LEFT JOIN task_submit_times t ON i.job_name = t.job_name AND i.task_name = t.task_name
+WHERE (t.plan_gpu > 0 OR {nn('s.gpu_wrk_util')} > 0)
   AND {nn('i.start_time')} IS NOT NULL AND {nn('i.end_time')} IS NOT NULL
 """
 

@@ -54,7 +54,7 @@ class FeaturePipeline:
     @cached_property
     def workers(self) -> DataFrame:
         t = self.tables
-        return intervals.gpu_worker_intervals(t.instances, t.sensors, t.tasks)
+        return intervals.gpu_worker_intervals(t.instances, t.sensors, self.task_submits)
 
     @cached_property
     def queue(self) -> DataFrame:

@@ -50,14 +50,15 @@ def read_features_csv(spark: SparkSession, path: str, tz: str = CLUSTER_TZ) -> D
 
 
 def write_features_parquet(features: DataFrame, path: str) -> None:
-    """Parquet with one folder per pool, replacing earlier output.
-
-    Folder names cannot hold an empty pool name, so the name also stays in the files.
-    """
-    rows = features.select(*FEATURE_SCHEMA.fieldNames(), F.concat(F.lit("pool-"), F.coalesce("gpu_type", F.lit(""))).alias("pool"))
-    rows.write.mode("overwrite").partitionBy("pool").parquet(path)
+    """Parquet with one folder per pool (``gpu_type=...``), replacing earlier output."""
+    features.select(*FEATURE_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("gpu_type").parquet(path)
 
 
 def read_features_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet form read back, columns in the declared order."""
-    return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_SCHEMA.fieldNames())
+    """The Parquet form read back, columns in the declared order.
+
+    A folder name cannot hold an empty pool name and reads back as null. Features
+    always have a pool, so null can only mean the empty name.
+    """
+    rows = spark.read.schema(FEATURE_SCHEMA).parquet(path)
+    return rows.withColumn("gpu_type", F.coalesce("gpu_type", F.lit(""))).select(*FEATURE_SCHEMA.fieldNames())

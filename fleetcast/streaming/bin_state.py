@@ -3,7 +3,7 @@
 The state is the two-level scan of ``fleetcast.operators.levels`` split at
 its natural seam:
 
-* an append-only event store, partitioned by pool and day;
+* an append-only event store, partitioned by day;
 * per-(pool, bin) summaries: event count, net deltas, and count, sum and
   maximum of the levels local to the bin.
 
@@ -48,7 +48,7 @@ class IncrementalBinStats:
     def __init__(self, spark: SparkSession, root: str, bin_seconds: int = 1800):
         self.spark = spark
         self.bin_seconds = bin_seconds
-        self.events = BatchStore(spark, f"{root}/events", EVENT_SCHEMA, partition_by=["gpu_type", "day"])
+        self.events = BatchStore(spark, f"{root}/events", EVENT_SCHEMA, partition_by=["day"])
         self.summaries = LatestSnapshot(spark, f"{root}/summaries", SUMMARY_SCHEMA)
 
     def apply(self, new_events: DataFrame, batch_id: int) -> None:

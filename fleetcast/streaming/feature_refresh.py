@@ -4,8 +4,9 @@ The five raw tables arrive as streams (late rows included). Each
 micro-batch:
 
 1. stores the new raw rows (per-batch folders);
-2. finds what they touch: the (job, task) keys of new instances, tasks and
-   sensors (through their workers), and the job names of new tasks and jobs;
+2. finds what they touch: the (job, task) keys of new instances, tasks,
+   sensors (through their workers) and jobs (through their tasks: a second row
+   of a job counts its workers again), and the job names of new tasks and jobs;
 3. recomputes the usage and queue events of just those keys from the rows
    seen before and the rows seen now, and feeds the difference (+1 for new
    events, -1 for retracted ones: a late task row moves its workers' events
@@ -16,8 +17,8 @@ micro-batch:
 5. merges it into the stored table by (gpu_type, datetime): changed or new
    rows are upserted and vanished rows deleted.
 
-The stored table is a change log partitioned by pool; its current state is
-the latest version of each key. A replayed batch writes new attempt
+The stored table is a change log; its current state is the latest version of
+each key. A replayed batch writes new attempt
 folders that supersede its earlier ones.
 """
 
@@ -71,7 +72,8 @@ def _events_for(tables: TraceTables, task_keys: DataFrame, job_names: DataFrame)
     instances = tables.instances.join(task_keys, keys, "left_semi")
     sensors = tables.sensors.join(instances.select("worker_name").distinct(), "worker_name", "left_semi")
     tasks = tables.tasks.join(task_keys, keys, "left_semi")
-    usage = intervals.usage_events(intervals.gpu_worker_intervals(instances, sensors, tasks))
+    jobs = tables.jobs.join(task_keys.select("job_name").distinct(), "job_name", "left_semi")
+    usage = intervals.usage_events(intervals.gpu_worker_intervals(instances, sensors, intervals.task_submit_times(tasks, jobs)))
     queued = intervals.queue_intervals(intervals.task_submit_times(
         tables.tasks.join(job_names, "job_name", "left_semi"), tables.jobs.join(job_names, "job_name", "left_semi")
     ))
@@ -83,8 +85,9 @@ def event_delta(old: TraceTables, now: TraceTables, new: TraceTables) -> DataFra
     """Capacity events added (+1) and retracted (-1) by the ``new`` rows, with weight ``w``."""
     keys = ["job_name", "task_name"]
     sensor_keys = now.instances.join(new.sensors.select("worker_name").distinct(), "worker_name", "left_semi")
+    job_keys = now.tasks.join(new.jobs.select("job_name").distinct(), "job_name", "left_semi")
     task_keys = (new.instances.select(*keys).unionByName(new.tasks.select(*keys))
-                 .unionByName(sensor_keys.select(*keys)).distinct())
+                 .unionByName(sensor_keys.select(*keys)).unionByName(job_keys.select(*keys)).distinct())
     job_names = new.tasks.select("job_name").unionByName(new.jobs.select("job_name")).distinct()
     added = _events_for(now, task_keys, job_names).withColumn("w", F.lit(1).cast("bigint"))
     removed = _events_for(old, task_keys, job_names).withColumn("w", F.lit(-1).cast("bigint"))
@@ -102,7 +105,7 @@ def start_feature_refresh(spark: SparkSession, folders: dict[str, str], state: s
     ]
     arrivals = reduce(DataFrame.unionByName, tagged)
     raw = {t: BatchStore(spark, f"{state}/raw/{t}", schema_of(t)) for t in RAW_ORDER}
-    changes = BatchStore(spark, f"{state}/table", CHANGE_SCHEMA, partition_by=["gpu_type"])
+    changes = BatchStore(spark, f"{state}/table", CHANGE_SCHEMA)
     bins = IncrementalBinStats(spark, f"{state}/bins")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -129,4 +132,4 @@ def current_table_of(changes: BatchStore, before: int | None = None) -> DataFram
 
 def stored_feature_table(spark: SparkSession, state: str) -> DataFrame:
     """The stored feature table's current state."""
-    return current_table_of(BatchStore(spark, f"{state}/table", CHANGE_SCHEMA, partition_by=["gpu_type"]))
+    return current_table_of(BatchStore(spark, f"{state}/table", CHANGE_SCHEMA))

@@ -26,12 +26,13 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
-def start_pool_levels(spark: SparkSession, instances_dir: str, sensors_dir: str, tasks: DataFrame, state: str,
+def start_pool_levels(spark: SparkSession, instances_dir: str, sensors_dir: str, task_submits: DataFrame, state: str,
                       checkpoint: str, available_now: bool = True,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the job. ``task_submits`` holds the rows of :func:`fleetcast.operators.intervals.task_submit_times`."""
     instances = read_trace_stream(spark, instances_dir, "instance_table", max_files_per_trigger)
     sensors = read_trace_stream(spark, sensors_dir, "sensor_table", max_files_per_trigger)
-    events = usage_events(gpu_worker_intervals(instances, sensors, tasks))
+    events = usage_events(gpu_worker_intervals(instances, sensors, task_submits))
     engine = IncrementalBinStats(spark, state)
     results = LatestSnapshot(spark, f"{state}/results", RESULT_SCHEMA)
 

@@ -68,6 +68,18 @@ def test_hand_trace_panel(spark):
         assert got[key] == pytest.approx(values, abs=1e-12), key
 
 
+def test_a_job_with_two_rows_counts_its_workers_twice(spark):
+    tables = hand_trace(spark)
+    doubled = tables._replace(jobs=tables.jobs.unionByName(tables.jobs.where("job_name = 'j3'")))
+
+    def workers(t):
+        return sorted(r.worker_name for r in FeaturePipeline(t, materialize=False).workers.collect())
+
+    # Workers w5 (job j5 has no row) and w3 (job j3) each match one task.
+    assert workers(tables) == ["w1", "w2", "w3", "w5"]
+    assert workers(doubled) == ["w1", "w2", "w3", "w3", "w5"]
+
+
 def test_closed_intervals_return_to_zero(spark):
     p = FeaturePipeline(hand_trace(spark), materialize=False)
     last = p.running_levels.where(F.col("gpu_util").isNotNull()).groupBy("gpu_type").agg(

@@ -8,8 +8,9 @@ from fleetcast.operators.intervals import queue_events, usage_events
 from fleetcast.operators.levels import pool_bin_stats
 from fleetcast.plans import features, landing
 from fleetcast.session import scratch_path
-from fleetcast.sources.trace_tables import LANDED_NAMES, read_table
+from fleetcast.sources.trace_tables import LANDED_NAMES, clean, read_trace, schema_of
 from fleetcast.streaming import archive_ingest, feature_refresh, pool_levels, queue_depth, worker_join
+from fleetcast.streaming.bin_state import IncrementalBinStats
 from helpers import assert_same_rows, data_root, epoch_timestamps
 
 PARTS = 4
@@ -34,7 +35,7 @@ def run(query):
 
 def test_worker_sensor_join_survives_restart(spark):
     root, base = data_root("sf0.001"), scratch_path(spark, "t-join")
-    tasks = read_table(spark, f"{root}/trace_tasks.parquet", "task_table")
+    tasks = features.task_submit_times(spark, root)
     inst, sens = f"{base}/inst", f"{base}/sens"
     for half in ([0, 1], [2, 3]):
         deliver(spark, root, "instance_table", inst, half)
@@ -50,7 +51,7 @@ def test_worker_sensor_join_survives_restart(spark):
 
 def test_pool_levels_update_later_bins(spark):
     root, base = data_root("sf0.001"), scratch_path(spark, "t-levels")
-    tasks = read_table(spark, f"{root}/trace_tasks.parquet", "task_table")
+    tasks = features.task_submit_times(spark, root)
     inst, sens = f"{base}/inst", f"{base}/sens"
     for half in ([0, 1], [2, 3]):
         deliver(spark, root, "instance_table", inst, half)
@@ -105,3 +106,21 @@ def test_feature_refresh_equals_a_full_build(spark):
     got = feature_refresh.stored_feature_table(spark, f"{base}/state")
     expected = epoch_timestamps(features.feature_table_build(spark, root)).toPandas()
     assert_same_rows(got, expected)
+    # A second row of a job counts its queued tasks and its workers again.
+    deliver(spark, root, "job_table", folders["job_table"], [0])
+    run(feature_refresh.start_feature_refresh(spark, folders, f"{base}/state", f"{base}/ckpt"))
+    tables = read_trace(spark, root)
+    repeated = clean(spark.read.schema(schema_of("job_table")).parquet(folders["job_table"]), "job_table")
+    assert repeated.count() > tables.jobs.count()
+    again = features.FeaturePipeline(tables._replace(jobs=repeated)).features
+    assert_same_rows(feature_refresh.stored_feature_table(spark, f"{base}/state"), epoch_timestamps(again).toPandas())
+
+
+def test_a_pool_with_an_empty_name_is_kept(spark):
+    base = scratch_path(spark, "t-empty-name")
+    schema = "gpu_type string, time double, kind string, d_util double, d_plan double, d_queue double"
+    state = IncrementalBinStats(spark, base)
+    for batch, kind, sign in ((0, "start", 1.0), (1, "end", -1.0)):
+        event = (10.0 + batch, kind, 100.0 * sign, 100.0 * sign, None)
+        state.apply(spark.createDataFrame([("", *event), ("T4", *event)], schema), batch)
+    assert sorted((r.gpu_type, r.util_max, r.n_events) for r in state.stats().collect()) == [("", 1.0, 2), ("T4", 1.0, 2)]
