@@ -14,6 +14,11 @@ its block for each query; the best over all blocks are the result.
 recall. Vectors that are spread evenly in all directions need a large part:
 no hash tells their neighbours from the rest. Clustered vectors need little.
 
+Signs tell angles, not lengths. So a block is cut by length into bands (``LENGTH_BAND``)
+with a forest each. Within a band, each vector gets one more coordinate, which makes all of
+them equally long, and queries get a zero there. Then the smallest angle belongs to the
+largest inner product.
+
 Vectors that are null, zero, or hold a null or non-finite component take no part,
 as a query or as a candidate. Vectors of another length than the most common one
 take no part either. Ties go to the smaller id. Repeated ids are separate rows.
@@ -31,6 +36,8 @@ from pyspark.sql import functions as F
 from fleetcast.llm.frames import written
 
 TREES, BITS = 48, 32
+#: Vectors of one forest differ in length by this factor at most.
+LENGTH_BAND = 1.5
 CANDIDATE_SHARE = 0.6
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 16384
 
@@ -50,13 +57,15 @@ class HashForest:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        strings = hash_strings(vectors).T
+        scaled = vectors / np.abs(vectors).max()
+        squares = (scaled * scaled).sum(axis=1)
+        strings = hash_strings(np.column_stack([scaled, np.sqrt(squares.max() - squares)])).T
         self.order = np.argsort(strings, axis=1, kind="stable")
         self.sorted = np.take_along_axis(strings, self.order, axis=1)
 
     def candidates(self, queries: np.ndarray, least: int) -> Iterator[np.ndarray]:
         """For each query, a mask of the vectors that the trees offer."""
-        strings = hash_strings(queries)
+        strings = hash_strings(np.column_stack([queries, np.zeros(len(queries))]))
         # Ranges under each prefix length: the trees climb together from the longest.
         low = np.empty((BITS + 1, len(queries), TREES), dtype=np.int32)
         high = np.empty_like(low)
@@ -102,6 +111,14 @@ def nearest_in_block(forest: HashForest, ids: np.ndarray, rows: np.ndarray, quer
         yield q, ids[found][best], scores[best]
 
 
+def best_of_bands(q: np.ndarray, found: np.ndarray, scores: np.ndarray, query_rows: np.ndarray, query_ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The best ``k`` hits of each query: its row and id, and the ids and scores of the hits."""
+    order = np.lexsort((found, -scores, q))
+    q, found, scores = q[order], found[order], scores[order]
+    top = np.arange(len(q)) - np.searchsorted(q, q) < k
+    return query_rows[q[top]], query_ids[q[top]], found[top], scores[top]
+
+
 def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, vec_id: str = "vec_id", embedding: str = "embedding", share: float = CANDIDATE_SHARE) -> DataFrame:
     """The ``k`` nearest rows of each query row: query_id, rank, vec_id, score.
 
@@ -118,8 +135,10 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, vec_id: str
     blocks, query_blocks = (max(1, -(-n // most)) for n, most in ((sizes[0]["n"], BLOCK_ROWS), (sizes[0]["asking"], BLOCK_QUERIES)))
     place = lambda salt, parts: F.pmod(F.xxhash64("row", F.lit(salt)), F.lit(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    index = rows.select(place("row", blocks).alias("block"), "id", "row", "vector").select("*", every(query_blocks).alias("query_block"))
-    asking = rows.where("asks").select(place("query", query_blocks).alias("query_block"), "id", "row", "vector").select("*", every(blocks).alias("block"))
+    # Both sides of the cogroup come from one table; new names keep their columns apart when Spark prunes one side.
+    given = [F.col(name).alias(name) for name in ("id", "row", "vector")]
+    index = rows.select(place("row", blocks).alias("block"), *given).select("*", every(query_blocks).alias("query_block"))
+    asking = rows.where("asks").select(place("query", query_blocks).alias("query_block"), *given).select("*", every(blocks).alias("block"))
 
     def matrix(column: pa.ChunkedArray) -> np.ndarray:
         return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -127,12 +146,17 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, vec_id: str
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = [(*(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0))]
         if len(index) and len(queries):
-            forest, ids, own = HashForest(matrix(index["vector"])), index["id"].to_numpy(), index["row"].to_numpy()
+            vectors, ids, own = matrix(index["vector"]), index["id"].to_numpy(), index["row"].to_numpy()
+            lengths = np.log(np.linalg.norm(vectors / np.abs(vectors).max(), axis=1) + 1e-300)
+            band_of = np.floor((lengths.max() - lengths) / np.log(LENGTH_BAND)).astype(int)
+            bands = [(HashForest(vectors[band_of == b]), ids[band_of == b], own[band_of == b]) for b in np.unique(band_of)]
             for start in range(0, len(queries), 256):
                 part = queries.slice(start, 256)
                 query_ids, query_rows = part["id"].to_numpy(), part["row"].to_numpy()
-                for q, found, scores in nearest_in_block(forest, ids, own, matrix(part["vector"]), query_rows, k, share):
-                    out.append((np.full(len(found), query_rows[q]), np.full(len(found), query_ids[q]), found, scores))
+                hits = [(np.full(len(found), q), found, scores) for band in bands
+                        for q, found, scores in nearest_in_block(*band, matrix(part["vector"]), query_rows, k, share)]
+                if hits:
+                    out.append(best_of_bands(*map(np.concatenate, zip(*hits)), query_rows, query_ids, k))
         return pa.table({name: np.concatenate(column) for name, column in zip(("query_row", "query_id", "vec_id", "score"), zip(*out))})
 
     cells = index.groupBy("block", "query_block").cogroup(asking.groupBy("block", "query_block"))

@@ -175,3 +175,16 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 10 * len(found)
     equal = [i for _, (i, _) in sorted(found[500].items()) if 500 < i < 510]
     assert equal and equal == sorted(equal)
+
+
+def test_nearest_vectors_of_any_length_and_any_column(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(1500, 16)) * np.exp(rng.normal(size=1500))[:, None]
+    found = nearest_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id int, embedding array<double>"), "vec_id % 20 = 0", k=10)
+    assert found.count() == 750 and found.select("score").distinct().count() > 100
+    hits = 0
+    for q, i in found.select("query_id", "vec_id").collect():
+        scores = (vectors * vectors[q]).sum(axis=1)
+        scores[q] = -np.inf
+        hits += i in np.argsort(-scores)[:10]
+    assert hits >= 0.9 * 750
