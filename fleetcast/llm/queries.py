@@ -19,6 +19,7 @@ from fleetcast.llm.language_filters import fit_languages, predict_languages
 from fleetcast.llm.main_text import extract_main_text
 from fleetcast.llm.minhash_join import near_duplicates
 from fleetcast.llm.passage_dedup import cut_repeated_passages
+from fleetcast.llm.phrase_mining import frequent_phrases, score_phrases
 from fleetcast.llm.quality_fences import judge_quality
 from fleetcast.llm.site_lines import drop_site_lines
 from fleetcast.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, score_toxicity
@@ -110,3 +111,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return predict_languages(documents.select("doc_id", "text"), filters).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), F.col("language.name").alias("lang_pred"), F.col("language.score").alias("score"),
     )
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, among phrases that occur 30 times or more."""
+    return score_phrases(frequent_phrases(table(spark, root, "documents"), least=30), top=2000)
