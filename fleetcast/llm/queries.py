@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a folder.
 
 Each function takes ``(spark, root)`` and reads whole tables: ``documents`` (doc_id,
-text, lang, source), ``labels`` (doc_id, toxic), ``pages`` (page_id, url, html) and
+text, lang, source), ``labels`` (doc_id, toxic, quality), ``pages`` (page_id, url, html) and
 ``embeddings`` (vec_id, embedding), each stored as ``<name>.parquet``.
 """
 
@@ -20,12 +20,15 @@ from fleetcast.llm.main_text import extract_main_text
 from fleetcast.llm.minhash_join import near_duplicates
 from fleetcast.llm.passage_dedup import cut_repeated_passages
 from fleetcast.llm.phrase_mining import frequent_phrases, score_phrases
+from fleetcast.llm.quality_classifier import fit_quality, score_quality
 from fleetcast.llm.quality_fences import judge_quality
 from fleetcast.llm.site_lines import drop_site_lines
 from fleetcast.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity, score_toxicity
 from fleetcast.llm.tree_bpe import encode_texts
 
 TOKENIZER = "word_bpe_49k.json"
+#: Documents count as good from this quality score.
+GOOD_FROM = 0.7
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -116,3 +119,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def language_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 strongest collocations of each language, among phrases that occur 30 times or more."""
     return score_phrases(frequent_phrases(table(spark, root, "documents"), least=30), top=2000)
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A learned quality score for every document; one quarter of the labels is held out from learning."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    learned = fold("doc_id", 4) != 2
+    trusted = table(spark, root, "labels").where(learned & (F.col("quality") == 1)).select("doc_id")
+    model = fit_quality(documents.where(learned), trusted)
+    return score_quality(documents, model, into="score").select(
+        "doc_id", (~learned).alias("held_out"), "score", F.when(F.col("score") >= GOOD_FROM, 1).otherwise(0).alias("predicted"),
+    )
