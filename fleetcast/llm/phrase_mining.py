@@ -29,9 +29,11 @@ without frequent phrases gives no rows. Only the two named columns are read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,6 +100,18 @@ def _map_of(keys: DataFrame) -> np.ndarray:
     return bits
 
 
+@contextmanager
+def _sent(context: SparkContext, *maps: np.ndarray | None) -> Iterator[Broadcast]:
+    """Maps sent to all tasks, packed, and taken back when the block ends."""
+    shared = context.broadcast([None if bits is None else pa.compress(bits, "zstd", asbytes=True) for bits in maps])
+    yield shared
+    shared.destroy()
+
+
+def _received(shared: Broadcast) -> list[np.ndarray | None]:
+    return [None if packed is None else np.frombuffer(pa.decompress(packed, MAP_BITS // 8, "zstd"), dtype=np.uint8) for packed in shared.value]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Phrases, np.ndarray, pa.RecordBatch]]:
     for batch in batches:
         salts = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
@@ -127,16 +141,13 @@ def _count_all(texts: DataFrame) -> DataFrame:
     return texts.select("text", "salt").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _count_extensions(texts: DataFrame, proposed: np.ndarray, before: np.ndarray | None) -> DataFrame:
-    """Occurrences of the phrases whose two shorter phrases are in the map ``proposed``, but were not both in ``before``.
+def _count_extensions(texts: DataFrame, maps: Broadcast) -> DataFrame:
+    """Occurrences of the phrases whose two shorter phrases are in the first map, but were not both in the second.
 
-    The first pass (``before`` is None) also counts every word, and all words of each language.
+    The first pass, which has no second map, also counts every word, and all words of each language.
     """
-    context = texts.sparkSession.sparkContext
-    maps = context.broadcast((proposed, before))
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        proposed, before = maps.value
+        proposed, before = _received(maps)
         for phrases, _, _ in _blocks(batches):
             keys, whole = phrases.keys(1)
             counted, totals = [keys[:0]], {}
@@ -158,16 +169,15 @@ def _count_extensions(texts: DataFrame, proposed: np.ndarray, before: np.ndarray
     return texts.select("text", "salt").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _look_up(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _look_up(texts: DataFrame, maps: Broadcast) -> DataFrame:
     """The language and the words of the phrases in a map: key, lang, phrase."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
-
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (frequent,) = _received(maps)
         for phrases, data, rows in _blocks(batches):
             lowered = _LOWER[data].tobytes()
             for size in range(1, LONGEST + 1):
                 keys, whole = phrases.keys(size)
-                at = np.flatnonzero(whole & _in_map(shared.value, keys))
+                at = np.flatnonzero(whole & _in_map(frequent, keys))
                 keys, first = np.unique(keys[at], return_index=True)
                 at = at[first]
                 spans = zip(phrases.starts[at].tolist(), phrases.ends[at + size - 1].tolist())
@@ -187,12 +197,14 @@ def frequent_phrases(docs: DataFrame, least: int = 30, text: str = "text", lang:
     """
     language = F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN))
     texts = docs.select(F.col(text).alias("text"), language.alias("lang"), F.xxhash64(language).alias("salt"), F.xxhash64(*docs.columns).alias("_row")).where("text is not null")
+    context = docs.sparkSession.sparkContext
     sample = texts.where(F.pmod("_row", F.lit(1000)) < int(1000 * SAMPLE))
     shorter = F.col("key").bitwiseAND(3) < LONGEST - 1
     proposed = _map_of(_count_all(sample).where((F.col("n") >= max(2, int(LOWERED * SAMPLE * least))) & shorter))
     before, found = None, []
     while True:
-        found.append(written(_count_extensions(texts, proposed, before).where(F.col("n") >= least), "phrase-counts"))
+        with _sent(context, proposed, before) as maps:
+            found.append(written(_count_extensions(texts, maps).where(F.col("n") >= least), "phrase-counts"))
         news = _map_of(found[-1].where(shorter)) & ~proposed
         if not news.any():
             break
@@ -200,8 +212,9 @@ def frequent_phrases(docs: DataFrame, least: int = 30, text: str = "text", lang:
     counts = found[0]
     for more in found[1:]:
         counts = counts.unionByName(more)
-    named = _look_up(texts, _map_of(counts)).join(counts, "key")
-    phrases = written(named.select("lang", "phrase", (F.col("key").bitwiseAND(3) + 1).cast("int").alias("size"), F.col("n").alias("a")), "phrases")
+    with _sent(context, _map_of(counts)) as maps:
+        named = _look_up(texts, maps).join(counts, "key")
+        phrases = written(named.select("lang", "phrase", (F.col("key").bitwiseAND(3) + 1).cast("int").alias("size"), F.col("n").alias("a")), "phrases")
     # A language is a handful of rows, each with the number of its words.
     totals = phrases.select("lang").distinct().withColumn("key", F.xxhash64("lang").bitwiseOR(F.lit(3))).join(counts, "key").select("lang", "n")
     return phrases.join(totals, "lang")
