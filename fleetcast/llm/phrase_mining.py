@@ -4,22 +4,21 @@ A phrase is a run of up to four words inside a piece of text between punctuation
 marks. A phrase can only be frequent if the two phrases that it has without its
 last and without its first word are. That gives these steps:
 
-1. Phrases that are frequent in a sample of the texts, by a lowered threshold,
-   are proposed.
+1. Phrases that are frequent in a sample of the texts are proposed.
 2. One pass over all texts counts, exactly, every word and every phrase whose two
    shorter phrases are proposed. These are the proposed phrases and their negative
    border: the smallest phrases that the sample did not find frequent.
 3. Where a phrase of the border is frequent after all, longer phrases may have been
-   missed. So another pass counts the phrases whose shorter ones are now known to be
-   frequent, and which no pass has counted yet. This goes on until a pass finds
-   nothing that could be extended: after three further passes at most.
+   missed. So another pass counts every phrase that has not been counted yet and whose
+   shorter ones are frequent, or not counted either. Phrases can grow by more than one
+   word in this pass, so it leaves nothing to extend. It also looks up the words of the
+   frequent phrases, since passes count 62-bit hashes.
 
-The sample therefore decides how many passes it takes, never the result.
+The sample therefore decides how much the second pass has to count, never the result.
 
-Passes count 62-bit hashes of phrases and tell proposed ones by a map of ``MAP_BITS``
-bits, which is all that tasks and driver hold of them. At worst a full map lets
-phrases through that need not be counted. The phrases' words are looked up at the end,
-for frequent ones only. :func:`score_phrases` turns counts into collocations.
+Proposed and frequent phrases are told by maps of ``MAP_BITS`` bits, which is all that
+tasks and driver hold of them. At worst a full map lets phrases through that need not be
+counted. :func:`score_phrases` turns counts into collocations.
 
 A null text has no words. A null language is the language ``und``. Repeated rows count
 as often as they stand there. Texts are read whole, whatever their length. A table
@@ -42,8 +41,8 @@ from fleetcast.llm.word_arrays import text_blocks, window_hashes, word_hashes
 
 #: Longest phrase, in words. The two low bits of a key hold the length less one.
 LONGEST = 4
-#: Share of the texts in the sample, and the part of the threshold that it must reach there.
-SAMPLE, LOWERED = 0.1, 0.6
+#: Share of the texts in the sample.
+SAMPLE = 0.05
 #: The map of proposed phrases takes this many bits: 32 MiB.
 MAP_BITS = 1 << 28
 UNKNOWN = "und"
@@ -54,8 +53,8 @@ _KIND[[9, 32]] = _SPACE
 _KIND[list(b".,;:!?\n\x0b\x0c\r")] = _PIECE_END
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-#: Bytes of text whose phrases are counted at a time.
-_BLOCK = 1 << 22
+#: Bytes of text that are read at a time, and phrases that are counted together.
+_BLOCK, _TOGETHER = 1 << 21, 1 << 22
 
 
 class _Phrases:
@@ -73,7 +72,7 @@ class _Phrases:
         self.starts, self.ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         self.rows = np.searchsorted(bounds, self.starts, side="right") - 1
         # Grows at every piece end and at every new text, so it tells pieces apart.
-        self.piece = np.cumsum(kind == _PIECE_END, dtype=np.int64)[self.starts] + self.rows
+        self.piece = np.searchsorted(np.flatnonzero(kind == _PIECE_END), self.starts) + self.rows
         self.words = word_hashes(data, self.starts, self.ends, lower=True)
         self.salts = salts
 
@@ -119,75 +118,78 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Phrases, np.nd
             yield _Phrases(data, bounds, salts[first:end]), data, batch.slice(first, end - first)
 
 
-def _tally(keys: list[np.ndarray], extra: dict[int, int]) -> pa.RecordBatch:
-    found, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.concatenate([found, np.array(list(extra), dtype=np.uint64)]).view(np.int64)),
-        pa.array(np.concatenate([counts, np.array(list(extra.values()), dtype=np.int64)])),
-    ], ["key", "n"])
+def _tallies(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How often each key occurs in the arrays, many of which are counted together."""
+    held, size = [np.zeros(0, dtype=np.uint64)], 0
+    for keys in found:
+        held.append(keys)
+        size += len(keys)
+        if size > _TOGETHER:
+            yield pa.RecordBatch.from_arrays(_counted(held), ["key", "n"])
+            held, size = held[:1], 0
+    yield pa.RecordBatch.from_arrays(_counted(held), ["key", "n"])
 
 
-def _total_key(salts: np.ndarray) -> np.ndarray:
-    return salts | np.uint64(3)
+def _counted(held: list[np.ndarray]) -> list[pa.Array]:
+    keys, counts = np.unique(np.concatenate(held), return_counts=True)
+    return [pa.array(keys.view(np.int64)), pa.array(counts)]
 
 
 def _count_all(texts: DataFrame) -> DataFrame:
     """Occurrences of every phrase: key, n."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for phrases, _, _ in _blocks(batches):
-            runs = [phrases.keys(size) for size in range(1, LONGEST + 1)]
-            yield _tally([keys[whole] for keys, whole in runs], {})
+        runs = (phrases.keys(size) for phrases, _, _ in _blocks(batches) for size in range(1, LONGEST + 1))
+        yield from _tallies(keys[whole] for keys, whole in runs)
 
     return texts.select("text", "salt").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _count_extensions(texts: DataFrame, maps: Broadcast) -> DataFrame:
-    """Occurrences of the phrases whose two shorter phrases are in the first map, but were not both in the second.
-
-    The first pass, which has no second map, also counts every word, and all words of each language.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        proposed, before = _received(maps)
+def _count_proposed(texts: DataFrame, maps: Broadcast) -> DataFrame:
+    """Occurrences of every word, of all words of a language, and of the phrases whose two shorter phrases are in the map: key, n."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        (proposed,) = _received(maps)
         for phrases, _, _ in _blocks(batches):
             keys, whole = phrases.keys(1)
-            counted, totals = [keys[:0]], {}
-            if before is None:
-                counted.append(keys)
-                languages, words = np.unique(phrases.salts[phrases.rows], return_counts=True)
-                totals = dict(zip(_total_key(languages).tolist(), words.tolist()))
+            yield keys
+            yield phrases.salts[phrases.rows] | np.uint64(3)
             for size in range(2, LONGEST + 1):
                 known = whole & _in_map(proposed, keys)
-                settled = _in_map(before, keys) if before is not None else None
                 keys, whole = phrases.keys(size)
-                n = len(keys)
-                wanted = whole & known[:n] & known[1:n + 1]
-                if settled is not None:
-                    wanted &= ~(settled[:n] & settled[1:n + 1])
-                counted.append(keys[wanted])
-            yield _tally(counted, totals)
+                yield keys[whole & known[:len(keys)] & known[1:len(keys) + 1]]
 
-    return texts.select("text", "salt").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.select("text", "salt").mapInArrow(lambda batches: _tallies(counted(batches)), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _look_up(texts: DataFrame, maps: Broadcast) -> DataFrame:
-    """The language and the words of the phrases in a map: key, lang, phrase."""
+def _count_rest(texts: DataFrame, maps: Broadcast) -> DataFrame:
+    """Occurrences of the phrases that were not counted before but may be frequent, and the words of all that may be: key, n, lang, phrase.
+
+    The maps hold the proposed phrases and the frequent ones. ``n`` is 0 for phrases that were counted before.
+    """
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (frequent,) = _received(maps)
+        proposed, frequent = _received(maps)
         for phrases, data, rows in _blocks(batches):
             lowered = _LOWER[data].tobytes()
+            keys, whole = phrases.keys(1)
+            possible, counted = _in_map(frequent, keys), np.ones(len(keys), dtype=bool)
             for size in range(1, LONGEST + 1):
-                keys, whole = phrases.keys(size)
-                at = np.flatnonzero(whole & _in_map(frequent, keys))
-                keys, first = np.unique(keys[at], return_index=True)
+                if size > 1:
+                    known = _in_map(proposed, keys) & whole
+                    keys, whole = phrases.keys(size)
+                    n = len(keys)
+                    counted = known[:n] & known[1:n + 1]
+                    possible = whole & possible[:n] & possible[1:n + 1]
+                    possible &= ~counted | _in_map(frequent, keys)
+                at = np.flatnonzero(possible)
+                found, first, times = np.unique(keys[at], return_index=True, return_counts=True)
                 at = at[first]
                 spans = zip(phrases.starts[at].tolist(), phrases.ends[at + size - 1].tolist())
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys.view(np.int64)), rows.column(2).take(pa.array(phrases.rows[at])),
+                    pa.array(found.view(np.int64)), pa.array(np.where(counted[at], 0, times)), rows.column(2).take(pa.array(phrases.rows[at])),
                     pa.array([b" ".join(lowered[a:b].split()) for a, b in spans], pa.binary()).cast(pa.string()),
-                ], ["key", "lang", "phrase"])
+                ], ["key", "n", "lang", "phrase"])
 
-    named = texts.select("text", "salt", "lang").mapInArrow(look_up, "key long, lang string, phrase string")
-    return named.groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+    named = texts.select("text", "salt", "lang").mapInArrow(look_up, "key long, n long, lang string, phrase string")
+    return named.groupBy("key").agg(F.sum("n").alias("n"), F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -199,22 +201,13 @@ def frequent_phrases(docs: DataFrame, least: int = 30, text: str = "text", lang:
     texts = docs.select(F.col(text).alias("text"), language.alias("lang"), F.xxhash64(language).alias("salt"), F.xxhash64(*docs.columns).alias("_row")).where("text is not null")
     context = docs.sparkSession.sparkContext
     sample = texts.where(F.pmod("_row", F.lit(1000)) < int(1000 * SAMPLE))
-    shorter = F.col("key").bitwiseAND(3) < LONGEST - 1
-    proposed = _map_of(_count_all(sample).where((F.col("n") >= max(2, int(LOWERED * SAMPLE * least))) & shorter))
-    before, found = None, []
-    while True:
-        with _sent(context, proposed, before) as maps:
-            found.append(written(_count_extensions(texts, maps).where(F.col("n") >= least), "phrase-counts"))
-        news = _map_of(found[-1].where(shorter)) & ~proposed
-        if not news.any():
-            break
-        before, proposed = proposed, proposed | news
-    counts = found[0]
-    for more in found[1:]:
-        counts = counts.unionByName(more)
-    with _sent(context, _map_of(counts)) as maps:
-        named = _look_up(texts, maps).join(counts, "key")
-        phrases = written(named.select("lang", "phrase", (F.col("key").bitwiseAND(3) + 1).cast("int").alias("size"), F.col("n").alias("a")), "phrases")
+    proposed = _map_of(_count_all(sample).where((F.col("n") >= max(2, int(SAMPLE * least))) & (F.col("key").bitwiseAND(3) < LONGEST - 1)))
+    with _sent(context, proposed) as maps:
+        counts = written(_count_proposed(texts, maps).where(F.col("n") >= least), "phrase-counts")
+    with _sent(context, proposed, _map_of(counts)) as maps:
+        found = _count_rest(texts, maps).join(counts.select("key", F.col("n").alias("before")), "key", "left")
+        phrases = found.select("lang", "phrase", (F.col("key").bitwiseAND(3) + 1).cast("int").alias("size"), F.coalesce("before", "n").alias("a"))
+        phrases = written(phrases.where(F.col("a") >= least), "phrases")
     # A language is a handful of rows, each with the number of its words.
     totals = phrases.select("lang").distinct().withColumn("key", F.xxhash64("lang").bitwiseOR(F.lit(3))).join(counts, "key").select("lang", "n")
     return phrases.join(totals, "lang")

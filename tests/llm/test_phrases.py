@@ -71,7 +71,7 @@ def test_counts_and_scores_equal_a_full_count(spark):
 
 
 def test_the_sample_never_changes_the_result(spark, monkeypatch):
-    # Without a sample nothing is proposed, so phrases grow by one word in each pass.
+    # Without a sample nothing is proposed, so all phrases are left to the second pass.
     monkeypatch.setattr(phrase_mining, "SAMPLE", 0)
     check(spark, made_up_rows(8), 12, 2000)
 
