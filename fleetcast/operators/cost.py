@@ -24,6 +24,8 @@ GPU_PRICES = {"V100": 10.0, "P100": 5.0, "T4": 2.0, "MISC": 1.0}
 FEATURES = ["util_mean", "util_max", "plan_mean", "queue_trend", "lag_util_max_24h", "hour_sin", "hour_cos",
             "day_of_week"]
 TARGET = "target_util_max_24h"
+# Models are fitted per pool unless told otherwise.
+POOL = ["gpu_type"]
 QUANTILE = 0.95
 TRAIN_FRACTION = 0.8
 
@@ -91,25 +93,25 @@ def priced(df: DataFrame, prices: DataFrame) -> DataFrame:
     return df.join(F.broadcast(prices), "gpu_type", "inner")
 
 
-def scaling_stats(split: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per priced pool and feature: training mean, population deviation, and scale (1 for constant)."""
+def scaling_stats(split: DataFrame, prices: DataFrame, by: list[str] = POOL) -> DataFrame:
+    """Per priced pool (or group of the columns ``by``) and feature: training mean, population deviation, and scale (1 for constant)."""
     train = priced(split.where(F.col("split") == "train"), prices)
     stack = ", ".join(f"'{f}', CAST({f} AS DOUBLE)" for f in FEATURES)
-    long = train.select("gpu_type", F.expr(f"stack({len(FEATURES)}, {stack}) AS (feature, x)"))
+    long = train.select(*by, F.expr(f"stack({len(FEATURES)}, {stack}) AS (feature, x)"))
     # Two passes with sums in sorted order (a pool's training rows are
     # bounded by its half hours): exact mean first, then the deviation.
-    means = long.groupBy("gpu_type", "feature").agg(
+    means = long.groupBy(*by, "feature").agg(
         (ordered_sum("x") / F.count("x")).alias("mean"), (F.min("x") == F.max("x")).alias("constant")
     )
-    dev = long.join(F.broadcast(means), ["gpu_type", "feature"]).select(
-        "gpu_type", "feature", "mean", "constant", ((F.col("x") - F.col("mean")) * (F.col("x") - F.col("mean"))).alias("d2")
+    dev = long.join(F.broadcast(means), [*by, "feature"]).select(
+        *by, "feature", "mean", "constant", ((F.col("x") - F.col("mean")) * (F.col("x") - F.col("mean"))).alias("d2")
     )
-    stats = dev.groupBy("gpu_type", "feature", "mean", "constant").agg(
+    stats = dev.groupBy(*by, "feature", "mean", "constant").agg(
         # The mean of equal values can miss them by a rounding error.
         F.when(F.col("constant"), F.lit(0.0)).otherwise(F.sqrt(ordered_sum("d2") / F.count("d2"))).alias("std")
     )
     return stats.select(
-        "gpu_type", "feature", "mean", "std",
+        *by, "feature", "mean", "std",
         F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")).alias("scale"),
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcast.operators import cost, linear_quantile
-from fleetcast.operators.boosted_quantile import BoostingParams, boosted_predictions
+from fleetcast.operators.boosted_quantile import BoostingParams, fit_boosted_quantile, predict_boosted
 from fleetcast.plans.features import FEATURE_CTES, pipeline
 from fleetcast.session import checkpoint_root
 from fleetcast.sqltext import with_ctes
@@ -64,15 +64,18 @@ def persistence_shortage_window(spark: SparkSession, root: str) -> DataFrame:
     return cost.shortage_window(cost.persistence_scored(split(spark, root), prices))
 
 
-class Backtest:
-    """The forecasters of one table of split rows, each fitted once.
+class Forecasters:
+    """Both forecasters of one table of split rows, each fitted once per priced pool.
 
-    Results live as long as the object, so a new one always sees the current tables.
+    ``by`` names the columns that tell apart the groups to fit. Rows marked ``train`` are
+    learned from, and all rows are scored. Results live as long as the object, so a new one
+    always sees the current tables.
     """
 
-    def __init__(self, split_rows: DataFrame, params: BoostingParams = BoostingParams()):
+    def __init__(self, split_rows: DataFrame, params: BoostingParams = BoostingParams(), by: list[str] = cost.POOL):
         self.spark = split_rows.sparkSession
         self.params = params
+        self.by = by
         self.prices = cost.price_table(self.spark)
         self._split = split_rows
 
@@ -85,12 +88,12 @@ class Backtest:
     @cached_property
     def standardized(self) -> DataFrame:
         """The same rows with features scaled by their training mean and deviation."""
-        return linear_quantile.standardize(self.rows, cost.scaling_stats(self.rows, self.prices)).checkpoint(eager=True)
+        return linear_quantile.standardize(self.rows, cost.scaling_stats(self.rows, self.prices, self.by), self.by).checkpoint(eager=True)
 
     @cached_property
     def linear_fits(self) -> list[dict]:
         """One linear fit per pool with training rows."""
-        fits = [r.asDict() for r in linear_quantile.fit_linear_quantile(self.standardized.where(F.col("split") == "train")).collect()]
+        fits = [r.asDict() for r in linear_quantile.fit_linear_quantile(self.standardized.where(F.col("split") == "train"), by=self.by).collect()]
         for fit in fits:
             if not fit["converged"]:
                 log.warning("linear fit of pool %s stopped after %d passes without converging", fit["gpu_type"], fit["iterations"])
@@ -99,24 +102,33 @@ class Backtest:
     @cached_property
     def linear_scored(self) -> DataFrame:
         """All rows of fitted pools with the linear model's prediction."""
-        return linear_quantile.predict(self.standardized, self.linear_fits).select("gpu_type", "datetime", "split", "target", "prediction")
+        return linear_quantile.predict(self.standardized, self.linear_fits, by=self.by).select(*self.by, "datetime", "split", "target", "prediction")
+
+    @cached_property
+    def boosted_model(self) -> DataFrame:
+        """The nodes of one boosted model per pool with training rows, written."""
+        return fit_boosted_quantile(self.rows.where(F.col("split") == "train"), self.params, by=self.by).checkpoint(eager=True)
 
     @cached_property
     def boosted_scored(self) -> DataFrame:
-        """All rows of pools with training rows, with the boosted model's prediction."""
-        return boosted_predictions(self.rows, self.params).checkpoint(eager=True)
+        """All rows of pools with training rows, with the written boosted model's prediction."""
+        return predict_boosted(self.rows, self.boosted_model, by=self.by).select(*self.by, "datetime", "split", "target", "prediction").checkpoint(eager=True)
 
     @cached_property
     def test_rows(self) -> DataFrame:
         """Test half hours with the actual peak and the forecast of each model."""
         def scored(df: DataFrame, model: str) -> DataFrame:
             return df.where(F.col("split") == "test").select(
-                "gpu_type", F.lit(model).alias("model"), "datetime", F.col("target").alias("actual"),
+                *self.by, F.lit(model).alias("model"), "datetime", F.col("target").alias("actual"),
                 F.col("prediction").alias("forecast"),
             )
 
         return scored(self.linear_scored, "linear").unionByName(scored(self.boosted_scored, "boosted"))
 
+
+class Backtest(Forecasters):
+    """The forecasters of each priced pool, priced on its test rows."""
+
     def costs(self) -> DataFrame:
         """Per priced pool and model: waste, shortage and cost on the test period, or why it was skipped."""
         counts = self.rows.groupBy("gpu_type").agg(
@@ -186,6 +198,11 @@ def boosted_quantile_forecast(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def boosted_quantile_model(spark: SparkSession, root: str) -> DataFrame:
+    """The boosted forecaster of each priced pool as a table of tree nodes, from which any half hour can be scored."""
+    return backtest(spark, root).boosted_model
+
+
 def quantile_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Per priced pool and model: waste, shortage and cost on the test period, or why it was skipped."""
     return backtest(spark, root).costs()

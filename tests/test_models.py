@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.operators import linear_quantile
-from fleetcast.operators.boosted_quantile import BoostingParams, boosted_predictions
+from fleetcast.operators.boosted_quantile import BoostingParams, fit_boosted_quantile, predict_boosted
 
 Q = 0.95
 
@@ -91,7 +91,8 @@ def test_boosting_beats_a_constant_quantile_on_a_step(spark):
     df, names = table(spark, "P", x, y, split)
     df = df.select("gpu_type", "datetime", "split", *[F.col(n).alias(f) for n, f in zip(names, _features())],
                    "target")
-    out = boosted_predictions(df, BoostingParams(trees=40, depth=2, rate=0.3)).toPandas()
+    model = fit_boosted_quantile(df.where("split = 'train'"), BoostingParams(trees=40, depth=2, rate=0.3))
+    out = predict_boosted(df, model).toPandas()
     test = out[out.split == "test"]
     train = out[out.split == "train"]
     constant = np.quantile(train.target, Q)
@@ -105,6 +106,37 @@ def _features():
     return FEATURES
 
 
+def test_a_boosted_model_is_a_table_of_nodes(spark, tmp_path):
+    x, y, split = _step_signal(n=300)
+    df, names = table(spark, "P", x, y, split)
+    df = df.select("gpu_type", "datetime", "split", *[F.col(n).alias(f) for n, f in zip(names, _features())], "target")
+    fit_boosted_quantile(df.where("split = 'train'"), BoostingParams(trees=20)).write.parquet(str(tmp_path / "model"))
+    written = spark.read.parquet(str(tmp_path / "model"))
+    nodes = {(r.tree, r.node): r for r in written.collect()}
+    assert len(nodes) == written.count() and {t for t, _ in nodes} == set(range(21)) and max(n for _, n in nodes) <= 63
+    for (tree, node), r in nodes.items():
+        assert (r.value is None) == (r.feature is not None) == (r.threshold is not None)
+        assert ((tree, 2 * node) in nodes) == ((tree, 2 * node + 1) in nodes) == (r.feature is not None)
+        assert node == 1 or nodes[tree, node // 2].feature is not None
+    assert nodes[0, 1].value == sorted(df.where("split = 'train'").toPandas().target)[int(np.ceil(0.95 * 240)) - 1]
+
+    def follow(row):
+        total = 0.0
+        for tree in range(21):
+            node = 1
+            while nodes[tree, node].feature:
+                node = 2 * node + (row[nodes[tree, node].feature] > nodes[tree, node].threshold)
+            total += nodes[tree, node].value
+        return total
+
+    # Rows that had no part in the fit are scored from the written table alone.
+    given = {r["datetime"]: follow(r) for r in df.toPandas().to_dict("records")}
+    scored = predict_boosted(df, written).toPandas()
+    assert len(scored) == 300 and all(p == pytest.approx(given[t]) for t, p in zip(scored.datetime, scored.prediction))
+    train = scored[scored.split == "train"]
+    assert pinball(train.target - train.prediction) <= pinball(train.target - nodes[0, 1].value)
+
+
 def dual_lower_bound(design, y, beta, q=Q):
     """A feasible point of the dual (X'd = 0, q - 1 <= d <= q) gives a lower bound y'd on the minimum.
 
