@@ -16,10 +16,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcast.plans.features import FeaturePipeline, write_feature_table
 from fleetcast.session import checkpoint_root, scratch_path
-from fleetcast.streaming.store import completed_attempts, new_attempt
 from fleetcast.sources import archives as arc
-from fleetcast.sources.trace_tables import LANDED_NAMES, TABLE_COLUMNS
+from fleetcast.sources.feature_files import read_features_parquet
+from fleetcast.sources.trace_tables import LANDED_NAMES, TABLE_COLUMNS, TRACE_ORDER, TraceTables, clean
+from fleetcast.streaming.store import completed_attempts, new_attempt
 
 log = logging.getLogger(__name__)
 
@@ -109,8 +111,9 @@ def land_archives(spark: SparkSession, archives: DataFrame, out: str) -> tuple[D
         except Exception as err:  # one table's failure must not stop the others
             log.error("landing %s failed: %s", table, err)
             outcome[table] = f"failed: {type(err).__name__}"
-    all_rejected(lines).write.mode("errorifexists").parquet(f"{out}/rejected_lines/{delivery}")
     failed = F.col("table_name").isin(*(t for t, result in outcome.items() if result.startswith("failed")))
+    # Lines of a failed table come again with its archives.
+    all_rejected(lines).where(~failed).write.mode("errorifexists").parquet(f"{out}/rejected_lines/{delivery}")
     report = landing_report(rows).withColumn("status", F.when(failed, F.lit("failed")).otherwise(F.col("status")))
     report.write.mode("errorifexists").parquet(f"{out}/landing_report/{delivery}")
     report = spark.read.parquet(f"{out}/landing_report/{delivery}")
@@ -119,6 +122,41 @@ def land_archives(spark: SparkSession, archives: DataFrame, out: str) -> tuple[D
     return report if earlier is None else earlier.unionByName(report), outcome
 
 
+def land_delivery(spark: SparkSession, archives: DataFrame, out: str) -> DataFrame:
+    """Land a delivery by :func:`land_archives` and report what it changed.
+
+    One row per archive: path, status (``landed``, ``already_landed``, ``unreadable`` or ``failed``),
+    table_name, added_rows, and table_rows, the rows of that table after the delivery. The report
+    is on the tables as they stand now; later deliveries do not change it.
+    """
+    landed_before = spark.createDataFrame([], "path string, before boolean")
+    if completed_attempts(spark, f"{out}/landing_report"):
+        reports = read_landed(spark, out, "landing_report").where("status = 'landed'")
+        landed_before = reports.select("path", F.lit(True).alias("before")).distinct()
+    report, _ = land_archives(spark, archives, out)
+    sizes = None
+    for table in RAW_TABLES:
+        rows = read_landed(spark, out, LANDED_NAMES[table]).agg(F.count(F.lit(1)).alias("table_rows")).withColumn("table_name", F.lit(table))
+        sizes = rows if sizes is None else sizes.unionByName(rows)
+    status = F.when(F.col("before"), "already_landed").otherwise(F.col("status"))
+    return report.join(landed_before, "path", "left").join(F.broadcast(sizes), "table_name", "left").select(
+        "path", status.alias("status"), "table_name",
+        F.when(status == "landed", F.col("parsed_rows")).otherwise(0).cast("bigint").alias("added_rows"), "table_rows",
+    )
+
+
+def feature_table_from_archives(spark: SparkSession, archives: DataFrame, out: str) -> DataFrame:
+    """Land a delivery under ``out`` and build the feature table from all rows landed there.
+
+    Bad lines go to ``rejected_lines`` and unreadable archives to ``landing_report``. The feature
+    table replaces an earlier one under ``out/features`` and is returned as read back from there.
+    """
+    land_archives(spark, archives, out)
+    tables = TraceTables(*(clean(read_landed(spark, out, LANDED_NAMES[t]), t) for t in TRACE_ORDER))
+    paths = write_feature_table(FeaturePipeline(tables).features, f"{out}/features")
+    return read_features_parquet(spark, paths["parquet"])
+
+
 # Query functions.
 
 def archive_member_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -126,29 +164,34 @@ def archive_member_rows(spark: SparkSession, root: str) -> DataFrame:
     return arc.member_lines(unpacked(spark, root))
 
 
+def delivered_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Typed rows of one raw table's members; lines of other tables are not unpacked."""
+    return parsed_table(arc.member_lines(arc.unpack_archives(read_archives(spark, root), table)), table)
+
+
 def parse_job_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the job_table members."""
-    return parsed_table(arc.member_lines(unpacked(spark, root)), "job_table")
+    return delivered_table(spark, root, "job_table")
 
 
 def parse_task_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the task_table members."""
-    return parsed_table(arc.member_lines(unpacked(spark, root)), "task_table")
+    return delivered_table(spark, root, "task_table")
 
 
 def parse_instance_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the instance_table members."""
-    return parsed_table(arc.member_lines(unpacked(spark, root)), "instance_table")
+    return delivered_table(spark, root, "instance_table")
 
 
 def parse_sensor_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the sensor_table members."""
-    return parsed_table(arc.member_lines(unpacked(spark, root)), "sensor_table")
+    return delivered_table(spark, root, "sensor_table")
 
 
 def parse_machine_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of the machine_spec members."""
-    return parsed_table(arc.member_lines(unpacked(spark, root)), "machine_spec")
+    return delivered_table(spark, root, "machine_spec")
 
 
 def rejected_lines_report(spark: SparkSession, root: str) -> DataFrame:
@@ -160,3 +203,8 @@ def archive_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land all archives into a fresh folder under the checkpoint root; return the per-archive report."""
     report, _ = land_archives(spark, read_archives(spark, root), scratch_path(spark, "landing"))
     return report
+
+
+def delivery_to_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table of a delivery of raw archives, landed into a fresh folder under the checkpoint root."""
+    return feature_table_from_archives(spark, read_archives(spark, root), scratch_path(spark, "delivery"))

@@ -20,6 +20,7 @@ import sys
 import tarfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -86,7 +87,7 @@ def _count_members(content: bytes) -> list[tuple[str, int]]:
     return counts
 
 
-def _unpack_one(path: str, content: bytes | None) -> Iterator[dict]:
+def _unpack_one(path: str, content: bytes | None, table: str | None) -> Iterator[dict]:
     try:
         if content is None:
             raise ValueError("archive has no content")
@@ -96,19 +97,21 @@ def _unpack_one(path: str, content: bytes | None) -> Iterator[dict]:
         return
     for name, n in counts:
         yield {"path": path, "member": name, "line_no": None, "line": None, "lines": n, "status": "landed"}
+    if table and all(posixpath.basename(name) != f"{table}.csv" for name, _ in counts):
+        return
     for name, file in _members(content):
         for no, line in enumerate(_member_lines(file), start=1):
             yield {"path": path, "member": name, "line_no": no, "line": line, "lines": None, "status": None}
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_batches(batches: Iterator[pa.RecordBatch], table: str | None = None) -> Iterator[pa.RecordBatch]:
     buffer: list[dict] = []
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content")
         for i, path in enumerate(paths):
             content = contents[i].as_py()
-            for row in _unpack_one(path, content):
+            for row in _unpack_one(path, content, table):
                 buffer.append(row)
                 if len(buffer) >= _BATCH_LINES:
                     yield pa.RecordBatch.from_pylist(buffer, schema=UNPACKED_SCHEMA)
@@ -117,16 +120,18 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(buffer, schema=UNPACKED_SCHEMA)
 
 
-def unpack_archives(archives: DataFrame) -> DataFrame:
+def unpack_archives(archives: DataFrame, table: str | None = None) -> DataFrame:
     """Summary and line rows of every archive (columns: path, content).
 
+    With ``table``, archives without a member of that raw table give no line rows.
+
     Summary rows (``line_no`` NULL) carry the member, its line count and
     status ``landed``, or status ``unreadable`` with no member. Line rows
     carry member, 1-based ``line_no`` and the line text without its end.
     """
     # Spreads archives over tasks: decompression is the costly step.
     return archives.select("path", "content").repartition(F.col("path")).mapInArrow(
-        _unpack_batches, UNPACKED_DDL
+        partial(_unpack_batches, table=table), UNPACKED_DDL
     )
 
 

@@ -85,9 +85,13 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return clean(spark.read.schema(schema_of(table)).parquet(path), table)
 
 
+# Raw tables in the order of the fields above.
+TRACE_ORDER = ["job_table", "task_table", "instance_table", "sensor_table", "machine_spec"]
+
+
 def read_trace(spark: SparkSession, root: str) -> TraceTables:
     """Read the five landed Parquet tables ``<root>/<name>.parquet``."""
     return TraceTables(
         *(read_table(spark, f"{root}/{LANDED_NAMES[t]}.parquet", t)
-          for t in ("job_table", "task_table", "instance_table", "sensor_table", "machine_spec"))
+          for t in TRACE_ORDER)
     )

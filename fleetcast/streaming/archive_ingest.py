@@ -1,6 +1,7 @@
 """Trace archives ingested as they arrive in a landing folder, each exactly once.
 
-Archives are read with the ``binaryFile`` stream source, oldest first. Each
+Archives come as a stream of paths and contents, such as that of
+:func:`archive_files`, which reads a landing folder oldest first. Each
 micro-batch skips paths already reported, unpacks the rest with the batch
 landing code, appends typed rows to the five tables and rejected lines to
 the quarantine, and appends one report row per archive. Every store is
@@ -49,19 +50,22 @@ def stores(spark: SparkSession, out: str) -> dict[str, BatchStore]:
     return found
 
 
-def start_archive_ingest(spark: SparkSession, base: str, out: str, checkpoint: str, pattern: str = "landing/*/*.tar.gz",
-                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Ingest archives matching ``base/pattern``; report paths are relative to ``base``."""
+def archive_files(spark: SparkSession, base: str, pattern: str = "landing/*/*.tar.gz", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archives matching ``base/pattern`` as they arrive: path, relative to ``base``, and content."""
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(f"{base.rstrip('/')}/{pattern}")
+    return reader.load(f"{base.rstrip('/')}/{pattern}").select(arc.relative_path(F.col("path"), base).alias("path"), "content")
+
+
+def start_archive_ingest(archives: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Ingest a stream of archives (path, content) into the tables under ``out``."""
+    spark = archives.sparkSession
     out_stores = stores(spark, out)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.select(arc.relative_path(F.col("path"), base).alias("path"), "content")
         seen = out_stores["report"].read(before=batch_id).select("path")
-        todo = incoming.join(seen, "path", "left_anti")
+        todo = batch.select("path", "content").join(seen, "path", "left_anti")
         rows = arc.unpack_archives(todo).persist()
         lines = arc.member_lines(rows)
         for table in TABLE_COLUMNS:
@@ -70,7 +74,7 @@ def start_archive_ingest(spark: SparkSession, base: str, out: str, checkpoint: s
         out_stores["report"].write(landing.landing_report(rows), batch_id)
         rows.unpersist()
 
-    writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = archives.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

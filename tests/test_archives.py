@@ -196,3 +196,55 @@ def test_select_pool_rejects_an_empty_pool(spark):
     assert [r.gpu_type for r in pools(df).collect()] == ["T4", "V100"]
     with pytest.raises(ValueError):
         select_pool(df, "P100")
+
+
+def test_rejected_lines_of_a_failed_table_are_stored_once(spark, monkeypatch):
+    # Made-up deliveries: one bad job line, and a table that can't be written at first.
+    archives = spark.createDataFrame([("a", _archive(b"j1,i1\nj2,i2,u2,Failed,1,2\n")), ("b", _archive(b"m1,T4,1,1,2\n", "machine_spec.csv"))], "path string, content binary")
+    out, parsed = scratch_path(spark, "landing-test"), landing.parsed_table
+
+    def broken(lines, table):
+        if table == "job_table":
+            raise OSError("made up")
+        return parsed(lines, table)
+
+    monkeypatch.setattr(landing, "parsed_table", broken)
+    report, outcome = landing.land_archives(spark, archives, out)
+    assert outcome["job_table"].startswith("failed") and outcome["machine_spec"] == "landed"
+    assert {r.path: r.status for r in report.collect()} == {"a": "failed", "b": "landed"}
+    monkeypatch.setattr(landing, "parsed_table", parsed)
+    again = {r.path: tuple(r)[1:] for r in landing.land_delivery(spark, archives, out).collect()}
+    assert again == {"a": ("landed", "job_table", 1, 1), "b": ("already_landed", "machine_spec", 0, 1)}
+    assert landing.read_landed(spark, out, "rejected_lines").count() == 1
+
+
+def test_repeated_deliveries_add_nothing(spark):
+    whole = _archive(_made_up_jobs(0, 5))
+    one = spark.createDataFrame([("a", whole), ("bad", whole[:40])], "path string, content binary")
+    both = one.unionByName(spark.createDataFrame([("b", _archive(_made_up_jobs(5, 3)))], "path string, content binary"))
+    out = scratch_path(spark, "landing-test")
+    reports = [landing.land_delivery(spark, delivery, out) for delivery in (one, both, both)]
+    found = [{r.path: tuple(r)[1:] for r in report.collect()} for report in reports]
+    bad = ("unreadable", None, 0, None)
+    assert found == [
+        {"a": ("landed", "job_table", 5, 5), "bad": bad},
+        {"a": ("already_landed", "job_table", 0, 8), "b": ("landed", "job_table", 3, 8), "bad": bad},
+        {"a": ("already_landed", "job_table", 0, 8), "b": ("already_landed", "job_table", 0, 8), "bad": bad},
+    ]
+
+
+def test_features_from_a_delivery_equal_those_of_its_tables(spark):
+    from fleetcast.plans.features import FeaturePipeline
+    from fleetcast.sources.trace_tables import TRACE_ORDER, TraceTables, clean
+    from helpers import assert_same_rows, epoch_timestamps
+
+    root = data_root("sf0.1")
+    archives = landing.read_archives(spark, root)
+    tables = TraceTables(*(clean(landing.delivered_table(spark, root, t), t) for t in TRACE_ORDER))
+    expected = epoch_timestamps(FeaturePipeline(tables).features).toPandas()
+    assert len(expected)
+    # Another order, other partitions and one more unreadable archive change nothing.
+    more = archives.select("path", "content").unionByName(spark.createDataFrame([("zz", b"not an archive")], "path string, content binary"))
+    assert_same_rows(landing.feature_table_from_archives(spark, more.repartition(3), scratch_path(spark, "landing-test")), expected)
+    only_bad = more.where("path = 'zz'")
+    assert landing.feature_table_from_archives(spark, only_bad, scratch_path(spark, "landing-test")).count() == 0

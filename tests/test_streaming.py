@@ -88,8 +88,8 @@ def test_archive_ingest_once_per_path(spark):
             os.makedirs(os.path.dirname(path), exist_ok=True)
             with open(path, "wb") as handle:
                 handle.write(r.content)
-        run(archive_ingest.start_archive_ingest(spark, f"{base}/in", f"{base}/out", f"{base}/ckpt",
-                                                max_files_per_trigger=2))
+        files = archive_ingest.archive_files(spark, f"{base}/in", max_files_per_trigger=2)
+        run(archive_ingest.start_archive_ingest(files, f"{base}/out", f"{base}/ckpt"))
     got = archive_ingest.ingest_report(spark, f"{base}/out")
     assert_same_rows(got, landing.archive_landing(spark, root).toPandas())
     jobs = archive_ingest.stores(spark, f"{base}/out")["job_table"].read().count()
