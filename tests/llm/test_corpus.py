@@ -5,6 +5,7 @@ import itertools
 
 import numpy as np
 
+import corpus_pipeline
 from corpus_pipeline import keep_one_of_each
 from fleetcast.llm import passage_dedup
 from fleetcast.llm.components import connected_components
@@ -188,3 +189,15 @@ def test_nearest_vectors_of_any_length_and_any_column(spark):
         scores[q] = -np.inf
         hits += i in np.argsort(-scores)[:10]
     assert hits >= 0.9 * 750
+
+
+def test_stages_pass_other_columns_through(spark, tmp_path):
+    # Made-up texts. The extra columns are named like those that the stages add.
+    texts = ["You utter idiot, be gone. " * 3, "A calm walk by the river.", "Another calm day in the hills."] * 20
+    rows = [(i, f"{text} {i}", "en", "site", i, i, i, i) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, toxicity long, lines_dropped long, _dropped long, mix long")
+    docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns, name
+        assert all(r.toxicity == r.lines_dropped == r["_dropped"] == r.mix == r.doc_id for r in kept.collect()), name
