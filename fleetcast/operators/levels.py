@@ -200,7 +200,11 @@ def pool_running_levels(events: DataFrame, bin_seconds: int = BIN_SECONDS, chunk
 
     ``seq`` is the 1-based position of the event in its pool's order.
     """
-    groups = tie_groups(events, bin_seconds)
+    return levels_of_groups(tie_groups(events, bin_seconds), chunk)
+
+
+def levels_of_groups(groups: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """The levels after each event of ``groups`` (:func:`tie_groups`), which are read twice: for the offsets and for the events."""
     seconds = _second_summaries(groups)
     bins = _with_offsets(_compose(seconds, ["gpu_type", "bin_start"], "time"), ["gpu_type"], "bin_start").select(
         "gpu_type", "bin_start", *(F.col(f"off_{m}").alias(f"bin_{m}") for m in ("n", *_MEASURES))

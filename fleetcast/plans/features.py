@@ -66,7 +66,12 @@ class FeaturePipeline:
 
     @cached_property
     def running_levels(self) -> DataFrame:
-        return levels.pool_running_levels(self.events)
+        groups = levels.tie_groups(self.events)
+        if self.materialize:
+            # Counted once, not once for each of its two uses.
+            checkpoint_root(groups.sparkSession)
+            groups = groups.checkpoint(eager=True)
+        return levels.levels_of_groups(groups)
 
     @cached_property
     def bin_stats(self) -> DataFrame:

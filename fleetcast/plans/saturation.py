@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcast.operators import diagnostics, steady_state
 from fleetcast.operators.steady_state import CAPACITY_INVENTORY_SQL
-from fleetcast.plans.features import FEATURE_CTES, pipeline
+from fleetcast.plans.features import FEATURE_CTES, FeaturePipeline, pipeline
+from fleetcast.session import checkpoint_root
 from fleetcast.sqltext import with_ctes
 from fleetcast.streaming.store import new_attempt
 
@@ -66,7 +67,13 @@ def saturation_threshold_counts(spark: SparkSession, root: str) -> DataFrame:
 def saturation_profile(spark: SparkSession, root: str) -> DataFrame:
     """One saturation report row per pool."""
     p, inventory = _inputs(spark, root)
-    return diagnostics.saturation_profile(diagnostics.pool_saturation_panel(p.features, inventory), inventory)
+    return diagnostics.saturation_profile(_kept_panel(p, inventory), inventory)
+
+
+def _kept_panel(p: FeaturePipeline, inventory: DataFrame) -> DataFrame:
+    """The saturation panel, checkpointed: each part of a report reads its row per pool and half hour."""
+    checkpoint_root(inventory.sparkSession)
+    return diagnostics.pool_saturation_panel(p.features, inventory).checkpoint(eager=True)
 
 
 def saturation_report(spark: SparkSession, root: str, out: str) -> dict[str, str]:
@@ -75,7 +82,7 @@ def saturation_report(spark: SparkSession, root: str, out: str) -> dict[str, str
     Each run writes new attempt folders, so earlier reports are kept.
     """
     p, inventory = _inputs(spark, root)
-    sat = diagnostics.pool_saturation_panel(p.features, inventory)
+    sat = _kept_panel(p, inventory)
     tables = {
         "saturation_profile": diagnostics.saturation_profile(sat, inventory),
         "saturation_density": diagnostics.saturation_density(sat),
