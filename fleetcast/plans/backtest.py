@@ -203,6 +203,29 @@ def boosted_quantile_model(spark: SparkSession, root: str) -> DataFrame:
     return backtest(spark, root).boosted_model
 
 
+def feature_ablation(split_rows: DataFrame) -> DataFrame:
+    """The linear forecaster of each priced pool fitted without each of its features in turn, and with all of them.
+
+    A feature that is left out is constant, which adds nothing to a fit with an intercept.
+    """
+    left_out = F.explode(F.array(F.lit("none"), *map(F.lit, cost.FEATURES)))
+    rows = split_rows.withColumn("left_out", left_out)
+    kept = {f: F.when(F.col("left_out") != f, F.col(f).cast("double")).otherwise(0.0) for f in cost.FEATURES}
+    models = Forecasters(rows.withColumns(kept), by=["gpu_type", "left_out"])
+    fits = split_rows.sparkSession.createDataFrame(
+        [(f["gpu_type"], f["left_out"], f["n_train"], f["train_loss"], f["lower_bound"]) for f in models.linear_fits],
+        "gpu_type string, left_out string, n_train bigint, train_loss double, lower_bound double")
+    tested = models.linear_scored.where("split = 'test'").select("gpu_type", "left_out", F.col("target").alias("actual"), F.col("prediction").alias("forecast"))
+    spent = cost_waste() + F.lit(cost.shortage_penalty()) * cost_shortage()
+    costs = cost.priced(tested, models.prices).groupBy("gpu_type", "left_out").agg(F.sum(F.col("price") * spent).alias("test_cost"))
+    return fits.join(costs, ["gpu_type", "left_out"], "left")
+
+
+def forecast_feature_ablation(spark: SparkSession, root: str) -> DataFrame:
+    """What each priced pool's linear forecast loses without each of its features."""
+    return feature_ablation(split(spark, root))
+
+
 def quantile_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Per priced pool and model: waste, shortage and cost on the test period, or why it was skipped."""
     return backtest(spark, root).costs()

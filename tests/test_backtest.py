@@ -57,3 +57,17 @@ def test_queue_waits(spark):
     assert got["P100"] == (1, 0, 1, None, None, None, None)
     assert got["T4"][:4] == (102, 100, 1, 99.0)
     assert got["T4"][4:] == pytest.approx((49, 89, 98), abs=1)
+
+
+def test_leaving_out_a_feature_never_lowers_the_loss(spark):
+    from fleetcast.plans.backtest import feature_ablation
+
+    rows = [("T4", t, "train" if t < 400 else "test", float(t % 7), float(t % 7) + t % 3) for t in range(500)]
+    df = split_rows(spark, rows).withColumn("queue_trend", (F.unix_timestamp("datetime") / 1800 % 3).cast("double"))
+    found = {r.left_out: r for r in feature_ablation(df).collect()}
+    assert set(found) == {"none", *FEATURES}
+    # Only queue_trend says something that no other feature does.
+    assert found["none"].train_loss == pytest.approx(0, abs=1e-6) and found["queue_trend"].train_loss > 10 and found["util_max"].train_loss == pytest.approx(0, abs=1e-6)
+    for r in found.values():
+        assert r.n_train == 400 and r.lower_bound <= r.train_loss <= r.lower_bound + 1e-9 * max(1, r.train_loss)
+    assert found["queue_trend"].test_cost > found["none"].test_cost

@@ -78,6 +78,25 @@ def test_all_pools_are_fitted_together_and_cover_the_quantile(spark):
         assert fits[pool].coefficients[0] == pytest.approx(1.0 if pool == "A" else -2.0, abs=0.2)
 
 
+def test_fits_prove_that_they_are_optimal(spark):
+    rng = np.random.default_rng(9)
+    frames = []
+    for pool, n, spread in (("A", 2000, 1.0), ("B", 60, 100.0), ("C", 500, 0.0), ("D", 3, 1.0), ("E", 1, 1.0)):
+        x = rng.normal(size=(n, 4)).round(1)
+        x[:, 3] = 2 * x[:, 0] - 1  # collinear
+        x[:, 2] = 5.0  # constant
+        y = (3 + x[:, 0] - 2 * x[:, 1] + spread * rng.exponential(size=n)).round(2)
+        frames.append(table(spark, pool, np.repeat(x, 2, axis=0), np.repeat(y, 2))[0])
+    df = frames[0]
+    for more in frames[1:]:
+        df = df.unionByName(more)
+    fits = linear_quantile.fit_linear_quantile(df, features=["f0", "f1", "f2", "f3"]).collect()
+    assert len(fits) == 5
+    for r in fits:
+        assert r.converged and 0 <= r.train_loss - r.lower_bound <= 1e-9 * max(1, r.train_loss), r
+        assert r.iterations < 60
+
+
 def _step_signal(n=600, seed=11):
     rng = np.random.default_rng(seed)
     x = rng.uniform(0, 1, size=(n, 8))
