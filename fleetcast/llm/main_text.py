@@ -9,7 +9,8 @@ element, that element is taken whole.
 
 Parts that are never article text are removed first: scripts, styles, menus,
 page headers, footers, sidebars, forms, adverts, notices and reader comments,
-told by element, role, and whole words of class and id.
+told by element, role, and whole words of class and id. Captions stay, and so does everything
+in a code listing, where a class such as ``comment`` only gives a colour.
 
 A null or empty page, and one without text, gives an empty string. Unclosed
 elements, stray end tags and pages of any length are read to the end.
@@ -19,7 +20,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,12 +30,13 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm.frames import shield, unshield
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+# A quotation mark opens a value only right after an equals sign; elsewhere it is a character like any other.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.S)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg math select".split())
-REMOVED = frozenset("nav footer aside form button dialog menu object canvas head figcaption".split())
+REMOVED = frozenset("nav footer aside form button dialog menu object canvas head".split())
 REMOVED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu form".split())
 #: Words of a class or id that mark a part as something other than the article.
 REMOVED_WORDS = frozenset(
@@ -42,12 +46,13 @@ REMOVED_WORDS = frozenset(
     "subscribe toolbar widget".split()
 )
 BLOCKS = frozenset(
-    "address article blockquote body center dd details div dl dt fieldset figure h1 h2 h3 h4 h5 h6 header hgroup hr html li main ol p pre "
+    "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr html li main ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
 PARAGRAPHS = frozenset("p pre td li blockquote dd h1 h2 h3 h4 h5 h6 div section article main body html".split())
 #: Elements that the start of another one of the same kind closes, and what stops the search.
 CLOSED_BY = {"p": BLOCKS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "tr": frozenset(["tr"]), "option": frozenset(["option"])}
+CLOSING = frozenset().union(*CLOSED_BY.values())
 SCOPES = frozenset("ul ol dl table div section article main body html blockquote".split())
 SIBLING_SHARE = 0.2
 
@@ -55,10 +60,12 @@ SIBLING_SHARE = 0.2
 class Element:
     """One element: its tag, parent, and what it scores."""
 
-    __slots__ = ("tag", "parent", "removed", "points", "text", "linked")
+    __slots__ = ("tag", "parent", "removed", "in_article", "in_code", "points", "text", "linked")
 
     def __init__(self, tag: str, parent: "Element | None", removed: bool):
         self.tag, self.parent, self.removed = tag, parent, removed
+        self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
+        self.in_code = tag in ("pre", "code") or parent is not None and parent.in_code
         self.points = 0.0
         self.text = self.linked = 0  # characters below, and those in links
 
@@ -72,8 +79,7 @@ class Element:
 def _unwanted(tag: str, attributes: str, parent: Element) -> bool:
     if tag in REMOVED:
         return True
-    inside_article = any(e.tag in ("article", "main") for e in (parent, *parent.ancestors()))
-    if tag == "header" and not inside_article:
+    if tag == "header" and not parent.in_article:
         return True
     if "=" not in attributes and "hidden" not in attributes:
         return False
@@ -86,7 +92,7 @@ def _unwanted(tag: str, attributes: str, parent: Element) -> bool:
         elif name == "hidden" or name == "aria-hidden":
             if name == "hidden" or value == "true":
                 return True
-        elif tag not in ("body", "html", "article", "main") and not REMOVED_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
+        elif name in ("class", "id") and tag not in ("body", "html", "article", "main") and not parent.in_code and not REMOVED_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
             return True
     return False
 
@@ -97,6 +103,13 @@ def read_blocks(page: str) -> list[tuple[Element, str]]:
     node, blocks = root, []
     pieces: list[str] = []
     link_depth = linked = at = 0
+    open_tags: Counter[str] = Counter()  # so that stray end tags don't search a deep tree
+
+    def leave(element: Element) -> None:
+        nonlocal node
+        while node is not element.parent:
+            open_tags[node.tag] -= 1
+            node = node.parent
 
     def holder(element: Element) -> Element:
         while element.tag not in BLOCKS and element.parent is not None:
@@ -141,19 +154,19 @@ def read_blocks(page: str) -> list[tuple[Element, str]]:
         if tag in BLOCKS or tag in REMOVED:
             end_block()
         if closing:
-            above = next((e for e in (node, *node.ancestors()) if e.tag == tag), None)
-            if above is not None and above.parent is not None:
-                node = above.parent
+            if open_tags[tag]:
+                leave(next(e for e in chain((node,), node.ancestors()) if e.tag == tag))
             continue
         if tag == "hr" or tag in ("html", "body") and node is root:
             continue
-        for open_element in (node, *node.ancestors()):
+        for open_element in chain((node,), node.ancestors()) if tag in CLOSING else ():
             if tag in CLOSED_BY.get(open_element.tag, ()) and open_element.parent is not None:
-                node = open_element.parent
+                leave(open_element)
                 break
             if open_element.tag in SCOPES:
                 break
         node = Element(tag, node, node.removed or _unwanted(tag, attributes or "", node))
+        open_tags[tag] += 1
     end_block()
     return blocks
 

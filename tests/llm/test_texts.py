@@ -1,9 +1,11 @@
 """Operators that work on each text alone, against plain readings of the same texts."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -73,6 +75,23 @@ def test_page_text(spark):
     assert main_text("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_no_article_text_is_lost(container):
+    # Made-up page with a caption, a coloured code listing, and attributes that only look like quotes or marks of hidden parts.
+    page = f"""<{container}><p title=it's>It's a first paragraph, with commas, and of some length.</p>
+    <figure><img src=a.png><figcaption>A caption, as long as captions are.</figcaption></figure>
+    <pre><code>x = 1 <span class="comment"># one</span></code></pre>
+    <p style="overflow:hidden" data-note="a hidden > thing">It isn't hidden, and it stays, commas included.</p><p hidden>Gone</p></{container}>"""
+    assert main_text(page) == "It's a first paragraph, with commas, and of some length.\nA caption, as long as captions are.\nx = 1 # one\nIt isn't hidden, and it stays, commas included."
+
+
+@pytest.mark.parametrize("tag", ["div", "span", "ul><li"])
+def test_deep_and_unclosed_elements_take_no_longer(tag):
+    started = time.monotonic()
+    assert main_text(f"<{tag}>" * 100_000 + "deep" + "</div></b>" * 100_000) == "deep"
+    assert time.monotonic() - started < 20
+
+
 def brute_force_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = Counter(zip(words, words[1:], words[2:]))
