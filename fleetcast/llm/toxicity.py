@@ -184,13 +184,13 @@ def _probability(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(_features(counts) @ weights, -30, 30)))
 
 
-def _fit_weights(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic weights by Newton steps, with a Gaussian prior around ``PRIOR``."""
+def _fit_weights(counts: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Logistic weights by Newton steps, with a Gaussian prior around ``PRIOR``. Each row stands for ``times`` texts."""
     x, w = _features(counts), PRIOR.copy()
     for _ in range(60):
         p = _probability(counts, w)
-        slope = x.T @ (toxic - p) - (w - PRIOR)
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.eye(len(w))
+        slope = x.T @ (times * (toxic - p)) - (w - PRIOR)
+        curve = (x * (times * p * (1 - p))[:, None]).T @ x + np.eye(len(w))
         # Full steps can overshoot where the probabilities are nearly certain.
         step = np.linalg.solve(curve, slope)
         w = w + step / max(1.0, np.abs(step).max())
@@ -205,12 +205,16 @@ def _terms_of(word: str) -> list[str]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> ToxicityModel:
     """Learn a lexicon and weights from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    All labelled documents take part up to ``fit_documents``; beyond that an
-    evenly spread share of about that many does, chosen by a hash of the id.
+    All labelled documents take part up to ``fit_documents``; beyond that about that many do, chosen by a
+    hash of the id. Toxic and clean ones are drawn apart, each up to half of the sample and what the
+    other kind leaves free, so that rare toxic texts are not lost among clean ones.
     """
-    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, fit_documents / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    sizes = {0: 0, 1: 0} | {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    share = {kind: min(1.0, max(fit_documents / 2, fit_documents - sizes[1 - kind]) / max(1, sizes[kind])) for kind in (0, 1)}
+    favour = share[1] / share[0]  # how many times likelier a toxic text is drawn than a clean one
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    chosen = known.where(drawn < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
     texts = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
     texts = written(texts.groupBy(F.xxhash64("text").alias("body")).agg(F.first("text").alias("text"), F.max("toxic").cast("int").alias("toxic")), "toxicity-sample")
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
@@ -263,7 +267,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
     places = texts.select("text", "toxic").mapInArrow(surroundings, "term string, word string, beside string, toxic int").distinct()
     by_term = places.groupBy("term").agg(F.sum(1 - F.col("toxic")).alias("clean"), F.sum("toxic").alias("toxic"), F.count_distinct("word").alias("words"))
     kept = {r["term"]: r for r in telling(by_term).collect()}
-    terms = {term: kept[term]["toxic"] >= STRONG_ODDS * kept[term]["clean"] for term in sorted(_without_covered(kept))}
+    strong = {term: counts["toxic"] >= STRONG_ODDS * favour * counts["clean"] for term, counts in kept.items()}
+    terms = {term: strong[term] for term in sorted(_without_covered(kept, strong))}
 
     def count_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(terms)
@@ -274,14 +279,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
     # One row per distinct combination of counts, whatever the number of texts.
     matched = texts.select("text", "toxic").mapInArrow(count_matches, ", ".join(f"{k} int" for k in (*KINDS, "toxic")))
     cells = matched.groupBy(*(F.least(F.col(k), F.lit(15)).alias(k) for k in KINDS), "toxic").count().orderBy(*KINDS, "toxic").collect()
-    times = [r["count"] for r in cells]
+    # A clean text stands for those that were not drawn, so that scores keep to the true share of toxic texts.
+    times = np.array([r["count"] * (1 if r["toxic"] else favour) for r in cells])
     counts, toxic = np.array([[r[k] for k in KINDS] for r in cells], dtype=float), np.array([r["toxic"] for r in cells], dtype=float)
-    return ToxicityModel(terms, _fit_weights(np.repeat(counts, times, axis=0), np.repeat(toxic, times)).tolist())
+    return ToxicityModel(terms, _fit_weights(counts, toxic, times).tolist())
 
 
-def _without_covered(kept: dict[str, Row]) -> set[str]:
+def _without_covered(kept: dict[str, Row], strong: dict[str, bool]) -> set[str]:
     """Drop stems that stand for one frequent word, and terms that a stem of the same strength covers."""
-    strong = lambda term: kept[term]["toxic"] >= STRONG_ODDS * kept[term]["clean"]
     best: dict[str, int] = {}
     for term, counts in kept.items():
         if not term.endswith("*"):
@@ -289,7 +294,7 @@ def _without_covered(kept: dict[str, Row]) -> set[str]:
                 best[stem] = max(best.get(stem, 0), counts["toxic"])
     stems = {t for t, counts in kept.items() if t.endswith("*") and counts["words"] >= 4 and counts["toxic"] >= 2 * best.get(t, 0)}
     covers = lambda term: (f"{term[:n]}*" for n in STEM_LENGTHS if n < len(term.rstrip("*")))
-    return {t for t in kept if (t in stems or not t.endswith("*")) and not any(s in stems and strong(s) >= strong(t) for s in covers(t))}
+    return {t for t in kept if (t in stems or not t.endswith("*")) and not any(s in stems and strong[s] >= strong[t] for s in covers(t))}
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -139,6 +139,14 @@ def test_toxicity_is_learned_from_labels(spark):
     assert len(odd) == 2
 
 
+def test_rare_toxic_texts_are_learned_from_a_small_sample(spark):
+    # Made-up texts of invented words: 40 of 20,000 are toxic and hold "blarg".
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "int(id % 500 = 7) AS toxic", "concat_ws(' ', 'word', chr(97 + id % 26), hex(id), if(id % 500 = 7, 'you blarg', 'you there'), chr(97 + id % 23), 'end') AS text")
+    model = fit_toxicity(docs, docs, 2_000)
+    found = score_toxicity(docs, model).where("toxicity.score >= 0.7").selectExpr("count(*) AS n", "sum(toxic) AS toxic").first()
+    assert (found.n, found.toxic) == (40, 40)
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up texts in two alphabets of syllables.
     rng = np.random.default_rng(2)
