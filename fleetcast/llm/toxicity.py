@@ -215,7 +215,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DO
     favour = share[1] / share[0]  # how many times likelier a toxic text is drawn than a clean one
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     chosen = known.where(drawn < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))
-    texts = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")  # about fit_documents ids at most
     texts = written(texts.groupBy(F.xxhash64("text").alias("body")).agg(F.first("text").alias("text"), F.max("toxic").cast("int").alias("toxic")), "toxicity-sample")
     totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     n_toxic, n_all = totals.get(1, 0), sum(totals.values())
