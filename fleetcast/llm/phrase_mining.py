@@ -53,8 +53,8 @@ _KIND[[9, 32]] = _SPACE
 _KIND[list(b".,;:!?\n\x0b\x0c\r")] = _PIECE_END
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-#: Bytes of text that are read at a time, and phrases that are counted together.
-_BLOCK, _TOGETHER = 1 << 21, 1 << 22
+#: Bytes of text that are read at a time, phrases that are counted together, and those whose counts leave in one batch.
+_BLOCK, _TOGETHER, _COUNTED = 1 << 21, 1 << 22, 1 << 17
 
 
 class _Phrases:
@@ -119,20 +119,28 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Phrases, np.nd
 
 
 def _tallies(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """How often each key occurs in the arrays, many of which are counted together."""
-    held, size = [np.zeros(0, dtype=np.uint64)], 0
-    for keys in found:
-        held.append(keys)
-        size += len(keys)
-        if size > _TOGETHER:
-            yield pa.RecordBatch.from_arrays(_counted(held), ["key", "n"])
-            held, size = held[:1], 0
-    yield pa.RecordBatch.from_arrays(_counted(held), ["key", "n"])
-
+    """How often each key occurs in the arrays, many of which are counted together.
 
-def _counted(held: list[np.ndarray]) -> list[pa.Array]:
-    keys, counts = np.unique(np.concatenate(held), return_counts=True)
-    return [pa.array(keys.view(np.int64)), pa.array(counts)]
+    A task holds the keys once, sorts them in place and hands the counts on in small batches.
+    """
+    held, size = np.empty(_TOGETHER, dtype=np.uint64), 0
+    for keys in found:
+        while len(keys):
+            fitting = keys[:_TOGETHER - size]
+            held[size:size + len(fitting)] = fitting
+            size += len(fitting)
+            keys = keys[len(fitting):]
+            if size == _TOGETHER:
+                yield from _counted(held)
+                size = 0
+    yield from _counted(held[:size])
+
+
+def _counted(held: np.ndarray) -> Iterator[pa.RecordBatch]:
+    held.sort()
+    for i in range(0, len(held), _COUNTED):
+        keys, counts = np.unique(held[i:i + _COUNTED], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
 
 def _count_all(texts: DataFrame) -> DataFrame:

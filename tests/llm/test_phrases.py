@@ -1,6 +1,7 @@
 """Frequent phrases and their scores against a plain count of every phrase."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -88,3 +89,18 @@ def test_very_long_texts_and_empty_tables(spark):
     docs = spark.createDataFrame([("a b " * 1_500_000 + "w" * 300_000, "en")], "text string, lang string")
     assert {(r.phrase, r.a) for r in frequent_phrases(docs, 1_000_000).collect()} >= {("a b", 1_500_000), ("b a b a", 1_499_998)}
     assert score_phrases(frequent_phrases(docs.limit(0))).count() == 0
+
+
+def test_counting_holds_the_keys_of_a_task_once():
+    random = np.random.default_rng(7)
+    keys = [random.integers(0, 1 << 40, 1 << 19, dtype=np.uint64) for _ in range(12)]
+    counts = Counter()
+    tracemalloc.start()
+    rows = [(batch.num_rows, sum(batch.column(1).to_numpy())) for batch in phrase_mining._tallies(iter(keys))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(n for _, n in rows) == sum(map(len, keys))
+    assert peak < 1.5 * 8 * phrase_mining._TOGETHER
+    for batch in phrase_mining._tallies(iter([np.array([3, 1, 3], np.uint64), np.array([3], np.uint64)])):
+        counts.update(dict(zip(*(c.to_pylist() for c in batch.columns))))
+    assert counts == {1: 1, 3: 3}
