@@ -25,7 +25,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -219,16 +218,16 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", long_
                 coded = encode_stretch(tokenizer, piece, at)
                 yield pa.RecordBatch.from_pydict({"_row": [row], "_at": [at], "_piece": [piece], "_ids": [coded.ids.tobytes()], "_starts": [coded.starts.tobytes()], "_ends": [coded.ends.tobytes()]})
 
-    def join_row(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+    def join_row(pieces: pa.Table) -> pa.Table:
         # One group is one text, which was one row before.
-        pieces = pieces.sort_values("_at")
-        coded = [Encoded(np.frombuffer(i, "<u4"), np.frombuffer(s, np.int64), np.frombuffer(e, np.int64)) for i, s, e in zip(pieces._ids, pieces._starts, pieces._ends)]
-        whole = join_tree(load_tokenizer(tokenizer_json), "".join(pieces._piece), coded, pieces._at.tolist())
-        return pd.DataFrame({"_row": [key[0]], "token_ids": [whole.ids.tobytes()]})
+        row, cuts, texts, *sides = pieces.sort_by("_at").to_pydict().values()
+        coded = [Encoded(np.frombuffer(i, "<u4"), np.frombuffer(s, np.int64), np.frombuffer(e, np.int64)) for i, s, e in zip(*sides)]
+        whole = join_tree(load_tokenizer(tokenizer_json), "".join(texts), coded, cuts)
+        return pa.table({"_row": row[:1], "token_ids": pa.array([whole.ids.tobytes()], pa.binary())})
 
     pieces = long_rows.select("_row", body).mapInArrow(cut, "_row long, _at long, _piece string")
     coded = pieces.repartition("_row", "_at").mapInArrow(encode_pieces, "_row long, _at long, _piece string, _ids binary, _starts binary, _ends binary")
-    joined = coded.groupBy("_row").applyInPandas(join_row, "_row long, token_ids binary")
+    joined = coded.groupBy("_row").applyInArrow(join_row, "_row long, token_ids binary")
     whole = long_rows.join(joined, "_row").select(*unshield(names), "token_ids")
     return short.unionByName(decode_tokens(whole, tokenizer_json, into=decoded) if decoded else whole)
 

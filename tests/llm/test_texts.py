@@ -1,6 +1,9 @@
 """Operators that work on each text alone, against plain readings of the same texts."""
 
+import os
 import re
+import subprocess
+import sys
 import time
 from collections import Counter
 
@@ -167,3 +170,9 @@ def test_rare_language_among_many_texts(spark):
     filters = fit_languages(docs, fit_documents=100)
     assert filters.languages == ["common", "rare"]
     assert predict_languages(docs, filters).where(F.col("language.name") != F.col("lang")).count() == 0
+
+
+def test_encoding_tasks_load_no_pandas():
+    # Every worker of an executor would hold its own copy of it.
+    code = "import sys, fleetcast.llm.tree_bpe; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}).returncode == 0
