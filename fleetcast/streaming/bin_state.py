@@ -3,7 +3,8 @@
 The state is the two-level scan of ``fleetcast.operators.levels`` split at
 its natural seam:
 
-* an append-only event store, partitioned by day;
+* an append-only event store, partitioned by day, where identical events of a
+  batch are one row with their number, and events that cancel are left out;
 * per-(pool, bin) summaries: event count, net deltas, and count, sum and
   maximum of the levels local to the bin.
 
@@ -12,7 +13,7 @@ only through their offset, the sum of earlier net deltas, which is
 recomputed from the summaries (one row per pool and half hour). So each
 micro-batch rereads the events of the days it touches (partition pruning
 on the store), rebuilds those bins' summaries, and reruns the cheap offset
-step. Results are exact whatever the batch sizes or arrival order.
+step. A batch adds one file per pool and day, however many tasks write it. Results are exact whatever the batch sizes or arrival order.
 """
 
 from __future__ import annotations
@@ -55,19 +56,18 @@ class IncrementalBinStats:
         """Add one batch of events (columns of the capacity event log, optional weight ``w``)."""
         if "w" not in new_events.columns:
             new_events = new_events.withColumn("w", F.lit(1).cast("bigint"))
-        batch = new_events.where(F.col("time").isNotNull()).select(
-            "gpu_type", "time", "kind", "d_util", "d_plan", "d_queue", F.col("w").cast("bigint").alias("w"),
-            day_of("time").alias("day"),
-        )
-        self.events.write(batch, batch_id)
+        # Dealt by pool and day before they are counted, so that each of them fills one file.
+        batch = new_events.where(F.col("time").isNotNull()).withColumn("day", day_of("time")).repartition("gpu_type", "day")
+        counted = batch.groupBy("gpu_type", "day", "time", "kind", "d_util", "d_plan", "d_queue").agg(F.sum("w").cast("bigint").alias("w"))
+        self.events.write(counted.where(F.col("w") != 0), batch_id)
         written = self._batch_events(batch_id)
         touched_days = written.select("gpu_type", "day").distinct()
         touched_bins = written.select(
             "gpu_type", (F.floor(F.col("time") / self.bin_seconds) * self.bin_seconds).cast("bigint").alias("bin_start")
         ).distinct()
-        # Touched days are few per batch and known before the scan: the
-        # semi-join prunes the store's day partitions.
-        history = self.events.read(upto=batch_id).join(F.broadcast(touched_days), ["gpu_type", "day"], "left_semi")
+        # Days are few, and naming them keeps the folders of all others unread.
+        days = [row.day for row in written.select("day").distinct().collect()]
+        history = self.events.read(upto=batch_id).where(F.col("day").isin(days)).join(F.broadcast(touched_days), ["gpu_type", "day"], "left_semi")
         fresh = bin_summaries(tie_groups(history, self.bin_seconds, weight="w")).join(
             F.broadcast(touched_bins), ["gpu_type", "bin_start"], "left_semi"
         )

@@ -124,3 +124,17 @@ def test_a_pool_with_an_empty_name_is_kept(spark):
         event = (10.0 + batch, kind, 100.0 * sign, 100.0 * sign, None)
         state.apply(spark.createDataFrame([("", *event), ("T4", *event)], schema), batch)
     assert sorted((r.gpu_type, r.util_max, r.n_events) for r in state.stats().collect()) == [("", 1.0, 2), ("T4", 1.0, 2)]
+
+
+def test_a_batch_of_events_adds_one_file_per_pool_and_day(spark):
+    # Made-up events: two per second, one of which is taken back.
+    rows = [("T4", float(t), "start", 1.0, 1.0, None, w) for t in range(0, 3 * 86400, 600) for w in (1, 1, -1)]
+    rows.append(("T4", 9e5, "start", 1.0, 1.0, None, 1))
+    rows.append(("T4", 9e5, "start", 1.0, 1.0, None, -1))
+    events = spark.createDataFrame(rows, "gpu_type string, time double, kind string, d_util double, d_plan double, d_queue double, w long")
+    engine = IncrementalBinStats(spark, scratch_path(spark, "t-files"))
+    engine.apply(events.repartition(8), 0)
+    stored = engine.events.read()
+    assert len(stored.inputFiles()) == 3
+    assert stored.agg(F.count("w"), F.sum("w")).first()[:] == (432, 432)
+    assert engine.stats().count() == 144
