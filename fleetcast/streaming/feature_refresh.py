@@ -3,7 +3,7 @@
 The five raw tables arrive as streams (late rows included). Each
 micro-batch:
 
-1. stores the new raw rows (per-batch folders);
+1. stores the new raw rows (per-batch folders), with the columns that features come from;
 2. finds what they touch: the (job, task) keys of new instances, tasks,
    sensors (through their workers) and jobs (through their tasks: a second row
    of a job counts its workers again), and the job names of new tasks and jobs;
@@ -34,14 +34,26 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetcast.operators import intervals
 from fleetcast.plans.features import FeaturePipeline
 from fleetcast.sources.feature_files import FEATURE_SCHEMA
-from fleetcast.sources.trace_tables import TABLE_COLUMNS, TraceTables, clean, schema_of
+from fleetcast.sources.trace_tables import TraceTables, schema_of
 from fleetcast.streaming.bin_state import IncrementalBinStats
 from fleetcast.streaming.sources import read_trace_stream
 from fleetcast.streaming.store import BatchStore
 
 KEY = ["gpu_type", "datetime"]
 CHANGE_SCHEMA = T.StructType([T.StructField("op", T.StringType()), *FEATURE_SCHEMA.fields])
-RAW_ORDER = ["job_table", "task_table", "instance_table", "sensor_table", "machine_spec"]
+#: The raw tables, in the order of :class:`TraceTables`, and the columns that features come from.
+RAW_COLUMNS = {
+    "job_table": ["job_name", "start_time"],
+    "task_table": ["job_name", "task_name", "start_time", "plan_gpu", "gpu_type"],
+    "instance_table": ["job_name", "task_name", "worker_name", "start_time", "end_time"],
+    "sensor_table": ["worker_name", "gpu_wrk_util"],
+    "machine_spec": ["machine", "gpu_type", "cap_gpu"],
+}
+
+
+def raw_schema(table: str) -> T.StructType:
+    """The schema of a raw table as it is stored here."""
+    return T.StructType([schema_of(table)[name] for name in RAW_COLUMNS[table]])
 
 
 def current_table(changes: DataFrame) -> DataFrame:
@@ -99,24 +111,24 @@ def start_feature_refresh(spark: SparkSession, folders: dict[str, str], state: s
     """``folders`` maps each raw table (job_table, ...) to the folder its Parquet files arrive in."""
     tagged = [
         read_trace_stream(spark, folders[t], t, max_files_per_trigger).select(
-            F.lit(t).alias("table"), F.to_json(F.struct(*[name for name, _ in TABLE_COLUMNS[t]])).alias("payload")
+            F.lit(t).alias("table"), F.to_json(F.struct(*RAW_COLUMNS[t])).alias("payload")
         )
-        for t in RAW_ORDER
+        for t in RAW_COLUMNS
     ]
     arrivals = reduce(DataFrame.unionByName, tagged)
-    raw = {t: BatchStore(spark, f"{state}/raw/{t}", schema_of(t)) for t in RAW_ORDER}
+    raw = {t: BatchStore(spark, f"{state}/raw/{t}", raw_schema(t)) for t in RAW_COLUMNS}
     changes = BatchStore(spark, f"{state}/table", CHANGE_SCHEMA)
     bins = IncrementalBinStats(spark, f"{state}/bins")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        for t in RAW_ORDER:
-            rows = batch.where(F.col("table") == t).select(F.from_json("payload", schema_of(t)).alias("r")).select("r.*")
+        for t in RAW_COLUMNS:
+            rows = batch.where(F.col("table") == t).select(F.from_json("payload", raw_schema(t)).alias("r")).select("r.*")
             raw[t].write(rows, batch_id)
 
         def tables(**bounds) -> TraceTables:
-            return TraceTables(*(clean(raw[t].read(**bounds), t) for t in RAW_ORDER))
+            return TraceTables(*(raw[t].read(**bounds) for t in RAW_COLUMNS))
 
-        new = TraceTables(*(clean(raw[t].read_batch(batch_id), t) for t in RAW_ORDER))
+        new = TraceTables(*(raw[t].read_batch(batch_id) for t in RAW_COLUMNS))
         bins.apply(event_delta(tables(before=batch_id), tables(upto=batch_id), new), batch_id)
         fresh = FeaturePipeline(tables(upto=batch_id), bin_stats=bins.stats()).features
         changes.write(merge_changes(current_table_of(changes, before=batch_id), fresh), batch_id)

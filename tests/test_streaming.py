@@ -138,3 +138,13 @@ def test_a_batch_of_events_adds_one_file_per_pool_and_day(spark):
     assert len(stored.inputFiles()) == 3
     assert stored.agg(F.count("w"), F.sum("w")).first()[:] == (432, 432)
     assert engine.stats().count() == 144
+
+
+def test_feature_refresh_stores_only_columns_it_uses(spark):
+    root, base = data_root("sf0.001"), scratch_path(spark, "t-columns")
+    folders = {t: f"{base}/in/{t}" for t in LANDED_NAMES}
+    for table, folder in folders.items():
+        deliver(spark, root, table, folder, [0])
+    run(feature_refresh.start_feature_refresh(spark, folders, f"{base}/state", f"{base}/ckpt"))
+    stored = spark.read.parquet(f"{base}/state/raw/sensor_table")
+    assert set(stored.columns) - {"batch", "attempt"} == {"worker_name", "gpu_wrk_util"}
