@@ -59,7 +59,7 @@ class WordEncoder:
     """Encodes texts word by word, remembering the ids of each distinct word."""
 
     def __init__(self, spec: str):
-        self._tokenizer = load_tokenizer(spec)
+        self._spec = spec
         self._ids: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -71,15 +71,17 @@ class WordEncoder:
         for i in range(0, len(new), WORDS_AT_ONCE):
             part = new[i:i + WORDS_AT_ONCE]
             # One text of many words costs less than as many texts; no token spans white space.
-            coded = encode_stretch(self._tokenizer, " ".join(part))
+            coded = encode_stretch(load_tokenizer(self._spec), " ".join(part))
             ids, first = coded.ids.tobytes(), 0
             for word, end in zip(part, np.searchsorted(coded.starts, np.cumsum([len(word) + 1 for word in part])).tolist()):
                 known[word] = ids[4 * first:4 * end]
                 first = end
         return [np.frombuffer(b"".join([known[word] for word in words]), dtype="<u4") for words in split]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+def decode_ids(tokenizer: Tokenizer, ids: np.ndarray) -> str:
+    """The text that the ids stand for."""
+    return tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
 class Encoded:
@@ -187,15 +189,14 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", long_
     rows, names = shield(docs)
     body = F.col(names[text])
 
-    @F.arrow_udf("struct<ids:binary,decoded:string>")
-    def encode_short(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(tokenizer_json)
-        for batch in batches:
-            # Results leave in small batches, so that only the texts of one are held.
-            for i in range(0, len(batch), 200):
-                ids = encoder.encode([t or "" for t in batch.slice(i, 200).to_pylist()])
-                back = [encoder.decode(x) if decoded else None for x in ids]
-                yield pa.StructArray.from_arrays([pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(back, pa.string())], ["ids", "decoded"])
+    # Each task gets a copy, which starts without words.
+    encoder = WordEncoder(tokenizer_json)
+
+    # Arrow would hand over thousands of whole texts at once, held outside the heap; a plain function is given a hundred.
+    @F.udf("struct<ids:binary,decoded:string>", useArrow=False)
+    def encode_short(whole: str | None) -> tuple[bytes, str | None]:
+        ids = encoder.encode([whole or ""])[0]
+        return ids.tobytes(), decode_ids(load_tokenizer(tokenizer_json), ids) if decoded else None
 
     is_long = F.coalesce(F.char_length(body) > long_text, F.lit(False))
     short = rows.where(~is_long).withColumn("_coded", encode_short(body))
@@ -223,23 +224,11 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text: str = "text", long_
         row, cuts, texts, *sides = pieces.sort_by("_at").to_pydict().values()
         coded = [Encoded(np.frombuffer(i, "<u4"), np.frombuffer(s, np.int64), np.frombuffer(e, np.int64)) for i, s, e in zip(*sides)]
         whole = join_tree(load_tokenizer(tokenizer_json), "".join(texts), coded, cuts)
-        return pa.table({"_row": row[:1], "token_ids": pa.array([whole.ids.tobytes()], pa.binary())})
+        back = decode_ids(load_tokenizer(tokenizer_json), whole.ids) if decoded else None
+        return pa.table({"_row": row[:1], "_ids": pa.array([whole.ids.tobytes()], pa.binary()), "_back": pa.array([back], pa.string())})
 
     pieces = long_rows.select("_row", body).mapInArrow(cut, "_row long, _at long, _piece string")
     coded = pieces.repartition("_row", "_at").mapInArrow(encode_pieces, "_row long, _at long, _piece string, _ids binary, _starts binary, _ends binary")
-    joined = coded.groupBy("_row").applyInArrow(join_row, "_row long, token_ids binary")
-    whole = long_rows.join(joined, "_row").select(*unshield(names), "token_ids")
-    return short.unionByName(decode_tokens(whole, tokenizer_json, into=decoded) if decoded else whole)
-
-
-def decode_tokens(rows: DataFrame, tokenizer_json: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
-    """All columns of ``rows`` and the text that the ids stand for; null ids give null."""
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(tokenizer_json)
-        for batch in batches:
-            for i in range(0, len(batch), 200):
-                yield pa.array([None if b is None else tokenizer.decode(np.frombuffer(b, "<u4").tolist(), skip_special_tokens=False) for b in batch.slice(i, 200).to_pylist()], pa.string())
-
-    return rows.withColumn(into, decode(F.col(ids)))
+    joined = coded.groupBy("_row").applyInArrow(join_row, "_row long, _ids binary, _back string")
+    whole = long_rows.join(joined, "_row").select(*unshield(names), F.col("_ids").alias("token_ids"), *([F.col("_back").alias(decoded)] if decoded else []))
+    return short.unionByName(whole)

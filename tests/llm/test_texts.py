@@ -40,6 +40,13 @@ def test_token_ids_match_the_tokenizer_and_decode(spark, tokenizer):
     assert tree_bpe.encode_texts(docs.limit(0), tokenizer).count() == 0
 
 
+def test_tasks_are_given_few_texts_at_once(spark, tokenizer):
+    docs = spark.createDataFrame([("a text",)], "text string")
+    plan = tree_bpe.encode_texts(docs, tokenizer, decoded="back")._jdf.queryExecution().executedPlan().toString()
+    # Arrow batches hold thousands of texts, whatever their length.
+    assert plan.count("BatchEvalPython") == 1 and "ArrowEvalPython" not in plan
+
+
 @settings(max_examples=150, deadline=None)
 @given(text=st.text(alphabet=st.sampled_from("abethinrsABé́' !.,1\n 漢<|>"), min_size=2, max_size=160), most=st.integers(5, 40))
 def test_joined_halves_equal_the_whole(tokenizer, text, most):
