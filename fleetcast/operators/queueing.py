@@ -225,8 +225,10 @@ sizes AS MATERIALIZED (SELECT s.gpu_type, p.percent, coalesce(c.gpus, 0) * p.per
 replay AS (
   SELECT gpu_type, percent, gpus, 0::BIGINT AS nth, 0.0::DOUBLE AS backlog, 0 AS in_a_row FROM sizes
   UNION ALL
-  SELECT r.gpu_type, r.percent, r.gpus, w.nth, greatest(0, round(r.backlog + w.work - r.gpus / 2, 7)),
-         CASE WHEN round(r.backlog + w.work - r.gpus / 2, 7) > 0 THEN r.in_a_row + 1 ELSE 0 END
+  SELECT r.gpu_type, r.percent, r.gpus, w.nth,
+         -- Residue of rounding is no backlog; a backlog moves on unrounded.
+         CASE WHEN r.backlog + w.work - r.gpus / 2 > 5e-8 THEN r.backlog + w.work - r.gpus / 2 ELSE 0 END,
+         CASE WHEN r.backlog + w.work - r.gpus / 2 > 5e-8 THEN r.in_a_row + 1 ELSE 0 END
   FROM replay r JOIN work w ON w.gpu_type = r.gpu_type AND w.nth = r.nth + 1
 )
 SELECT gpu_type, percent, gpus, count(*) FILTER (WHERE backlog > 0) AS backlog_half_hours, max(in_a_row) AS longest_backlog,
